@@ -159,3 +159,21 @@ def movies_per_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def original_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies per original language, NULL included."""
     return value_counts(build_movies(spark, data_dir), "original_language", dropna=False)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----------
+
+def _source_overlap_sql() -> str:
+    from filmfold.plans.wiki_jobs import WIKI_IMDB_IDS_SQL, FILM_RECORD_FILTER_SQL
+    return f"""
+WITH ids AS ({WIKI_IMDB_IDS_SQL}),
+films AS ({FILM_RECORD_FILTER_SQL}),
+a AS (SELECT DISTINCT imdb_id FROM ids JOIN films USING (rec_ord) WHERE imdb_id IS NOT NULL),
+b AS (SELECT DISTINCT imdb_id FROM movies_metadata WHERE adult = 'False' AND imdb_id IS NOT NULL)
+SELECT (SELECT count(*) FROM (SELECT imdb_id FROM a EXCEPT SELECT imdb_id FROM b)) AS wiki_only,
+       (SELECT count(*) FROM (SELECT imdb_id FROM b EXCEPT SELECT imdb_id FROM a)) AS metadata_only,
+       (SELECT count(*) FROM (SELECT imdb_id FROM a INTERSECT SELECT imdb_id FROM b)) AS both
+"""
+
+
+SOURCE_OVERLAP_SQL = _source_overlap_sql()

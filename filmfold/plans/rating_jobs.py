@@ -130,3 +130,80 @@ def approx_rating_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     q = F.percentile_approx("rating", [0.25, 0.5, 0.75], QUARTILE_ACCURACY)
     return ratings.agg(q.alias("q")).select(F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
                                             F.col("q")[2].alias("q75"))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----------
+
+_LEVEL_COUNTS = ",\n  ".join(
+    f"NULLIF(count(*) FILTER (WHERE rating = {lv}), 0) AS rating_{str(lv).replace('.', '_')}"
+    for lv in (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0))
+
+RATING_COUNTS_SQL = f"""
+SELECT movieId,
+  {_LEVEL_COUNTS}
+FROM ratings WHERE rating IS NOT NULL GROUP BY movieId
+"""
+
+TYPED_RATINGS_SQL = """
+SELECT userId, movieId, rating, make_timestamp("timestamp" * 1000000) AS "timestamp" FROM ratings
+"""
+
+RAW_RATINGS_SQL = """
+SELECT userId, movieId, rating, "timestamp" FROM ratings
+"""
+
+RATING_GROUP_COUNTS_SQL = """
+SELECT movieId, rating, count(*) AS count FROM ratings WHERE rating IS NOT NULL GROUP BY movieId, rating
+"""
+
+DUPLICATE_RATING_ROWS_SQL = """
+SELECT userId, movieId, rating, "timestamp", count(*) AS copies
+FROM ratings GROUP BY userId, movieId, rating, "timestamp" HAVING count(*) >= 2
+"""
+
+RATINGS_PER_YEAR_SQL = """
+SELECT CAST(year(make_timestamp("timestamp" * 1000000)) AS INTEGER) AS year,
+       count(*) AS ratings, avg(rating) AS mean_rating
+FROM ratings WHERE "timestamp" IS NOT NULL GROUP BY 1
+"""
+
+MOST_RATED_MOVIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ratings DESC, movieId) AS INTEGER) AS rank, movieId, ratings
+FROM (SELECT movieId, count(*) AS ratings FROM ratings WHERE rating IS NOT NULL GROUP BY movieId)
+ORDER BY ratings DESC, movieId LIMIT 10
+"""
+
+USER_RATING_ACTIVITY_SQL = """
+SELECT userId, count(*) AS ratings,
+       make_timestamp(min("timestamp") * 1000000) AS first_rated,
+       make_timestamp(max("timestamp") * 1000000) AS last_rated,
+       avg(rating) AS mean_rating
+FROM ratings GROUP BY userId
+"""
+
+RATING_DESCRIBE_SQL = """
+SELECT count(rating) AS count, avg(rating) AS mean, stddev_samp(rating) AS std, min(rating) AS min,
+       quantile_cont(rating, 0.25) AS q25, quantile_cont(rating, 0.5) AS q50,
+       quantile_cont(rating, 0.75) AS q75, max(rating) AS max
+FROM ratings WHERE rating IS NOT NULL
+"""
+
+RATING_HISTOGRAM_SQL = """
+WITH v AS (SELECT rating FROM ratings WHERE rating IS NOT NULL),
+s AS (SELECT min(rating) AS lo, max(rating) AS hi, (max(rating) - min(rating)) / 10 AS w FROM v),
+b AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 11))
+SELECT b.bin,
+       s.lo + (b.bin - 1) * s.w AS lower,
+       CASE WHEN b.bin = 10 THEN s.hi ELSE s.lo + b.bin * s.w END AS upper,
+       (SELECT count(*) FROM v
+         WHERE v.rating >= s.lo + (b.bin - 1) * s.w
+           AND (v.rating < s.lo + b.bin * s.w OR (b.bin = 10 AND v.rating <= s.hi))) AS rows
+FROM b, s
+"""
+
+RATINGS_SCHEMA_PROFILE_SQL = """
+SELECT 'userId' AS column_name, 'bigint' AS data_type, count(userId) AS non_null FROM ratings
+UNION ALL SELECT 'movieId', 'bigint', count(movieId) FROM ratings
+UNION ALL SELECT 'rating', 'double', count(rating) FROM ratings
+UNION ALL SELECT 'timestamp', 'bigint', count("timestamp") FROM ratings
+"""

@@ -251,3 +251,57 @@ def wiki_records_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 def wiki_records_slice(spark: SparkSession, data_dir: str, start: int = 3600, stop: int = 3605) -> DataFrame:
     """Raw records at zero-based positions ``start`` to ``stop - 1`` in scrape order."""
     return slice_rows(_raw(spark, data_dir), "rec_ord", start, stop)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----------
+
+def _has(key: str) -> str:
+    return f"list_contains(json_keys(payload), '{key}')"
+
+
+def _kind(path: str) -> str:
+    return (f"CASE json_type(payload, {path}) WHEN 'VARCHAR' THEN 'string' WHEN 'ARRAY' THEN 'list' "
+            "WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object' "
+            "ELSE 'number' END")
+
+
+_FILM_FILTER = (f"({_has('Director')} OR {_has('Directed by')}) AND {_has('imdb_link')} "
+                f"AND NOT {_has('No. of episodes')}")
+_LINK = "CASE WHEN json_type(payload, '$.imdb_link') = 'VARCHAR' THEN json_extract_string(payload, '$.imdb_link') END"
+_IMDB_ID = f"nullif(regexp_extract({_LINK}, 'tt[0-9]{{7}}'), '')"
+_FILMS = f"SELECT rec_ord, payload, {_IMDB_ID} AS imdb_id FROM wiki_movies WHERE {_FILM_FILTER}"
+
+FILM_RECORD_FILTER_SQL = f"SELECT rec_ord FROM wiki_movies WHERE {_FILM_FILTER}"
+
+WIKI_IMDB_IDS_SQL = f"SELECT rec_ord, {_IMDB_ID} AS imdb_id FROM wiki_movies"
+
+WIKI_FIRST_PER_FILM_SQL = f"""
+WITH f AS ({_FILMS})
+SELECT imdb_id, min(rec_ord) AS rec_ord, count(*) AS records FROM f GROUP BY imdb_id
+"""
+
+WIKI_MISSING_IDS_SQL = f"""
+WITH f AS ({_FILMS})
+SELECT rec_ord, {_LINK} AS imdb_link FROM f WHERE imdb_id IS NULL
+"""
+
+WIKI_KEY_INVENTORY_SQL = """
+SELECT key, count(*) AS records FROM (SELECT unnest(json_keys(payload)) AS key FROM wiki_movies) GROUP BY key
+"""
+
+WIKI_RECORD_FIELDS_SQL = f"""
+SELECT rec_ord, key, {_kind(chr(39) + '$."' + chr(39) + ' || key || ' + chr(39) + '"' + chr(39))} AS kind
+FROM (SELECT rec_ord, payload, unnest(json_keys(payload)) AS key FROM wiki_movies)
+"""
+
+NON_STRING_CELLS_SQL = f"""
+SELECT rec_ord, field, kind FROM (
+  SELECT rec_ord, field, json_type(payload, '$."' || field || '"') AS t,
+         {_kind(chr(39) + '$."' + chr(39) + ' || field || ' + chr(39) + '"' + chr(39))} AS kind
+  FROM wiki_movies, (VALUES ('Box office'), ('Budget'), ('Release date'), ('Running time')) AS f(field))
+WHERE t IS NOT NULL AND t NOT IN ('VARCHAR', 'NULL')
+"""
+
+WIKI_RECORDS_HEAD_SQL = "SELECT rec_ord, payload FROM wiki_movies ORDER BY rec_ord LIMIT 5"
+WIKI_RECORDS_TAIL_SQL = "SELECT rec_ord, payload FROM wiki_movies ORDER BY rec_ord DESC LIMIT 5"
+WIKI_RECORDS_SLICE_SQL = "SELECT rec_ord, payload FROM wiki_movies ORDER BY rec_ord LIMIT 5 OFFSET 3600"
