@@ -1,7 +1,9 @@
-"""Column expressions that turn free text into numbers, dates and ids.
+"""SQL expressions that turn free text into numbers, dates and ids.
 
 Every parser is built from Spark's regular-expression and cast functions, so
-it runs inside whole-stage code generation with no Python in the task.
+it runs inside whole-stage code generation with no Python in the task. Each
+function takes SQL expression text and returns SQL expression text (see
+:mod:`filmfold.functions.sql`).
 
 Java regular expressions differ from Python's in two ways that matter here:
 ``\\s`` and ``\\d`` are ASCII-only unless ``(?U)`` is given, and ``.`` also
@@ -12,8 +14,7 @@ and ``.`` stops only at a newline.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from filmfold.functions.sql import raw
 
 # ---------------------------------------------------------------------------
 # Money
@@ -32,53 +33,57 @@ MONEY_GROUPED_FORM = r"\$\s*\d{1,3}(?:[,\.]\d{3})+(?!\s[mb]illion)"
 # Leftmost match of either form, word form first at the same position.
 MONEY_EITHER = f"(?iU)(?:{MONEY_WORD_FORM}|{MONEY_GROUPED_FORM})"
 
+_WORD_NUMBER_NOISE = r"(?U)\$|\s|[a-zA-Z]"
+_GROUPED_NOISE = r"(?U)[\$,\s]"
+_WORD_SUFFIX = r"(?i)[mb]illi?on$"
 
-def collapse_ranges(text: Column) -> Column:
+
+def collapse_ranges(t: str) -> str:
     """Reduce a dollar range to its upper end (step 1 of money parsing)."""
-    return F.regexp_replace(text, F.lit(MONEY_RANGE), F.lit("\\$"))
+    return f"regexp_replace({t}, {raw(MONEY_RANGE)}, {raw(chr(92) + '$')})"
 
 
-def strip_citations(text: Column) -> Column:
+def strip_citations(t: str) -> str:
     """Delete citation marks such as ``[3]`` and the white space after them."""
-    return F.regexp_replace(text, F.lit(CITATION), F.lit(""))
+    return f"regexp_replace({t}, {raw(CITATION)}, '')"
+
+
+def money_text(t: str, strip_citation_marks: bool = False) -> str:
+    """Text after steps 1 and 2: ranges collapsed, citations optionally removed."""
+    cleaned = collapse_ranges(t)
+    return strip_citations(cleaned) if strip_citation_marks else cleaned
 
 
-def money_token(text: Column) -> Column:
+def money_token(t: str) -> str:
     """The leftmost substring in either money form, or NULL."""
-    return F.regexp_substr(text, F.lit(MONEY_EITHER))
+    return f"regexp_substr({t}, {raw(MONEY_EITHER)})"
 
 
-def money_form_matches(text: Column, form: str) -> Column:
-    """True when the given form ('word' or 'grouped') matches anywhere."""
+def money_form_matches(t: str, form: str) -> str:
+    """True when the given form ('word' or 'grouped') matches anywhere, ignoring case."""
     pattern = MONEY_WORD_FORM if form == "word" else MONEY_GROUPED_FORM
-    return text.rlike(f"(?iU){pattern}")
+    return f"({t} RLIKE {raw('(?iU)' + pattern)})"
 
 
-def money_value(token: Column) -> Column:
+def money_value(tok: str) -> str:
     """Dollar amount of a token produced by :func:`money_token`.
 
     The word form is scaled by a million or a billion; the grouped form loses
     its "$" and commas and is read as a decimal, so "$1.234" is 1.234 and
     "$1.234.567" (several points) is NULL.
     """
-    is_word = token.rlike(r"(?i)[mb]illi?on$")
-    word_number = F.regexp_replace(token, F.lit(r"(?U)\$|\s|[a-zA-Z]"), F.lit("")).try_cast("double")
-    scale = F.when(F.lower(token).contains("m"), F.lit(1e6)).otherwise(F.lit(1e9))
-    grouped_number = F.regexp_replace(token, F.lit(r"(?U)[\$,\s]"), F.lit("")).try_cast("double")
-    return F.when(token.isNull(), F.lit(None).cast("double")) \
-        .when(is_word, word_number * scale) \
-        .otherwise(grouped_number)
+    word_number = f"try_cast(regexp_replace({tok}, {raw(_WORD_NUMBER_NOISE)}, '') AS DOUBLE)"
+    scale = (f"CASE WHEN contains(lower({tok}), 'm') THEN CAST(1000000 AS DOUBLE) "
+             f"ELSE CAST(1000000000 AS DOUBLE) END")
+    grouped_number = f"try_cast(regexp_replace({tok}, {raw(_GROUPED_NOISE)}, '') AS DOUBLE)"
+    return (f"CASE WHEN {tok} IS NULL THEN CAST(NULL AS DOUBLE) "
+            f"WHEN {tok} RLIKE {raw(_WORD_SUFFIX)} THEN {word_number} * {scale} "
+            f"ELSE {grouped_number} END")
 
 
-def money_text(text: Column, strip_citation_marks: bool = False) -> Column:
-    """Text after steps 1 and 2: ranges collapsed, citations optionally removed."""
-    cleaned = collapse_ranges(text)
-    return strip_citations(cleaned) if strip_citation_marks else cleaned
-
-
-def parse_money(text: Column, strip_citation_marks: bool = False) -> Column:
+def parse_money(t: str, strip_citation_marks: bool = False) -> str:
     """Full money grammar: ranges, optional citation removal, first amount."""
-    return money_value(money_token(money_text(text, strip_citation_marks)))
+    return money_value(money_token(money_text(t, strip_citation_marks)))
 
 
 # ---------------------------------------------------------------------------
@@ -93,38 +98,38 @@ DATE_F3 = rf"(?:{MONTHS})\s\d{{4}}"            # July 1990
 DATE_F4 = r"\d{4}"                             # 1990
 DATE_FORMS = {"F1": DATE_F1, "F2": DATE_F2, "F3": DATE_F3, "F4": DATE_F4}
 DATE_ANY = f"(?dU)(?:{DATE_F1}|{DATE_F2}|{DATE_F3}|{DATE_F4})"
+_WHITE = r"(?U)\s"
 
 
-def date_form_matches(text: Column, form: str) -> Column:
+def date_form_matches(t: str, form: str) -> str:
     """True when the named date form matches anywhere, case-sensitively."""
-    return text.rlike(f"(?dU){DATE_FORMS[form]}")
+    return f"({t} RLIKE {raw('(?dU)' + DATE_FORMS[form])})"
 
 
-def date_token(text: Column) -> Column:
+def date_token(t: str) -> str:
     """The leftmost substring in one of the four date forms, or NULL."""
-    return F.regexp_substr(text, F.lit(DATE_ANY))
+    return f"regexp_substr({t}, {raw(DATE_ANY)})"
 
 
-def date_from_token(token: Column) -> Column:
+def date_from_token(tok: str) -> str:
     """Calendar date of a token produced by :func:`date_token`."""
-    spaced = F.regexp_replace(token, F.lit(r"(?U)\s"), F.lit(" "))
-    f2_iso = F.concat_ws("-", F.substring(token, 1, 4), F.substring(token, 6, 2),
-                         F.substring(token, 9, 2))
-    return (F.when(token.isNull(), F.lit(None).cast("date"))
-             .when(token.rlike(f"(?dU)^{DATE_F1}$"), F.try_to_date(spaced, "MMMM d, yyyy"))
-             .when(token.rlike(f"(?dU)^{DATE_F2}$"), F.try_to_date(f2_iso, "yyyy-MM-dd"))
-             .when(token.rlike(f"(?dU)^{DATE_F3}$"), F.try_to_date(spaced, "MMMM yyyy"))
-             .otherwise(F.try_to_date(token, "yyyy")))
+    spaced = f"regexp_replace({tok}, {raw(_WHITE)}, ' ')"
+    iso = f"concat_ws('-', substring({tok}, 1, 4), substring({tok}, 6, 2), substring({tok}, 9, 2))"
+    return (f"CASE WHEN {tok} IS NULL THEN CAST(NULL AS DATE) "
+            f"WHEN {tok} RLIKE {raw('(?dU)^' + DATE_F1 + '$')} THEN try_to_date({spaced}, 'MMMM d, yyyy') "
+            f"WHEN {tok} RLIKE {raw('(?dU)^' + DATE_F2 + '$')} THEN try_to_date({iso}, 'yyyy-MM-dd') "
+            f"WHEN {tok} RLIKE {raw('(?dU)^' + DATE_F3 + '$')} THEN try_to_date({spaced}, 'MMMM yyyy') "
+            f"ELSE try_to_date({tok}, 'yyyy') END")
 
 
-def parse_release_date(text: Column) -> Column:
+def parse_release_date(t: str) -> str:
     """Calendar date of the leftmost of four date forms in free text.
 
     F1 and F2 give that day, F3 the first of the month, F4 January 1. A date
     that does not exist in the calendar gives NULL, as does text with no
     match. Days 1-9 never match F1, so "July 4, 1990" falls through to F4.
     """
-    return date_from_token(date_token(text))
+    return date_from_token(date_token(t))
 
 
 # ---------------------------------------------------------------------------
@@ -134,33 +139,38 @@ def parse_release_date(text: Column) -> Column:
 DURATION_HOURS = r"(\d+)\s*ho?u?r?s?\s*(\d*)"
 DURATION_MINUTES = r"(\d+)\s*m"
 DURATION = f"(?U){DURATION_HOURS}|{DURATION_MINUTES}"
+_LEADING_NUMBER = r"(?U)^(\d+)"
+_TRAILING_NUMBER = r"(?U)(\d*)$"
 
 
-def duration_form_matches(text: Column, form: str) -> Column:
-    """True when 'hours', 'minutes' or 'any' form matches anywhere."""
+def duration_form_matches(t: str, form: str) -> str:
+    """True when the 'hours', 'minutes' or 'any' form matches anywhere."""
     pattern = {"hours": DURATION_HOURS, "minutes": DURATION_MINUTES,
                "any": f"{DURATION_HOURS}|{DURATION_MINUTES}"}[form]
-    return text.rlike(f"(?U){pattern}")
+    return f"({t} RLIKE {raw('(?U)' + pattern)})"
 
 
-def duration_token(text: Column) -> Column:
+def duration_token(t: str) -> str:
     """The leftmost match of the duration pattern, or NULL."""
-    return F.regexp_substr(text, F.lit(DURATION))
+    return f"regexp_substr({t}, {raw(DURATION)})"
 
 
-def minutes_from_token(text: Column, token: Column) -> Column:
-    """Minutes of a token from :func:`duration_token` over ``text``."""
-    lead = F.regexp_extract(token, r"(?U)^(\d+)", 1).try_cast("double")
-    trail = F.regexp_extract(token, r"(?U)(\d*)$", 1).try_cast("double")
-    hours_form = token.contains("h")
-    minutes = (F.when(hours_form, F.coalesce(lead, F.lit(0.0)) * 60 + F.coalesce(trail, F.lit(0.0)))
-                .otherwise(F.coalesce(lead, F.lit(0.0))))
-    return (F.when(text.isNull(), F.lit(None).cast("double"))
-             .when(token.isNull(), F.lit(0.0))
-             .otherwise(minutes))
+def minutes_from_token(t: str, tok: str) -> str:
+    """Minutes of a token from :func:`duration_token` over the text ``t``.
+
+    An hours match (the token holds an "h") gives 60 * hours + minutes, a
+    minutes match its number; empty groups count 0.
+    """
+    zero = "CAST(0 AS DOUBLE)"
+    lead = f"coalesce(try_cast(regexp_extract({tok}, {raw(_LEADING_NUMBER)}, 1) AS DOUBLE), {zero})"
+    trail = f"coalesce(try_cast(regexp_extract({tok}, {raw(_TRAILING_NUMBER)}, 1) AS DOUBLE), {zero})"
+    return (f"CASE WHEN {t} IS NULL THEN CAST(NULL AS DOUBLE) "
+            f"WHEN {tok} IS NULL THEN {zero} "
+            f"WHEN contains({tok}, 'h') THEN {lead} * 60 + {trail} "
+            f"ELSE {lead} END")
 
 
-def parse_running_time(text: Column) -> Column:
+def parse_running_time(t: str) -> str:
     """Minutes in free text by the hours-and-minutes grammar.
 
     The leftmost match of ``(\\d+)\\s*ho?u?r?s?\\s*(\\d*)|(\\d+)\\s*m`` is
@@ -168,7 +178,7 @@ def parse_running_time(text: Column) -> Column:
     match 60 * hours + minutes. Text without a match gives 0 and NULL text
     gives NULL.
     """
-    return minutes_from_token(text, duration_token(text))
+    return minutes_from_token(t, duration_token(t))
 
 
 # ---------------------------------------------------------------------------
@@ -178,9 +188,9 @@ def parse_running_time(text: Column) -> Column:
 IMDB_ID = r"tt[0-9]{7}"
 
 
-def imdb_id(link: Column, pattern: str = IMDB_ID) -> Column:
+def imdb_id(link: str, pattern: str = IMDB_ID) -> str:
     """Leftmost ``tt`` + seven ASCII digits in a link; an 8-digit id is cut."""
-    return F.regexp_substr(link, F.lit(pattern))
+    return f"regexp_substr({link}, {raw(pattern)})"
 
 
 # Anchored with \z so that a trailing newline is not accepted.
@@ -189,32 +199,32 @@ DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def integer_or_null(text: Column) -> Column:
+def integer_or_null(t: str) -> str:
     """Integer of text made of ASCII digits with an optional minus."""
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
+    return f"CASE WHEN {t} RLIKE {raw(INTEGER_TEXT)} THEN try_cast({t} AS BIGINT) END"
 
 
-def decimal_or_null(text: Column) -> Column:
+def decimal_or_null(t: str) -> str:
     """Number of plain decimal text (optional minus, digits, optional fraction)."""
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    return f"CASE WHEN {t} RLIKE {raw(DECIMAL_TEXT)} THEN try_cast({t} AS DOUBLE) END"
 
 
-def whole_number_or_null(text: Column) -> Column:
+def whole_number_or_null(t: str) -> str:
     """Plain decimal text whose value is whole, as an integer."""
-    value = decimal_or_null(text)
-    return F.when(value == F.floor(value), value.try_cast("bigint"))
+    value = decimal_or_null(t)
+    return f"CASE WHEN ({value}) = floor({value}) THEN try_cast({value} AS BIGINT) END"
 
 
-def iso_date_or_null(text: Column) -> Column:
+def iso_date_or_null(t: str) -> str:
     """Date written ``yyyy-MM-dd`` when it exists in the calendar."""
-    return F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
+    return f"CASE WHEN {t} RLIKE {raw(ISO_DATE_TEXT)} THEN try_to_date({t}, 'yyyy-MM-dd') END"
 
 
-def exact_flag(text: Column, true_text: str = "True") -> Column:
+def exact_flag(t: str, true_text: str = "True") -> str:
     """Non-null boolean: true only for exactly ``true_text``."""
-    return F.coalesce(text == F.lit(true_text), F.lit(False))
+    return f"coalesce({t} = '{true_text}', false)"
 
 
-def epoch_seconds_to_ntz(seconds: Column) -> Column:
+def epoch_seconds_to_ntz(seconds: str) -> str:
     """Zone-less date-time equal to the UTC wall clock at Unix ``seconds``."""
-    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return f"timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"

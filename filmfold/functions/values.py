@@ -1,86 +1,79 @@
-"""Expressions over semi-structured values held as ``variant``.
+"""SQL expressions over semi-structured values held as ``variant``.
 
 Scraped records keep every field as a variant so that a JSON string, a JSON
 list and a JSON null stay distinguishable. A variant JSON null is a present,
 non-NULL value (``is_variant_null`` detects it); an absent key is SQL NULL.
+
+Every function takes SQL expression text and returns SQL expression text;
+wrap the result with :func:`filmfold.functions.sql.col` to get a Column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_NULL_OR_JSON_NULL = "({v} IS NULL OR is_variant_null({v}))"
 
 
-def bind(value: Column, fn) -> Column:
-    """Evaluate ``fn(value)`` with ``value`` computed once.
+def bind(value: str, body: str, var: str = "v__") -> str:
+    """``body`` evaluated with ``var`` bound to ``value``, computed once.
 
     The value is wrapped in a one-element array and passed to ``transform``,
-    so ``fn`` sees a lambda variable. When the optimizer inlines an expensive
-    input (a JSON parse) into a pushed-down filter, it then copies one
-    evaluation instead of one per reference inside ``fn``.
+    so ``body`` sees a lambda variable. When the optimizer inlines an
+    expensive input (a JSON parse) into a pushed-down filter, it then copies
+    one evaluation instead of one per reference inside ``body``.
     """
-    return F.transform(F.array(value), fn)[0]
-
-
-def _schema(v: Column) -> Column:
-    return F.schema_of_variant(v)
+    return f"transform(array({value}), {var} -> {body})[0]"
 
 
-def value_kind(v: Column) -> Column:
+def value_kind(v: str) -> str:
     """Kind of a JSON value: string, list, number, boolean, object or null.
 
     SQL NULL (an absent key) gives NULL.
     """
-    s = _schema(v)
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
-             .when(F.is_variant_null(v), F.lit("null"))
-             .when(s == "STRING", F.lit("string"))
-             .when(s.startswith("ARRAY"), F.lit("list"))
-             .when(s == "BOOLEAN", F.lit("boolean"))
-             .when(s.startswith("OBJECT"), F.lit("object"))
-             .otherwise(F.lit("number")))
+    s = f"schema_of_variant({v})"
+    return (f"CASE WHEN {v} IS NULL THEN CAST(NULL AS STRING) "
+            f"WHEN is_variant_null({v}) THEN 'null' "
+            f"WHEN {s} = 'STRING' THEN 'string' "
+            f"WHEN startswith({s}, 'ARRAY') THEN 'list' "
+            f"WHEN {s} = 'BOOLEAN' THEN 'boolean' "
+            f"WHEN startswith({s}, 'OBJECT') THEN 'object' "
+            f"ELSE 'number' END")
 
 
-def is_present_value(v: Column) -> Column:
+def is_present_value(v: str) -> str:
     """True when the key is present with a value other than JSON null."""
-    return v.isNotNull() & ~F.is_variant_null(v)
+    return f"({v} IS NOT NULL AND NOT is_variant_null({v}))"
 
 
-def string_value(v: Column) -> Column:
+def string_value(v: str) -> str:
     """The text of a JSON string value; NULL for any other kind."""
-    return F.when(v.isNotNull() & (_schema(v) == "STRING"), v.cast("string"))
+    return f"CASE WHEN {v} IS NOT NULL AND schema_of_variant({v}) = 'STRING' THEN CAST({v} AS STRING) END"
+
+
+def json_text(v: str) -> str:
+    """A value rendered as text: strings unquoted, other kinds as JSON."""
+    return (f"CASE WHEN {_NULL_OR_JSON_NULL.format(v=v)} THEN CAST(NULL AS STRING) "
+            f"WHEN schema_of_variant({v}) = 'STRING' THEN CAST({v} AS STRING) "
+            f"ELSE to_json({v}) END")
 
 
-def list_value(v: Column) -> Column:
+def list_value(v: str) -> str:
     """A JSON value as a list of strings.
 
     A list keeps its order, any other non-null value becomes a one-element
     list of its text, and an absent key or JSON null gives NULL.
     """
-    s = _schema(v)
-    return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("array<string>"))
-             .when(s.startswith("ARRAY"), _try_cast(v, "array<string>"))
-             .otherwise(F.array(json_text(v))))
+    return (f"CASE WHEN {_NULL_OR_JSON_NULL.format(v=v)} THEN CAST(NULL AS ARRAY<STRING>) "
+            f"WHEN startswith(schema_of_variant({v}), 'ARRAY') THEN try_cast({v} AS ARRAY<STRING>) "
+            f"ELSE array({json_text(v)}) END")
 
 
-def _try_cast(v: Column, type_name: str) -> Column:
-    return v.try_cast(type_name)
-
-
-def flattened_text(v: Column, sep: str = " ") -> Column:
+def flattened_text(v: str, sep: str = " ") -> str:
     """Free text of a value: a string as is, a list joined by ``sep``.
 
     Numbers, booleans, objects, JSON null and absent keys give NULL, since
     none of them is text to parse.
     """
-    s = _schema(v)
-    return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-             .when(s == "STRING", v.cast("string"))
-             .when(s.startswith("ARRAY"), F.array_join(_try_cast(v, "array<string>"), sep)))
-
-
-def json_text(v: Column) -> Column:
-    """A value rendered as text: strings unquoted, other kinds as JSON."""
-    return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-             .when(_schema(v) == "STRING", v.cast("string"))
-             .otherwise(F.to_json(v)))
+    return (f"CASE WHEN {_NULL_OR_JSON_NULL.format(v=v)} THEN CAST(NULL AS STRING) "
+            f"WHEN schema_of_variant({v}) = 'STRING' THEN CAST({v} AS STRING) "
+            f"WHEN startswith(schema_of_variant({v}), 'ARRAY') "
+            f"THEN array_join(try_cast({v} AS ARRAY<STRING>), '{sep}') END")

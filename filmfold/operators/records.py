@@ -1,25 +1,21 @@
 """Operators over free-form records held as ``rec map<string, variant>``.
 
 Key presence carries meaning in scraped records (a key with a JSON null value
-is present), so these operators test presence with ``map_contains_key`` and
-move values around as variants, converting them to typed columns only at the
-end.
+is present), so these operators test presence on the key list and move
+values around as variants, converting them to typed columns only at the end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmfold.functions.sql import array_of_texts, col, first_present, name, text
 from filmfold.functions.values import is_present_value, json_text, value_kind
 
 
-def has_key(rec: Column, key: str) -> Column:
-    return F.map_contains_key(rec, F.lit(key))
-
-
 def filter_by_keys(df: DataFrame, any_of: Sequence[str] = (), all_of: Sequence[str] = (),
                    none_of: Sequence[str] = (), rec: str = "rec") -> DataFrame:
     """Keep records having one of ``any_of``, all of ``all_of``, none of ``none_of``.
@@ -28,26 +24,19 @@ def filter_by_keys(df: DataFrame, any_of: Sequence[str] = (), all_of: Sequence[s
     is bound once in a lambda, so the condition reads the record a single
     time even after the optimizer inlines how the record was computed.
     """
-    def cond(keys: Column) -> Column:
-        c = F.lit(True)
-        if any_of:
-            c = c & F.arrays_overlap(keys, F.array(*[F.lit(k) for k in any_of]))
-        for key in all_of:
-            c = c & F.array_contains(keys, F.lit(key))
-        for key in none_of:
-            c = c & ~F.array_contains(keys, F.lit(key))
-        return c
-    return df.filter(F.exists(F.array(F.map_keys(F.col(rec))), cond))
+    parts = ["true"]
+    if any_of:
+        parts.append(f"arrays_overlap(k__, {array_of_texts(any_of)})")
+    parts += [f"array_contains(k__, {text(k)})" for k in all_of]
+    parts += [f"NOT array_contains(k__, {text(k)})" for k in none_of]
+    return df.filter(col(f"exists(array(map_keys({name(rec)})), k__ -> {' AND '.join(parts)})"))
 
 
 def key_entries(df: DataFrame, keys: Sequence[str], rec: str = "rec",
                 key_col: str = "key", value_col: str = "value") -> DataFrame:
     """One row per record and listed key present in it, with the variant value."""
-    wanted = F.array(*[F.lit(k) for k in keys])
-    m = F.col(rec)
-    return (df.select("*", F.explode(F.map_filter(m, lambda k, _v: F.array_contains(wanted, k)))
-                      .alias(key_col, value_col))
-            .drop(rec))
+    picked = f"map_filter({name(rec)}, (k__, v__) -> array_contains({array_of_texts(keys)}, k__))"
+    return df.selectExpr("*", f"explode({picked}) AS ({name(key_col)}, {name(value_col)})").drop(rec)
 
 
 def fold_keys(df: DataFrame, keys: Sequence[str], into: str, rec: str = "rec") -> DataFrame:
@@ -56,26 +45,26 @@ def fold_keys(df: DataFrame, keys: Sequence[str], into: str, rec: str = "rec") -
     The nested object is absent when a record has none of the keys, so a
     later null count treats it like any other missing field.
     """
-    wanted = F.array(*[F.lit(k) for k in keys])
-    m = F.col(rec)
-    folded = F.map_filter(m, lambda k, _v: F.array_contains(wanted, k))
-    rest = F.map_filter(m, lambda k, _v: ~F.array_contains(wanted, k) & (k != F.lit(into)))
-    nested = F.map_from_arrays(F.array(F.lit(into)), F.array(F.to_variant_object(folded)))
-    return df.withColumn(rec, F.when(F.size(folded) > 0, F.map_concat(rest, nested)).otherwise(rest))
+    r, wanted = name(rec), array_of_texts(keys)
+    folded = f"map_filter({r}, (k__, v__) -> array_contains({wanted}, k__))"
+    rest = f"map_filter({r}, (k__, v__) -> NOT array_contains({wanted}, k__) AND k__ != {text(into)})"
+    nested = f"map({text(into)}, to_variant_object({folded}))"
+    return df.withColumn(rec, col(f"CASE WHEN size({folded}) > 0 THEN map_concat({rest}, {nested}) ELSE {rest} END"))
 
 
-def winning_key(rec: Column, sources: Sequence[str]) -> Column:
-    """Name of the first key of ``sources`` present in the record."""
-    return F.coalesce(*[F.when(has_key(rec, k), F.lit(k)) for k in sources])
+def winning_key(rec: str, sources: Sequence[str]) -> str:
+    """SQL: name of the first key of ``sources`` present in the record."""
+    whens = " ".join(f"WHEN map_contains_key({rec}, {text(k)}) THEN {text(k)}" for k in sources)
+    return f"CASE {whens} END"
 
 
-def merged_value(rec: Column, sources: Sequence[str]) -> Column:
-    """Variant value of the first present key of ``sources``.
+def merged_value(rec: str, sources: Sequence[str]) -> str:
+    """SQL: variant value of the first present key of ``sources``.
 
     A present key with a JSON null value wins over later keys, because a JSON
     null is a non-NULL variant.
     """
-    return F.coalesce(*[rec[k] for k in sources])
+    return first_present(rec, sources)
 
 
 def merge_synonyms(df: DataFrame, rules: dict[str, Sequence[str]], rec: str = "rec") -> DataFrame:
@@ -85,15 +74,13 @@ def merge_synonyms(df: DataFrame, rules: dict[str, Sequence[str]], rec: str = "r
     first (the canonical key itself normally comes last). All source keys are
     removed and the winning value is stored under the canonical key.
     """
-    m = F.col(rec)
+    r = name(rec)
     all_sources = sorted({k for srcs in rules.values() for k in srcs} | set(rules))
-    drop = F.array(*[F.lit(k) for k in all_sources])
-    rest = F.map_filter(m, lambda k, _v: ~F.array_contains(drop, k))
-    merged_entries = F.filter(
-        F.array(*[F.struct(F.lit(canon).alias("key"), merged_value(m, srcs).alias("value"))
-                  for canon, srcs in rules.items()]),
-        lambda e: e["value"].isNotNull())
-    return df.withColumn(rec, F.map_concat(rest, F.map_from_entries(merged_entries)))
+    rest = f"map_filter({r}, (k__, v__) -> NOT array_contains({array_of_texts(all_sources)}, k__))"
+    entries = ", ".join(f"named_struct('key', {text(canon)}, 'value', {merged_value(r, srcs)})"
+                        for canon, srcs in rules.items())
+    merged = f"map_from_entries(filter(array({entries}), e__ -> e__.value IS NOT NULL))"
+    return df.withColumn(rec, col(f"map_concat({rest}, {merged})"))
 
 
 def synonym_resolution(df: DataFrame, rules: dict[str, Sequence[str]], rec: str = "rec") -> DataFrame:
@@ -101,22 +88,18 @@ def synonym_resolution(df: DataFrame, rules: dict[str, Sequence[str]], rec: str
 
     Columns: ``canonical_key``, ``source_key`` (the winning key) and ``value``.
     """
-    m = F.col(rec)
-    per_key = F.array(*[
-        F.struct(F.lit(canon).alias("canonical_key"),
-                 winning_key(m, srcs).alias("source_key"),
-                 merged_value(m, srcs).alias("value"))
-        for canon, srcs in rules.items()])
-    present = F.filter(per_key, lambda e: e["source_key"].isNotNull())
-    return (df.select("*", F.inline(present)).drop(rec))
+    r = name(rec)
+    entries = ", ".join(
+        f"named_struct('canonical_key', {text(canon)}, 'source_key', {winning_key(r, srcs)}, "
+        f"'value', {merged_value(r, srcs)})"
+        for canon, srcs in rules.items())
+    return df.selectExpr("*", f"inline(filter(array({entries}), e__ -> e__.source_key IS NOT NULL))").drop(rec)
 
 
 def record_fields(df: DataFrame, rec: str = "rec") -> DataFrame:
     """One row per record and key, with the kind of its JSON value."""
-    return (df.select("*", F.explode(F.col(rec)).alias("key", "value"))
-            .drop(rec)
-            .withColumn("kind", value_kind(F.col("value")))
-            .drop("value"))
+    exploded = df.selectExpr("*", f"explode({name(rec)}) AS (key, value)").drop(rec)
+    return exploded.withColumn("kind", col(value_kind("value"))).drop("value")
 
 
 def key_inventory(df: DataFrame, rec: str = "rec") -> DataFrame:
@@ -125,15 +108,14 @@ def key_inventory(df: DataFrame, rec: str = "rec") -> DataFrame:
     Keys are exploded and counted with a partial aggregation, so a key that
     occurs in every record costs one row per task in the shuffle.
     """
-    return (df.select(F.explode(F.map_keys(F.col(rec))).alias("key"))
+    return (df.selectExpr(f"explode(map_keys({name(rec)})) AS key")
             .groupBy("key").agg(F.count(F.lit(1)).alias("records")))
 
 
-def field_null_counts(df: DataFrame, rec: str = "rec") -> DataFrame:
+def field_fill_counts(df: DataFrame, rec: str = "rec") -> DataFrame:
     """Per key present anywhere: how many records hold a non-null value."""
-    return (df.select(F.explode(F.col(rec)).alias("key", "value"))
-            .groupBy("key")
-            .agg(F.count_if(is_present_value(F.col("value"))).alias("filled")))
+    return (df.selectExpr(f"explode({name(rec)}) AS (key, value)")
+            .groupBy("key").agg(F.count_if(col(is_present_value("value"))).alias("filled")))
 
 
 def distinct_keys(df: DataFrame, rec: str = "rec") -> list[str]:
@@ -153,10 +135,10 @@ def records_to_table(df: DataFrame, keys: Sequence[str] | None = None, rec: str
     if keys is None:
         keys = distinct_keys(df, rec)
     seen: dict[str, int] = {}
-    cols = [F.col(c) for c in keep]
+    exprs = [name(c) for c in keep]
     for key in keys:
         folded = key.lower()
         seen[folded] = seen.get(folded, 0) + 1
         alias = key if seen[folded] == 1 else f"{key}__{seen[folded]}"
-        cols.append(json_text(F.col(rec)[key]).alias(alias))
-    return df.select(*cols)
+        exprs.append(f"{json_text(f'{name(rec)}[{text(key)}]')} AS {name(alias)}")
+    return df.selectExpr(*exprs)

@@ -23,6 +23,7 @@ from filmfold.functions.parsing import (
     integer_or_null, iso_date_or_null, minutes_from_token, money_text, money_token, money_value,
     whole_number_or_null,
 )
+from filmfold.functions.sql import col, key, name
 from filmfold.functions.values import bind, flattened_text, is_present_value, list_value, string_value
 from filmfold.operators.aggregate import RATING_LEVELS, level_column, pivot_counts
 from filmfold.operators.reconcile import attach_counts, merge_sources, zero_fallback
@@ -129,7 +130,8 @@ def film_records(records: DataFrame) -> DataFrame:
 
 
 def with_imdb_id(records: DataFrame) -> DataFrame:
-    return records.withColumn("imdb_id", bind(F.col("rec")[LINK_KEY], lambda v: imdb_id(string_value(v))))
+    link = key("rec", LINK_KEY)
+    return records.withColumn("imdb_id", col(bind(link, imdb_id(string_value("v__")))))
 
 
 def normalize_record_keys(records: DataFrame) -> DataFrame:
@@ -159,31 +161,30 @@ def typed_film_columns(films: DataFrame) -> DataFrame:
     projection, so every regular expression runs once per row and the
     generated code of each step stays small.
     """
-    rec = F.col("rec")
-    texts = films.select(
-        "imdb_id", "rec_ord",
-        string_value(rec["url"]).alias("url"),
-        string_value(rec[LINK_KEY]).alias("imdb_link"),
-        string_value(rec["title"]).alias("title"),
-        flattened_text(rec[BOX_OFFICE_KEY]).alias("__box_office"),
-        flattened_text(rec[BUDGET_KEY]).alias("__budget"),
-        flattened_text(rec[RELEASE_DATE_KEY]).alias("__release_date"),
-        flattened_text(rec[RUNNING_TIME_KEY]).alias("__running_time"),
-        *[list_value(rec[key]).alias(out) for key, out in LIST_FIELDS])
     lists = [out for _, out in LIST_FIELDS]
-    tokens = texts.select(
-        "imdb_id", "rec_ord", "url", "imdb_link", "title", "__running_time",
-        money_token(money_text(F.col("__box_office"))).alias("__box_office"),
-        money_token(money_text(F.col("__budget"), strip_citation_marks=True)).alias("__budget"),
-        date_token(F.col("__release_date")).alias("__release_date"),
-        duration_token(F.col("__running_time")).alias("__duration"),
+    texts = films.selectExpr(
+        "imdb_id", "rec_ord",
+        f"{string_value(key('rec', 'url'))} AS url",
+        f"{string_value(key('rec', LINK_KEY))} AS imdb_link",
+        f"{string_value(key('rec', 'title'))} AS title",
+        f"{flattened_text(key('rec', BOX_OFFICE_KEY))} AS box_office_text",
+        f"{flattened_text(key('rec', BUDGET_KEY))} AS budget_text",
+        f"{flattened_text(key('rec', RELEASE_DATE_KEY))} AS release_date_text",
+        f"{flattened_text(key('rec', RUNNING_TIME_KEY))} AS running_time_text",
+        *[f"{list_value(key('rec', k))} AS {name(out)}" for k, out in LIST_FIELDS])
+    tokens = texts.selectExpr(
+        "imdb_id", "rec_ord", "url", "imdb_link", "title", "running_time_text",
+        f"{money_token(money_text('box_office_text'))} AS box_office_token",
+        f"{money_token(money_text('budget_text', strip_citation_marks=True))} AS budget_token",
+        f"{date_token('release_date_text')} AS release_date_token",
+        f"{duration_token('running_time_text')} AS running_time_token",
         *lists)
-    return tokens.select(
+    return tokens.selectExpr(
         "imdb_id", "rec_ord", "url", "imdb_link", "title",
-        money_value(F.col("__box_office")).alias("box_office"),
-        money_value(F.col("__budget")).alias("budget"),
-        date_from_token(F.col("__release_date")).alias("release_date"),
-        minutes_from_token(F.col("__running_time"), F.col("__duration")).alias("running_time"),
+        f"{money_value('box_office_token')} AS box_office",
+        f"{money_value('budget_token')} AS budget",
+        f"{date_from_token('release_date_token')} AS release_date",
+        f"{minutes_from_token('running_time_text', 'running_time_token')} AS running_time",
         *lists)
 
 
@@ -195,8 +196,8 @@ def sparse_field_report(films: DataFrame, ratio: float = SPARSE_NULL_RATIO) -> D
     of records. Counting is one partial aggregation over exploded keys.
     """
     rows = films.agg(F.count(F.lit(1))).scalar()
-    per_key = (films.select(F.explode("rec").alias("field", "value"))
-               .groupBy("field").agg(F.count_if(is_present_value(F.col("value"))).alias("filled")))
+    per_key = (films.selectExpr("explode(rec) AS (field, value)")
+               .groupBy("field").agg(F.count_if(col(is_present_value("value"))).alias("filled")))
     id_filled = films.agg(F.count("imdb_id").alias("filled")).select(F.lit("imdb_id").alias("field"), "filled")
     filled = per_key.unionByName(id_filled)
     return (filled.select("field", (rows - F.col("filled")).cast("bigint").alias("null_count"),
@@ -228,13 +229,13 @@ def clean_wiki_films(records: DataFrame) -> WikiFilms:
 def metadata_conversions() -> dict[str, Column]:
     conv: dict[str, Column] = {}
     for c in METADATA_INTEGER:
-        conv[c] = integer_or_null(F.col(c))
+        conv[c] = col(integer_or_null(name(c)))
     for c in METADATA_DECIMAL:
-        conv[c] = decimal_or_null(F.col(c))
+        conv[c] = col(decimal_or_null(name(c)))
     for c in METADATA_WHOLE:
-        conv[c] = whole_number_or_null(F.col(c))
+        conv[c] = col(whole_number_or_null(name(c)))
     for c in METADATA_DATE:
-        conv[c] = iso_date_or_null(F.col(c))
+        conv[c] = col(iso_date_or_null(name(c)))
     return conv
 
 
@@ -324,7 +325,7 @@ def movies_with_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def typed_ratings(ratings: DataFrame) -> DataFrame:
     """Ratings with Unix seconds turned into zone-less UTC date-times."""
-    return ratings.withColumn("timestamp", epoch_seconds_to_ntz(F.col("timestamp")))
+    return ratings.withColumn("timestamp", col(epoch_seconds_to_ntz(name("timestamp"))))
 
 
 # --- whole catalogue --------------------------------------------------------------

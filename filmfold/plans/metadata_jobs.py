@@ -69,7 +69,7 @@ def video_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def video_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per normalised video flag (true only for the exact text True)."""
     kept = C.kept_metadata_rows(_metadata(spark, data_dir))
-    return (kept.select(exact_flag(F.col("video")).alias("video"))
+    return (kept.selectExpr(f"{exact_flag('video')} AS video")
             .groupBy("video").agg(F.count(F.lit(1)).alias("rows")))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmfold.functions.parsing import epoch_seconds_to_ntz
+from filmfold.functions.sql import col, name
 from filmfold.operators.aggregate import group_count
 from filmfold.operators.profile import describe_numeric, histogram, schema_profile
 from filmfold.plans import catalog as C
@@ -77,7 +78,7 @@ def duplicate_rating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings and their mean per UTC calendar year of rating time."""
     ratings = _ratings(spark, data_dir).filter(F.col("timestamp").isNotNull())
-    year = F.year(epoch_seconds_to_ntz(F.col("timestamp"))).alias("year")
+    year = F.year(col(epoch_seconds_to_ntz(name("timestamp")))).alias("year")
     return ratings.groupBy(year).agg(F.count(F.lit(1)).alias("ratings"),
                                      F.avg("rating").alias("mean_rating"))
 
@@ -100,8 +101,8 @@ def user_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = _ratings(spark, data_dir)
     return ratings.groupBy("userId").agg(
         F.count(F.lit(1)).alias("ratings"),
-        epoch_seconds_to_ntz(F.min("timestamp")).alias("first_rated"),
-        epoch_seconds_to_ntz(F.max("timestamp")).alias("last_rated"),
+        col(epoch_seconds_to_ntz("min(`timestamp`)")).alias("first_rated"),
+        col(epoch_seconds_to_ntz("max(`timestamp`)")).alias("last_rated"),
         F.avg("rating").alias("mean_rating"))
 
 

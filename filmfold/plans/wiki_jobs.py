@@ -7,13 +7,14 @@ into ``rec map<string, variant>``; everything after is built-in expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmfold.functions.parsing import (
     date_form_matches, duration_form_matches, money_form_matches, money_text,
     parse_money, parse_release_date, parse_running_time,
 )
+from filmfold.functions.sql import col, key, name
 from filmfold.functions.values import flattened_text, list_value, string_value, value_kind
 from filmfold.operators import records as R
 from filmfold.operators.tables import head_rows, slice_rows, tail_rows
@@ -31,19 +32,18 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(f"{data_dir}/wiki_movies.parquet")
 
 
-def _merged(rec: Column, canonical: str) -> Column:
-    return R.merged_value(rec, C.SYNONYMS[canonical])
+def _merged(canonical: str) -> str:
+    return R.merged_value("rec", C.SYNONYMS[canonical])
 
 
 def _free_texts(records: DataFrame) -> DataFrame:
     """Per record: flattened Box office, Budget, merged Release date and Running time."""
-    rec = F.col("rec")
-    return records.select(
+    return records.selectExpr(
         "rec_ord",
-        flattened_text(rec[C.BOX_OFFICE_KEY]).alias("box_office_text"),
-        flattened_text(rec[C.BUDGET_KEY]).alias("budget_text"),
-        flattened_text(_merged(rec, C.RELEASE_DATE_KEY)).alias("release_date_text"),
-        flattened_text(_merged(rec, C.RUNNING_TIME_KEY)).alias("running_time_text"))
+        f"{flattened_text(key('rec', C.BOX_OFFICE_KEY))} AS box_office_text",
+        f"{flattened_text(key('rec', C.BUDGET_KEY))} AS budget_text",
+        f"{flattened_text(_merged(C.RELEASE_DATE_KEY))} AS release_date_text",
+        f"{flattened_text(_merged(C.RUNNING_TIME_KEY))} AS running_time_text")
 
 
 # --- cleaning -----------------------------------------------------------------
@@ -78,20 +78,19 @@ def wiki_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film records whose link yields no IMDb id, so they can never be matched."""
     films = C.with_imdb_id(C.film_records(_records(spark, data_dir)))
     return (films.filter(F.col("imdb_id").isNull())
-            .select("rec_ord", string_value(F.col("rec")[C.LINK_KEY]).alias("imdb_link")))
+            .selectExpr("rec_ord", f"{string_value(key('rec', C.LINK_KEY))} AS imdb_link"))
 
 
 def alt_title_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record and alternate-title key it carries, as a list of titles."""
     entries = R.key_entries(_records(spark, data_dir), C.ALT_TITLE_KEYS, key_col="title_key")
-    return entries.select("rec_ord", "title_key", list_value(F.col("value")).alias("titles"))
+    return entries.selectExpr("rec_ord", "title_key", f"{list_value('value')} AS titles")
 
 
 def synonym_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which key wins for each canonical field of each record, and its value."""
     resolved = R.synonym_resolution(_records(spark, data_dir), C.SYNONYMS)
-    return resolved.select("rec_ord", "canonical_key", "source_key",
-                           list_value(F.col("value")).alias("values"))
+    return resolved.selectExpr("rec_ord", "canonical_key", "source_key", f"{list_value('value')} AS `values`")
 
 
 def sparse_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,21 +112,21 @@ def flattened_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def wiki_money_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box office and budget of every record as dollar amounts."""
     texts = _free_texts(_records(spark, data_dir))
-    return texts.select("rec_ord",
-                        parse_money(F.col("box_office_text")).alias("box_office"),
-                        parse_money(F.col("budget_text"), strip_citation_marks=True).alias("budget"))
+    return texts.selectExpr("rec_ord",
+                            f"{parse_money('box_office_text')} AS box_office",
+                            f"{parse_money('budget_text', strip_citation_marks=True)} AS budget")
 
 
 def wiki_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release date of every record as a calendar date."""
     texts = _free_texts(_records(spark, data_dir))
-    return texts.select("rec_ord", parse_release_date(F.col("release_date_text")).alias("release_date"))
+    return texts.selectExpr("rec_ord", f"{parse_release_date('release_date_text')} AS release_date")
 
 
 def wiki_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running time of every record in minutes."""
     texts = _free_texts(_records(spark, data_dir))
-    return texts.select("rec_ord", parse_running_time(F.col("running_time_text")).alias("running_time"))
+    return texts.selectExpr("rec_ord", f"{parse_running_time('running_time_text')} AS running_time")
 
 
 # --- diagnostics ---------------------------------------------------------------
@@ -150,66 +149,58 @@ def wiki_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def non_string_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free-text fields holding a list, number, boolean or object instead of text."""
     entries = R.key_entries(_records(spark, data_dir), FREE_TEXT_KEYS, key_col="field")
-    kinds = entries.select("rec_ord", "field", value_kind(F.col("value")).alias("kind"))
+    kinds = entries.selectExpr("rec_ord", "field", f"{value_kind('value')} AS kind")
     return kinds.filter(~F.col("kind").isin("string", "null"))
 
 
 def unmatched_money_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budget and box-office texts that neither money form matches."""
     texts = _free_texts(_records(spark, data_dir))
-    pairs = F.array(
-        F.struct(F.lit(C.BOX_OFFICE_KEY).alias("field"), money_text(F.col("box_office_text")).alias("text")),
-        F.struct(F.lit(C.BUDGET_KEY).alias("field"),
-                 money_text(F.col("budget_text"), strip_citation_marks=True).alias("text")))
-    rows = texts.select("rec_ord", F.inline(pairs)).filter(F.col("text").isNotNull())
-    t = F.col("text")
-    return rows.filter(~money_form_matches(t, "word") & ~money_form_matches(t, "grouped"))
+    pairs = (f"array(named_struct('field', '{C.BOX_OFFICE_KEY}', 'text', {money_text('box_office_text')}), "
+             f"named_struct('field', '{C.BUDGET_KEY}', 'text', "
+             f"{money_text('budget_text', strip_citation_marks=True)}))")
+    rows = texts.selectExpr("rec_ord", f"inline({pairs})").filter(F.col("text").isNotNull())
+    return rows.filter(col(f"NOT {money_form_matches('text', 'word')} AND NOT {money_form_matches('text', 'grouped')}"))
 
 
 def unmatched_date_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release-date texts that none of the four date forms matches."""
     texts = _free_texts(_records(spark, data_dir)).select(
         "rec_ord", F.col("release_date_text").alias("text")).filter(F.col("text").isNotNull())
-    t = F.col("text")
-    any_form = F.lit(False)
-    for form in ("F1", "F2", "F3", "F4"):
-        any_form = any_form | date_form_matches(t, form)
-    return texts.filter(~any_form)
+    any_form = " OR ".join(date_form_matches("text", f) for f in ("F1", "F2", "F3", "F4"))
+    return texts.filter(col(f"NOT ({any_form})"))
 
 
 def unmatched_duration_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running-time texts the duration pattern does not match (they become 0)."""
     texts = _free_texts(_records(spark, data_dir)).select(
         "rec_ord", F.col("running_time_text").alias("text")).filter(F.col("text").isNotNull())
-    return texts.filter(~duration_form_matches(F.col("text"), "any"))
+    return texts.filter(col(f"NOT {duration_form_matches('text', 'any')}"))
 
 
 def money_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many budget and box-office texts each money form matches."""
     texts = _free_texts(_records(spark, data_dir))
 
-    def cover(field: str, col: str) -> DataFrame:
-        t = F.col(col)
-        word, grouped = money_form_matches(t, "word"), money_form_matches(t, "grouped")
-        return texts.agg(
-            F.lit(field).alias("field"), F.count(t).alias("non_null"),
-            F.count_if(word).alias("word_form"), F.count_if(grouped).alias("grouped_form"),
-            F.count_if(word | grouped).alias("either"),
-            F.count_if(t.isNotNull() & ~word & ~grouped).alias("neither"))
+    def cover(field: str, column: str) -> DataFrame:
+        word, grouped = money_form_matches(column, "word"), money_form_matches(column, "grouped")
+        return texts.selectExpr(
+            f"'{field}' AS field", f"count({column}) AS non_null",
+            f"count_if({word}) AS word_form", f"count_if({grouped}) AS grouped_form",
+            f"count_if({word} OR {grouped}) AS either",
+            f"count_if({column} IS NOT NULL AND NOT {word} AND NOT {grouped}) AS neither")
     return cover(C.BOX_OFFICE_KEY, "box_office_text").unionByName(cover(C.BUDGET_KEY, "budget_text"))
 
 
 def date_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many release-date texts each date form matches."""
     texts = _free_texts(_records(spark, data_dir))
-    t = F.col("release_date_text")
+    t = "release_date_text"
     forms = ("F1", "F2", "F3", "F4")
-    any_form = F.lit(False)
-    for form in forms:
-        any_form = any_form | date_form_matches(t, form)
-    wide = texts.agg(F.count(t).alias("non_null"),
-                     *[F.count_if(date_form_matches(t, f)).alias(f) for f in forms],
-                     F.count_if(any_form).alias("any"))
+    any_form = " OR ".join(date_form_matches(t, f) for f in forms)
+    wide = texts.selectExpr(f"count({t}) AS non_null",
+                            *[f"count_if({date_form_matches(t, f)}) AS {f}" for f in forms],
+                            f"count_if({any_form}) AS any")
     rows = F.array(*[F.struct(F.lit(f).alias("form"), F.col(f).alias("matches"))
                      for f in (*forms, "any")])
     return wide.select(F.inline(rows), "non_null")
@@ -218,10 +209,10 @@ def date_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def duration_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many running-time texts the hours form and the minutes form match."""
     texts = _free_texts(_records(spark, data_dir))
-    t = F.col("running_time_text")
+    t = "running_time_text"
     forms = ("hours", "minutes", "any")
-    wide = texts.agg(F.count(t).alias("non_null"),
-                     *[F.count_if(duration_form_matches(t, f)).alias(f) for f in forms])
+    wide = texts.selectExpr(f"count({t}) AS non_null",
+                            *[f"count_if({duration_form_matches(t, f)}) AS `{f}`" for f in forms])
     rows = F.array(*[F.struct(F.lit(f).alias("form"), F.col(f).alias("matches")) for f in forms])
     return wide.select(F.inline(rows), "non_null")
 
@@ -229,12 +220,11 @@ def duration_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_list_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency of whole Language values among kept films; a list is one value."""
     films = C.deduplicated_films(_records(spark, data_dir))
-    v = F.col("rec")["Language"]
-    kind = value_kind(v)
-    values = films.select(
-        F.when(kind.isNull() | (kind == "null"), F.lit(None).cast("boolean"))
-         .otherwise(kind == "list").alias("is_list"),
-        list_value(v).alias("languages"))
+    v = key("rec", "Language")
+    values = films.selectExpr(
+        f"CASE WHEN {v} IS NULL OR is_variant_null({v}) THEN CAST(NULL AS BOOLEAN) "
+        f"ELSE startswith(schema_of_variant({v}), 'ARRAY') END AS is_list",
+        f"{list_value(v)} AS languages")
     return values.groupBy("is_list", "languages").agg(F.count(F.lit(1)).alias("rows"))
 
 

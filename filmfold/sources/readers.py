@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from filmfold.functions.sql import name
 from filmfold.functions.values import bind
 
 RECORD_SCHEMA = T.StructType([
@@ -40,18 +41,14 @@ def _reader(spark: SparkSession, schema: T.StructType):
     return spark.read.schema(schema)
 
 
-def _dedupe_keys(m: Column) -> Column:
-    keys = F.map_keys(m)
-    entries = F.map_entries(m)
-    n = F.size(entries)
-    last_only = F.filter(
-        entries,
-        lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.greatest(n - i - 1, F.lit(0))), e["key"]))
-    return F.when(F.size(F.array_distinct(keys)) == n, m).otherwise(F.map_from_entries(last_only))
+_DEDUPE_KEYS = (
+    "CASE WHEN size(array_distinct(map_keys(m__))) = size(m__) THEN m__ "
+    "ELSE map_from_entries(filter(map_entries(m__), (e__, i__) -> NOT array_contains("
+    "slice(map_keys(m__), i__ + 2, greatest(size(m__) - i__ - 1, 0)), e__.key))) END")
 
 
-def parse_record(payload: Column) -> Column:
-    """Parse one JSON object into ``map<string, variant>``.
+def parse_record_sql(payload: str) -> str:
+    """SQL: one JSON object parsed into ``map<string, variant>``.
 
     Keys keep their case and spaces, a JSON null stays a present variant null,
     and a list stays a list. When an object repeats a key the last occurrence
@@ -59,7 +56,12 @@ def parse_record(payload: Column) -> Column:
     that the optimizer, when it pushes a filter below this projection, copies
     a single parse rather than one per reference.
     """
-    return bind(F.from_json(payload, "map<string,variant>"), _dedupe_keys)
+    return bind(f"from_json({payload}, 'map<string,variant>')", _DEDUPE_KEYS, var="m__")
+
+
+def parse_record(payload: str = "payload") -> Column:
+    """The parsed record of the JSON text column named ``payload``."""
+    return F.expr(parse_record_sql(name(payload)))
 
 
 def read_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -74,7 +76,7 @@ def read_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
         raw = _reader(spark, RECORD_SCHEMA).json(path)
     else:
         raise ValueError(f"unknown record format {fmt!r}")
-    return raw.select("rec_ord", parse_record(F.col("payload")).alias("rec"))
+    return raw.select("rec_ord", parse_record("payload").alias("rec"))
 
 
 def read_json_array_records(spark: SparkSession, path: str) -> DataFrame:
@@ -94,7 +96,7 @@ def read_json_array_records(spark: SparkSession, path: str) -> DataFrame:
     exploded = raw.select("file", F.posexplode(F.from_json("value", "array<string>")).alias("pos", "obj"))
     return (exploded.join(F.broadcast(files), "file")
             .select((F.col("file_no") * F.lit(1 << 32) + F.col("pos")).alias("rec_ord"),
-                    parse_record(F.col("obj")).alias("rec")))
+                    parse_record("obj").alias("rec")))
 
 
 def read_metadata(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -18,7 +18,7 @@ from filmfold.sources.readers import parse_record
 def _records(spark, objs):
     rows = [(i, o if isinstance(o, str) else json.dumps(o)) for i, o in objs]
     return spark.createDataFrame(rows, "rec_ord bigint, payload string").select(
-        "rec_ord", parse_record(F.col("payload")).alias("rec"))
+        "rec_ord", parse_record("payload").alias("rec"))
 
 
 def test_film_filter_uses_presence_only(spark):

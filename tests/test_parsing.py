@@ -39,8 +39,8 @@ MONEY = [
 
 def test_money(spark):
     df = spark.createDataFrame([(t,) for t, _, _ in MONEY], "t string")
-    got = df.select(P.parse_money(F.col("t")).alias("box"),
-                    P.parse_money(F.col("t"), strip_citation_marks=True).alias("budget")).collect()
+    got = df.select(F.expr(P.parse_money("t")).alias("box"),
+                    F.expr(P.parse_money("t", strip_citation_marks=True)).alias("budget")).collect()
     for (text, box, budget), row in zip(MONEY, got):
         assert row["box"] == pytest.approx(box) if box is not None else row["box"] is None, text
         assert row["budget"] == pytest.approx(budget) if budget is not None else row["budget"] is None, text
@@ -66,7 +66,7 @@ DATES = [
 
 def test_release_dates(spark):
     df = spark.createDataFrame([(t,) for t, _ in DATES], "t string")
-    got = [r[0] for r in df.select(P.parse_release_date(F.col("t"))).collect()]
+    got = [r[0] for r in df.select(F.expr(P.parse_release_date("t"))).collect()]
     assert got == [d for _, d in DATES]
 
 
@@ -80,22 +80,22 @@ DURATIONS = [
 
 def test_running_times(spark):
     df = spark.createDataFrame([(t,) for t, _ in DURATIONS], "t string")
-    got = [r[0] for r in df.select(P.parse_running_time(F.col("t"))).collect()]
+    got = [r[0] for r in df.select(F.expr(P.parse_running_time("t"))).collect()]
     assert got == [m for _, m in DURATIONS]
 
 
 def test_imdb_id(spark):
     links = ["https://x/title/tt0001034/", "/tt12345678/", "no id", "TT1234567", "tt123456", None]
     df = spark.createDataFrame([(v,) for v in links], "v string")
-    got = [r[0] for r in df.select(P.imdb_id(F.col("v"))).collect()]
+    got = [r[0] for r in df.select(F.expr(P.imdb_id("v"))).collect()]
     assert got == ["tt0001034", "tt1234567", None, None, None, None]
 
 
 def test_strict_conversions(spark):
     rows = [("12",), ("-7",), ("1.5",), ("12\n",), (" 3",), ("",), ("1e3",), ("10.0",), (None,)]
     df = spark.createDataFrame(rows, "t string")
-    got = df.select(P.integer_or_null(F.col("t")).alias("i"), P.decimal_or_null(F.col("t")).alias("d"),
-                    P.whole_number_or_null(F.col("t")).alias("w")).collect()
+    got = df.select(F.expr(P.integer_or_null("t")).alias("i"), F.expr(P.decimal_or_null("t")).alias("d"),
+                    F.expr(P.whole_number_or_null("t")).alias("w")).collect()
     assert [r["i"] for r in got] == [12, -7, None, None, None, None, None, None, None]
     assert [r["d"] for r in got] == [12.0, -7.0, 1.5, None, None, None, None, 10.0, None]
     assert [r["w"] for r in got] == [12, -7, None, None, None, None, None, 10, None]
@@ -104,12 +104,12 @@ def test_strict_conversions(spark):
 def test_iso_dates_and_flags(spark):
     rows = [("2001-02-28", "True"), ("2001-02-29", "False"), ("2001-2-28", "true"), (None, None)]
     df = spark.createDataFrame(rows, "d string, f string")
-    got = df.select(P.iso_date_or_null(F.col("d")).alias("d"), P.exact_flag(F.col("f")).alias("f")).collect()
+    got = df.select(F.expr(P.iso_date_or_null("d")).alias("d"), F.expr(P.exact_flag("f")).alias("f")).collect()
     assert [r["d"] for r in got] == [dt.date(2001, 2, 28), None, None, None]
     assert [r["f"] for r in got] == [True, False, False, False]
 
 
 def test_epoch_seconds_are_utc_wall_clock(spark):
     df = spark.createDataFrame([(0,), (86401,), (None,)], "s bigint")
-    got = [r[0] for r in df.select(P.epoch_seconds_to_ntz(F.col("s"))).collect()]
+    got = [r[0] for r in df.select(F.expr(P.epoch_seconds_to_ntz("s"))).collect()]
     assert got == [dt.datetime(1970, 1, 1), dt.datetime(1970, 1, 2, 0, 0, 1), None]
