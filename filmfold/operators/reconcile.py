@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmfold.functions.sql import name
+
 
 def merge_sources(left: DataFrame, right: DataFrame, on: str,
                   suffixes: tuple[str, str] = ("_wiki", "_kaggle"),
@@ -21,14 +23,16 @@ def merge_sources(left: DataFrame, right: DataFrame, on: str,
     lower_right = {c.lower() for c in right.columns}
     shared = {c.lower() for c in left.columns if c.lower() in lower_right and c != on}
     lsuf, rsuf = suffixes
-    lcols = [F.col(f"`{c}`").alias(f"{c}{lsuf}" if c.lower() in shared else c) for c in left.columns]
-    rcols = [F.col(f"`{c}`").alias(f"{c}{rsuf}" if c.lower() in shared else c) for c in right.columns]
     lkey, rkey = "__key_l", "__key_r"
-    l2 = left.select(*lcols, F.col(on).alias(lkey)).drop(on)
-    r2 = right.select(*rcols, F.col(on).alias(rkey)).drop(on)
+
+    def renamed(df: DataFrame, suffix: str, key_alias: str) -> DataFrame:
+        cols = [f"{name(c)} AS {name(c + suffix if c.lower() in shared else c)}" for c in df.columns if c != on]
+        return df.selectExpr(*cols, f"{name(on)} AS {key_alias}")
+
+    l2, r2 = renamed(left, lsuf, lkey), renamed(right, rsuf, rkey)
     cond = l2[lkey].eqNullSafe(r2[rkey]) if null_safe else (l2[lkey] == r2[rkey])
     joined = l2.join(r2, cond, "inner")
-    return joined.withColumn(on, F.col(lkey)).drop(lkey, rkey)
+    return joined.selectExpr(f"{lkey} AS {name(on)}", *[name(c) for c in joined.columns if c not in (lkey, rkey)])
 
 
 def zero_fallback(primary: Column, secondary: Column, sentinel=0) -> Column:
@@ -40,6 +44,11 @@ def zero_fallback(primary: Column, secondary: Column, sentinel=0) -> Column:
     return F.when(primary == F.lit(sentinel), secondary).otherwise(primary)
 
 
+def zero_fallback_sql(primary: str, secondary: str, sentinel: str = "0") -> str:
+    """SQL form of :func:`zero_fallback` over two SQL expressions (result double)."""
+    return (f"CAST(CASE WHEN {primary} = {sentinel} THEN {secondary} ELSE {primary} END AS DOUBLE)")
+
+
 def fill_from_secondary(df: DataFrame, pairs: Sequence[tuple[str, str]], sentinel=0) -> DataFrame:
     """Apply :func:`zero_fallback` to each (primary, secondary) pair, then drop the secondaries."""
     out = df.withColumns({p: zero_fallback(F.col(p), F.col(s).cast("double"), sentinel).cast("double")
@@ -56,5 +65,7 @@ def attach_counts(left: DataFrame, counts: DataFrame, left_on: str, right_on: st
     prove small at run time and keeps a shuffle join otherwise.
     """
     right = counts.withColumnRenamed(right_on, "__count_key")
-    joined = left.join(right, left[left_on] == right["__count_key"], "left").drop("__count_key")
-    return joined.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in count_cols})
+    joined = left.join(right, left[left_on] == right["__count_key"], "left")
+    filled = set(count_cols)
+    return joined.selectExpr(*[f"CAST(coalesce({name(c)}, 0) AS BIGINT) AS {name(c)}" if c in filled else name(c)
+                               for c in joined.columns if c != "__count_key"])

@@ -26,7 +26,7 @@ from filmfold.functions.parsing import (
 from filmfold.functions.sql import col, key, name
 from filmfold.functions.values import bind, flattened_text, is_present_value, list_value, string_value
 from filmfold.operators.aggregate import RATING_LEVELS, level_column, pivot_counts
-from filmfold.operators.reconcile import attach_counts, merge_sources, zero_fallback
+from filmfold.operators.reconcile import attach_counts, merge_sources, zero_fallback_sql
 from filmfold.operators.records import filter_by_keys, fold_keys, merge_synonyms
 from filmfold.operators.tables import dedupe_first, drop_implausible
 from filmfold.sources.readers import read_metadata, read_ratings, read_records
@@ -290,22 +290,17 @@ def build_movies(wiki_films: DataFrame, metadata: DataFrame) -> DataFrame:
     different films are dropped; a NULL date keeps the pair.
     """
     pairs = drop_implausible(matched_pairs(wiki_films, metadata), implausible())
-    return pairs.select(
-        "imdb_id",
-        F.col("id").alias("kaggle_id"),
-        F.col("title_kaggle").alias("title"),
-        "original_title", "tagline", "belongs_to_collection",
-        F.col("url").alias("wikipedia_url"),
-        "imdb_link",
-        zero_fallback(F.col("runtime"), F.col("running_time")).cast("double").alias("runtime"),
-        zero_fallback(F.col("budget_kaggle").cast("double"), F.col("budget_wiki")).alias("budget"),
-        zero_fallback(F.col("revenue"), F.col("box_office")).alias("revenue"),
-        F.col("release_date_kaggle").alias("release_date"),
+    return pairs.selectExpr(
+        "imdb_id", "id AS kaggle_id", "title_kaggle AS title", "original_title", "tagline",
+        "belongs_to_collection", "url AS wikipedia_url", "imdb_link",
+        f"{zero_fallback_sql('runtime', 'running_time')} AS runtime",
+        f"{zero_fallback_sql('CAST(budget_kaggle AS DOUBLE)', 'budget_wiki')} AS budget",
+        f"{zero_fallback_sql('revenue', 'box_office')} AS revenue",
+        "release_date_kaggle AS release_date",
         "popularity", "vote_average", "vote_count", "genres", "original_language", "overview",
-        "spoken_languages", "country", "production_companies_kaggle", "production_countries",
-        "distributor", "producers", "director", "starring", "cinematography", "editors",
-        "writers", "composers", "based_on",
-    ).withColumnRenamed("production_companies_kaggle", "production_companies")
+        "spoken_languages", "country", "production_companies_kaggle AS production_companies",
+        "production_countries", "distributor", "producers", "director", "starring",
+        "cinematography", "editors", "writers", "composers", "based_on")
 
 
 def rating_level_counts(ratings: DataFrame, empty_as_null: bool = True) -> DataFrame:
