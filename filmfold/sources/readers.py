@@ -90,11 +90,12 @@ def read_json_array_records(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = (spark.read.option("wholetext", True).text(path)
            .select(F.input_file_name().alias("file"), "value"))
-    # One row per input file: numbering them is a tiny single-partition job.
+    # One row per input file, numbered in path order; the join against it is
+    # left to adaptive execution, which broadcasts it only once measured.
     files = raw.select("file").distinct().select(
         "file", F.row_number().over(Window.orderBy("file")).cast("bigint").alias("file_no"))
     exploded = raw.select("file", F.posexplode(F.from_json("value", "array<string>")).alias("pos", "obj"))
-    return (exploded.join(F.broadcast(files), "file")
+    return (exploded.join(files, "file")
             .select((F.col("file_no") * F.lit(1 << 32) + F.col("pos")).alias("rec_ord"),
                     parse_record("obj").alias("rec")))
 
