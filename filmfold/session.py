@@ -53,9 +53,7 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster the setting is required: a machine-local folder would not be
     visible to other executors or survive the loss of this host.
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     master = spark.sparkContext.master
@@ -64,9 +62,8 @@ def shared_dir(spark: SparkSession) -> str:
             f"{CHECKPOINT_CONF} is not set; point it at shared storage so that "
             "checkpoints and load targets survive executor loss")
     folder = tempfile.mkdtemp(prefix="filmfold-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir() or folder
+    return folder
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
