@@ -127,3 +127,52 @@ def slice_rows(df: DataFrame, order_by: str, start: int, stop: int) -> DataFrame
     if stop <= start:
         return df.limit(0)
     return df.orderBy(F.col(order_by).asc()).offset(start).limit(stop - start)
+
+
+def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> dict[str, int]:
+    """NULL cells per column, from one aggregation (a column-level statistic)."""
+    cols = list(df.columns if cols is None else cols)
+    row = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(f"c{i}") for i, c in enumerate(cols)]).first()
+    return {c: row[f"c{i}"] for i, c in enumerate(cols)}
+
+
+def drop_sparse_columns(df: DataFrame, max_null_ratio: float = 0.9,
+                        protect: Sequence[str] = ()) -> DataFrame:
+    """Keep a column only if its NULL count is below ``max_null_ratio`` x rows.
+
+    A column exactly at the ratio is dropped. Columns in ``protect`` are kept
+    whatever their sparsity, so a later step can rely on them. The counts
+    come from one aggregation; the rows themselves never leave the tasks.
+    """
+    stats = df.agg(F.count(F.lit(1)).alias("__rows"),
+                   *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"c{i}") for i, c in enumerate(df.columns)]).first()
+    rows = stats["__rows"]
+    keep = [c for i, c in enumerate(df.columns) if c in protect or stats[f"c{i}"] < rows * max_null_ratio]
+    return df.select(*[F.col(f"`{c}`") for c in keep])
+
+
+def convert_columns(df: DataFrame, conversions: dict[str, str], on_error: str = "null") -> DataFrame:
+    """Convert text columns with SQL expressions that give NULL on bad input.
+
+    ``conversions`` maps a column to the SQL expression of its converted value
+    (for example :func:`filmfold.functions.parsing.integer_or_null`).
+    ``on_error`` decides what a cell that does not convert does:
+
+    * ``"null"``  - it becomes NULL;
+    * ``"skip"``  - a column with any such cell is left unconverted, as text;
+    * ``"raise"`` - the job fails, naming the columns and their failure counts.
+
+    The failure counts for ``skip`` and ``raise`` come from one aggregation.
+    """
+    if on_error not in ("null", "skip", "raise"):
+        raise ValueError("on_error must be 'null', 'skip' or 'raise'")
+    if on_error == "null":
+        return df.withColumns({c: F.expr(e) for c, e in conversions.items()})
+    cols = list(conversions)
+    row = df.agg(*[F.count_if(F.col(f"`{c}`").isNotNull() & F.expr(conversions[c]).isNull()).alias(f"f{i}")
+                   for i, c in enumerate(cols)]).first()
+    failures = {c: row[f"f{i}"] for i, c in enumerate(cols)}
+    bad = {c: n for c, n in failures.items() if n}
+    if on_error == "raise" and bad:
+        raise ValueError(f"values that do not convert: {bad}")
+    return df.withColumns({c: F.expr(conversions[c]) for c in cols if c not in bad})

@@ -28,7 +28,7 @@ from filmfold.functions.values import bind, flattened_text, is_present_value, li
 from filmfold.operators.aggregate import RATING_LEVELS, level_column, pivot_counts
 from filmfold.operators.reconcile import attach_counts, merge_sources, zero_fallback_sql
 from filmfold.operators.records import filter_by_keys, fold_keys, merge_synonyms
-from filmfold.operators.tables import dedupe_first, drop_implausible
+from filmfold.operators.tables import convert_columns, dedupe_first, drop_implausible
 from filmfold.sources.readers import read_metadata, read_ratings, read_records
 
 # --- configuration -----------------------------------------------------------
@@ -226,16 +226,17 @@ def clean_wiki_films(records: DataFrame) -> WikiFilms:
 
 # --- metadata ------------------------------------------------------------------
 
-def metadata_conversions() -> dict[str, Column]:
-    conv: dict[str, Column] = {}
+def metadata_conversions() -> dict[str, str]:
+    """SQL of each converted metadata column; text breaking its rule gives NULL."""
+    conv: dict[str, str] = {}
     for c in METADATA_INTEGER:
-        conv[c] = col(integer_or_null(name(c)))
+        conv[c] = integer_or_null(name(c))
     for c in METADATA_DECIMAL:
-        conv[c] = col(decimal_or_null(name(c)))
+        conv[c] = decimal_or_null(name(c))
     for c in METADATA_WHOLE:
-        conv[c] = col(whole_number_or_null(name(c)))
+        conv[c] = whole_number_or_null(name(c))
     for c in METADATA_DATE:
-        conv[c] = col(iso_date_or_null(name(c)))
+        conv[c] = iso_date_or_null(name(c))
     return conv
 
 
@@ -244,14 +245,16 @@ def kept_metadata_rows(metadata: DataFrame) -> DataFrame:
     return metadata.filter(F.col("adult") == F.lit("False"))
 
 
-def clean_metadata(metadata: DataFrame) -> DataFrame:
+def clean_metadata(metadata: DataFrame, on_error: str = "null") -> DataFrame:
     """Filter adult and corrupt rows, drop the flags, convert text to types.
 
-    Conversions never fail: text that does not follow its rule becomes NULL
-    (see :func:`metadata_cast_failures` for the counts). Zeros stay zeros.
+    By default conversions never fail: text that does not follow its rule
+    becomes NULL (see :func:`metadata_cast_failures` for the counts);
+    ``on_error='skip'`` leaves a column with failures as text and
+    ``on_error='raise'`` fails the job. Zeros stay zeros.
     """
     kept = kept_metadata_rows(metadata).drop("adult", "video")
-    return kept.withColumns(metadata_conversions())
+    return convert_columns(kept, metadata_conversions(), on_error)
 
 
 def metadata_cast_failures(metadata: DataFrame, columns=("budget", "id", "popularity", "release_date")) -> DataFrame:
@@ -261,7 +264,7 @@ def metadata_cast_failures(metadata: DataFrame, columns=("budget", "id", "popula
     aggs = []
     for c in columns:
         aggs += [F.count(F.col(c)).alias(f"n_{c}"),
-                 F.count_if(F.col(c).isNotNull() & conv[c].isNull()).alias(f"f_{c}")]
+                 F.count_if(F.col(c).isNotNull() & col(conv[c]).isNull()).alias(f"f_{c}")]
     wide = kept.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").alias("non_null"),
                               F.col(f"f_{c}").alias("failures")) for c in columns])

@@ -43,7 +43,7 @@ def metadata_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     conv = C.metadata_conversions()
     failed = {
         "adult": ~F.coalesce(F.col("adult").isin(*ADULT_FLAGS), F.lit(False)),
-        **{c: F.col(c).isNotNull() & conv[c].isNull() for c in QUARANTINE_CHECKS if c != "adult"},
+        **{c: F.col(c).isNotNull() & F.expr(conv[c]).isNull() for c in QUARANTINE_CHECKS if c != "adult"},
     }
     reasons = F.filter(F.array(*[F.when(failed[c], F.lit(c)) for c in QUARANTINE_CHECKS]),
                        lambda r: r.isNotNull())

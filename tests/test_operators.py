@@ -157,3 +157,24 @@ def test_head_tail_slice(spark):
     assert [r.o for r in tail_rows(df, "o", 3).collect()] == [97, 98, 99]
     assert sorted(r.o for r in slice_rows(df, "o", 10, 15).collect()) == [10, 11, 12, 13, 14]
     assert slice_rows(df, "o", 200, 205).count() == 0
+
+
+def test_drop_sparse_columns_threshold_and_protection(spark):
+    from filmfold.operators.tables import drop_sparse_columns
+    rows = [(i, "x" if i < 1 else None, "y" if i < 2 else None, None) for i in range(10)]
+    df = spark.createDataFrame(rows, "id bigint, nine string, eight string, empty string")
+    assert drop_sparse_columns(df).columns == ["id", "eight"]
+    assert drop_sparse_columns(df, protect=("empty",)).columns == ["id", "eight", "empty"]
+
+
+def test_convert_columns_error_modes(spark):
+    import pytest
+    from filmfold.functions.parsing import integer_or_null
+    from filmfold.operators.tables import convert_columns
+    df = spark.createDataFrame([("1", "2"), ("x", "3")], "a string, b string")
+    conv = {"a": integer_or_null("a"), "b": integer_or_null("b")}
+    assert [tuple(r) for r in convert_columns(df, conv).collect()] == [(1, 2), (None, 3)]
+    skipped = convert_columns(df, conv, on_error="skip")
+    assert dict(skipped.dtypes) == {"a": "string", "b": "bigint"}
+    with pytest.raises(ValueError, match="'a': 1"):
+        convert_columns(df, conv, on_error="raise")
