@@ -63,8 +63,7 @@ def list_value(v: str) -> str:
     list of its text, and an absent key or JSON null gives NULL.
     """
     return (f"CASE WHEN {_NULL_OR_JSON_NULL.format(v=v)} THEN CAST(NULL AS ARRAY<STRING>) "
-            f"WHEN startswith(schema_of_variant({v}), 'ARRAY') THEN try_cast({v} AS ARRAY<STRING>) "
-            f"ELSE array({json_text(v)}) END")
+            f"ELSE coalesce(try_cast({v} AS ARRAY<STRING>), array(CAST({v} AS STRING))) END")
 
 
 def flattened_text(v: str, sep: str = " ") -> str:
@@ -75,5 +74,4 @@ def flattened_text(v: str, sep: str = " ") -> str:
     """
     return (f"CASE WHEN {_NULL_OR_JSON_NULL.format(v=v)} THEN CAST(NULL AS STRING) "
             f"WHEN schema_of_variant({v}) = 'STRING' THEN CAST({v} AS STRING) "
-            f"WHEN startswith(schema_of_variant({v}), 'ARRAY') "
-            f"THEN array_join(try_cast({v} AS ARRAY<STRING>), '{sep}') END")
+            f"ELSE array_join(try_cast({v} AS ARRAY<STRING>), '{sep}') END")
