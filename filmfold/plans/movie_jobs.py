@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmfold.operators.profile import agreement_row, low_cardinality_columns, null_profile, stage_counts, value_counts
+from filmfold.operators.profile import low_cardinality_columns, null_profile, stage_counts, value_counts
+from filmfold.operators.profile import source_agreement as measure_agreement
 from filmfold.operators.tables import differs
 from filmfold.plans import catalog as C
 
@@ -59,17 +60,12 @@ def box_office_revenue_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far wiki and metadata agree on runtime, budget, revenue and release date."""
     pairs = _pairs(spark, data_dir)
-    rows = [
-        agreement_row(pairs, "runtime", F.col("runtime"), F.col("running_time")),
-        agreement_row(pairs, "budget", F.col("budget_kaggle"), F.col("budget_wiki")),
-        agreement_row(pairs, "revenue", F.col("revenue"), F.col("box_office")),
-        agreement_row(pairs, "release_date", F.unix_date(F.col("release_date_kaggle")),
-                      F.unix_date(F.col("release_date_wiki")), zero_is_missing=False),
-    ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    return measure_agreement(pairs, [
+        ("runtime", F.col("runtime"), F.col("running_time"), True),
+        ("budget", F.col("budget_kaggle"), F.col("budget_wiki"), True),
+        ("revenue", F.col("revenue"), F.col("box_office"), True),
+        ("release_date", F.unix_date(F.col("release_date_kaggle")), F.unix_date(F.col("release_date_wiki")), False),
+    ])
 
 
 def wiki_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
