@@ -14,6 +14,7 @@ job; the operators they feed are generic.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,6 +131,7 @@ def film_records(records: DataFrame) -> DataFrame:
 
 
 def with_imdb_id(records: DataFrame) -> DataFrame:
+    """Add ``imdb_id``: the title id in the record's link, when the link is text."""
     link = key("rec", LINK_KEY)
     return records.withColumn("imdb_id", col(bind(link, imdb_id(string_value("v__")))))
 
@@ -205,12 +207,22 @@ def sparse_field_report(films: DataFrame, ratio: float = SPARSE_NULL_RATIO) -> D
             .withColumn("kept", F.col("null_count") < F.col("rows") * F.lit(ratio)))
 
 
-@dataclass
 class WikiFilms:
-    """Cleaned films and the sparse-field report of the same records."""
+    """Cleaned films and the sparse-field report of the same deduplicated records.
+
+    Both are lazy DataFrames over one plan; the report is only built when asked for.
+    """
+
+    def __init__(self, deduplicated: DataFrame):
+        self.deduplicated = deduplicated
+
+    @cached_property
+    def films(self) -> DataFrame:
+        return typed_film_columns(self.deduplicated)
 
-    films: DataFrame
-    sparse_fields: DataFrame
+    @cached_property
+    def sparse_fields(self) -> DataFrame:
+        return sparse_field_report(self.deduplicated)
 
 
 def clean_wiki_films(records: DataFrame) -> WikiFilms:
@@ -220,8 +232,7 @@ def clean_wiki_films(records: DataFrame) -> WikiFilms:
     a film page with the same id. The output columns are fixed: fields the
     sparsity rule would drop are reported, never removed from this table.
     """
-    deduped = deduplicated_films(records)
-    return WikiFilms(films=typed_film_columns(deduped), sparse_fields=sparse_field_report(deduped))
+    return WikiFilms(deduplicated_films(records))
 
 
 # --- metadata ------------------------------------------------------------------

@@ -14,7 +14,7 @@ from filmfold.functions.parsing import (
     date_form_matches, duration_form_matches, money_form_matches, money_text,
     parse_money, parse_release_date, parse_running_time,
 )
-from filmfold.functions.sql import col, key, name
+from filmfold.functions.sql import col, key
 from filmfold.functions.values import flattened_text, list_value, string_value, value_kind
 from filmfold.operators import records as R
 from filmfold.operators.tables import head_rows, slice_rows, tail_rows
