@@ -154,3 +154,30 @@ def test_wide_table_has_one_column_per_key(spark, folder, raw_rows):
     keys = {k for _, p in raw_rows for k in B.parse(p)}
     assert len(wide.columns) == len(keys) + 1
     assert wide.count() == len(raw_rows)
+
+
+def test_coverage_counts_match_model(spark, folder, raw_rows):
+    import re
+    texts = {"Box office": [], "Budget": [], "Release date": [], "Running time": []}
+    for _, payload in raw_rows:
+        rec = B.parse(payload)
+        for field in texts:
+            t = B.flatten(B.value_of(rec, field))
+            if t is not None:
+                texts[field].append(t)
+    money = {r.field: r for r in W.money_pattern_coverage(spark, folder).collect()}
+    for field in ("Box office", "Budget"):
+        word = [bool(re.search(B._WORD, t, re.I)) for t in texts[field]]
+        grouped = [bool(re.search(B._GROUPED, t, re.I)) for t in texts[field]]
+        r = money[field]
+        assert (r.non_null, r.word_form, r.grouped_form, r.either) == (
+            len(word), sum(word), sum(grouped), sum(a or b for a, b in zip(word, grouped)))
+    dates = {r.form: r.matches for r in W.date_pattern_coverage(spark, folder).collect()}
+    forms = {"F1": B._F1, "F2": B._F2, "F3": B._F3, "F4": B._F4}
+    for form, pattern in forms.items():
+        assert dates[form] == sum(bool(re.search(pattern, t)) for t in texts["Release date"]), form
+    assert dates["any"] == sum(bool(B._DATE.search(t)) for t in texts["Release date"])
+    durations = {r.form: r.matches for r in W.duration_pattern_coverage(spark, folder).collect()}
+    assert durations["hours"] == sum(bool(re.search(r"(\d+)\s*ho?u?r?s?\s*(\d*)", t)) for t in texts["Running time"])
+    assert durations["minutes"] == sum(bool(re.search(r"(\d+)\s*m", t)) for t in texts["Running time"])
+    assert durations["any"] == sum(bool(B._DURATION.search(t)) for t in texts["Running time"])
