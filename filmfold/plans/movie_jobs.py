@@ -173,3 +173,20 @@ SELECT (SELECT count(*) FROM (SELECT imdb_id FROM a EXCEPT SELECT imdb_id FROM b
 
 
 SOURCE_OVERLAP_SQL = _source_overlap_sql()
+
+
+def _title_mismatches_sql() -> str:
+    from filmfold.plans.metadata_jobs import CLEAN_MOVIE_METADATA_SQL
+    from filmfold.plans.wiki_jobs import FIRST_FILM_PAGES_SQL
+    return f"""
+WITH w AS ({FIRST_FILM_PAGES_SQL}), m AS ({CLEAN_MOVIE_METADATA_SQL})
+SELECT w.imdb_id,
+       CASE WHEN json_type(w.payload, '$.title') = 'VARCHAR' THEN json_extract_string(w.payload, '$.title') END
+         AS title_wiki,
+       m.title AS title_kaggle
+FROM w JOIN m ON w.imdb_id = m.imdb_id
+WHERE coalesce(title_wiki <> m.title, true)
+"""
+
+
+TITLE_MISMATCHES_SQL = _title_mismatches_sql()

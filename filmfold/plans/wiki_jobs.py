@@ -295,3 +295,61 @@ WHERE t IS NOT NULL AND t NOT IN ('VARCHAR', 'NULL')
 WIKI_RECORDS_HEAD_SQL = "SELECT rec_ord, payload FROM wiki_movies ORDER BY rec_ord LIMIT 5"
 WIKI_RECORDS_TAIL_SQL = "SELECT rec_ord, payload FROM wiki_movies ORDER BY rec_ord DESC LIMIT 5"
 WIKI_RECORDS_SLICE_SQL = "SELECT rec_ord, payload FROM wiki_movies ORDER BY rec_ord LIMIT 5 OFFSET 3600"
+
+
+def _path(k: str) -> str:
+    return "'$.\"" + k.replace("'", "''") + "\"'"
+
+
+def _json_list(v: str) -> str:
+    """DuckDB: a JSON value as a list of strings (NULL for JSON null)."""
+    return (f"CASE WHEN {v} IS NULL OR json_type({v}) = 'NULL' THEN NULL "
+            f"WHEN json_type({v}) = 'ARRAY' THEN json_extract_string({v}, '$[*]') "
+            f"ELSE [json_extract_string({v}, '$')] END")
+
+
+def _json_flat(v: str) -> str:
+    """DuckDB: a JSON string as is, a list joined by one space, else NULL."""
+    return (f"CASE json_type({v}) WHEN 'VARCHAR' THEN json_extract_string({v}, '$') "
+            f"WHEN 'ARRAY' THEN array_to_string(json_extract_string({v}, '$[*]'), ' ') END")
+
+
+def _winning(sources) -> tuple[str, str]:
+    """DuckDB: (winning key, its JSON value) of the first present source key."""
+    key_case = " ".join(f"WHEN {_has(k)} THEN '{k}'" for k in sources)
+    value_case = " ".join(f"WHEN {_has(k)} THEN json_extract(payload, {_path(k)})" for k in sources)
+    return f"CASE {key_case} END", f"CASE {value_case} END"
+
+
+ALT_TITLE_ENTRIES_SQL = f"""
+SELECT rec_ord, title_key, {_json_list('v')} AS titles FROM (
+  SELECT rec_ord, title_key, json_extract(payload, '$."' || title_key || '"') AS v
+  FROM wiki_movies, (SELECT unnest({[*C.ALT_TITLE_KEYS]!r}) AS title_key)
+  WHERE list_contains(json_keys(payload), title_key))
+"""
+
+SYNONYM_MERGE_SQL = "\nUNION ALL\n".join(
+    f"SELECT rec_ord, '{canon}' AS canonical_key, {_winning(srcs)[0]} AS source_key, "
+    f"{_json_list(_winning(srcs)[1])} AS \"values\" FROM wiki_movies "
+    f"WHERE {' OR '.join(_has(k) for k in srcs)}"
+    for canon, srcs in C.SYNONYMS.items())
+
+FLATTENED_FREE_TEXT_SQL = f"""
+SELECT rec_ord, field, text FROM (
+  SELECT rec_ord, 'Box office' AS field, {_json_flat("json_extract(payload, '$.\"Box office\"')")} AS text FROM wiki_movies
+  UNION ALL SELECT rec_ord, 'Budget', {_json_flat("json_extract(payload, '$.\"Budget\"')")} FROM wiki_movies
+  UNION ALL SELECT rec_ord, 'Release date', {_json_flat(_winning(C.SYNONYMS['Release date'])[1])} FROM wiki_movies
+  UNION ALL SELECT rec_ord, 'Running time', {_json_flat(_winning(C.SYNONYMS['Running time'])[1])} FROM wiki_movies)
+WHERE text IS NOT NULL
+"""
+
+FIRST_FILM_PAGES_SQL = f"""
+SELECT * FROM ({_FILMS}) QUALIFY row_number() OVER (PARTITION BY imdb_id ORDER BY rec_ord) = 1
+"""
+
+LANGUAGE_LIST_COUNTS_SQL = f"""
+WITH f AS ({FIRST_FILM_PAGES_SQL}), v AS (SELECT json_extract(payload, '$."Language"') AS j FROM f)
+SELECT CASE WHEN j IS NULL OR json_type(j) = 'NULL' THEN NULL ELSE json_type(j) = 'ARRAY' END AS is_list,
+       {_json_list('j')} AS languages, count(*) AS rows
+FROM v GROUP BY ALL
+"""
