@@ -353,3 +353,74 @@ SELECT CASE WHEN j IS NULL OR json_type(j) = 'NULL' THEN NULL ELSE json_type(j)
        {_json_list('j')} AS languages, count(*) AS rows
 FROM v GROUP BY ALL
 """
+
+
+# DuckDB's regular expressions are RE2: ``\s`` does not include U+00A0, so
+# white space is spelled out; there is no lookahead, so the money grammar has
+# no SQL here.
+_WS = r"[\s\x{00A0}]"
+_RE2_HOURS = rf"(\d+){_WS}*ho?u?r?s?{_WS}*(\d*)"
+_RE2_MINUTES = rf"(\d+){_WS}*m"
+_RE2_DURATION = f"{_RE2_HOURS}|{_RE2_MINUTES}"
+_RE2_MONTHS = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_RE2_DATE_FORMS = {
+    "F1": rf"{_RE2_MONTHS}{_WS}[123]\d,{_WS}\d{{4}}",
+    "F2": r"\d{4}.[01]\d.[123]\d",
+    "F3": rf"{_RE2_MONTHS}{_WS}\d{{4}}",
+    "F4": r"\d{4}",
+}
+_RE2_DATE_ANY = "|".join(_RE2_DATE_FORMS.values())
+_RUNNING_TEXT = _json_flat(_winning(C.SYNONYMS["Running time"])[1])
+_RELEASE_TEXT = _json_flat(_winning(C.SYNONYMS["Release date"])[1])
+
+WIKI_RUNNING_TIMES_SQL = f"""
+WITH t AS (SELECT rec_ord, {_RUNNING_TEXT} AS s FROM wiki_movies),
+g AS (SELECT rec_ord, s, regexp_extract(s, '{_RE2_DURATION}', ['h', 'mi', 'm']) AS x FROM t)
+SELECT rec_ord,
+       CASE WHEN s IS NULL THEN NULL
+            WHEN NOT regexp_matches(s, '{_RE2_DURATION}') THEN CAST(0 AS DOUBLE)
+            WHEN coalesce(TRY_CAST(x.m AS DOUBLE), 0) <> 0 THEN TRY_CAST(x.m AS DOUBLE)
+            ELSE 60 * coalesce(TRY_CAST(x.h AS DOUBLE), 0) + coalesce(TRY_CAST(x.mi AS DOUBLE), 0) END
+         AS running_time
+FROM g
+"""
+
+UNMATCHED_DURATION_TEXT_SQL = f"""
+SELECT rec_ord, s AS text FROM (SELECT rec_ord, {_RUNNING_TEXT} AS s FROM wiki_movies)
+WHERE s IS NOT NULL AND NOT regexp_matches(s, '{_RE2_DURATION}')
+"""
+
+DURATION_PATTERN_COVERAGE_SQL = f"""
+WITH t AS (SELECT {_RUNNING_TEXT} AS s FROM wiki_movies)
+SELECT 'hours' AS form, count(*) FILTER (WHERE regexp_matches(s, '{_RE2_HOURS}')) AS matches,
+       count(s) AS non_null FROM t
+UNION ALL SELECT 'minutes', count(*) FILTER (WHERE regexp_matches(s, '{_RE2_MINUTES}')), count(s) FROM t
+UNION ALL SELECT 'any', count(*) FILTER (WHERE regexp_matches(s, '{_RE2_DURATION}')), count(s) FROM t
+"""
+
+WIKI_RELEASE_DATES_SQL = f"""
+WITH t AS (SELECT rec_ord, {_RELEASE_TEXT} AS s FROM wiki_movies),
+k AS (SELECT rec_ord, nullif(regexp_extract(s, '{_RE2_DATE_ANY}'), '') AS tok FROM t),
+n AS (SELECT rec_ord, tok, regexp_replace(tok, '{_WS}', ' ', 'g') AS sp FROM k)
+SELECT rec_ord,
+       CASE WHEN tok IS NULL THEN NULL
+            WHEN regexp_full_match(tok, '{_RE2_DATE_FORMS["F1"]}') THEN CAST(try_strptime(sp, '%B %d, %Y') AS DATE)
+            WHEN regexp_full_match(tok, '{_RE2_DATE_FORMS["F2"]}')
+              THEN CAST(try_strptime(substr(tok, 1, 4) || '-' || substr(tok, 6, 2) || '-' || substr(tok, 9, 2),
+                                     '%Y-%m-%d') AS DATE)
+            WHEN regexp_full_match(tok, '{_RE2_DATE_FORMS["F3"]}') THEN CAST(try_strptime(sp, '%B %Y') AS DATE)
+            ELSE CAST(try_strptime(tok, '%Y') AS DATE) END AS release_date
+FROM n
+"""
+
+UNMATCHED_DATE_TEXT_SQL = f"""
+SELECT rec_ord, s AS text FROM (SELECT rec_ord, {_RELEASE_TEXT} AS s FROM wiki_movies)
+WHERE s IS NOT NULL AND NOT regexp_matches(s, '{_RE2_DATE_ANY}')
+"""
+
+DATE_PATTERN_COVERAGE_SQL = (
+    f"WITH t AS (SELECT {_RELEASE_TEXT} AS s FROM wiki_movies)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{form}' AS form, count(*) FILTER (WHERE regexp_matches(s, '{pattern}')) AS matches, "
+        f"count(s) AS non_null FROM t"
+        for form, pattern in [*_RE2_DATE_FORMS.items(), ("any", _RE2_DATE_ANY)]))
