@@ -190,3 +190,79 @@ WHERE coalesce(title_wiki <> m.title, true)
 
 
 TITLE_MISMATCHES_SQL = _title_mismatches_sql()
+
+
+def _pairs_cte() -> str:
+    """DuckDB CTEs: cleaned film pages (w), cleaned metadata (m), matched pairs, movies.
+
+    Only the columns that do not depend on the money grammar are carried, so
+    the row set of the movies table and its metadata columns can be stated.
+    """
+    from filmfold.plans.metadata_jobs import CLEAN_MOVIE_METADATA_SQL
+    from filmfold.plans.wiki_jobs import FIRST_FILM_PAGES_SQL, WIKI_RELEASE_DATES_SQL
+    return f"""
+wd AS ({WIKI_RELEASE_DATES_SQL}),
+w AS (SELECT f.imdb_id, f.rec_ord, wd.release_date,
+             CASE WHEN json_type(f.payload, '$.title') = 'VARCHAR' THEN json_extract_string(f.payload, '$.title') END
+               AS title
+      FROM ({FIRST_FILM_PAGES_SQL}) f JOIN wd USING (rec_ord)),
+m AS ({CLEAN_MOVIE_METADATA_SQL}),
+pairs AS (SELECT w.imdb_id, m.id AS kaggle_id, w.title AS title_wiki, m.title AS title_kaggle,
+                 w.release_date AS release_date_wiki, m.release_date AS release_date_kaggle,
+                 m.original_language
+          FROM w JOIN m ON w.imdb_id = m.imdb_id),
+movies AS (SELECT * FROM pairs
+           WHERE NOT coalesce(release_date_wiki > DATE '1996-01-01' AND release_date_kaggle < DATE '1965-01-01',
+                              false))"""
+
+
+def _film_filter_sql() -> str:
+    from filmfold.plans.wiki_jobs import FILM_RECORD_FILTER_SQL
+    return FILM_RECORD_FILTER_SQL
+
+
+IMPLAUSIBLE_MATCHES_SQL = f"""
+WITH {_pairs_cte()}
+SELECT imdb_id, kaggle_id, title_wiki, title_kaggle, release_date_wiki, release_date_kaggle FROM pairs
+WHERE release_date_wiki > DATE '1996-01-01' AND release_date_kaggle < DATE '1965-01-01'
+"""
+
+ORPHAN_RATINGS_SQL = f"""
+WITH {_pairs_cte()}
+SELECT movieId, count(*) AS rows FROM ratings
+WHERE movieId NOT IN (SELECT kaggle_id FROM movies WHERE kaggle_id IS NOT NULL)
+GROUP BY movieId
+"""
+
+UNRATED_MOVIES_SQL = f"""
+WITH {_pairs_cte()}
+SELECT imdb_id, kaggle_id, title_kaggle AS title FROM movies
+WHERE kaggle_id IS NULL OR kaggle_id NOT IN (SELECT movieId FROM ratings WHERE rating IS NOT NULL)
+"""
+
+MOVIE_RATING_SUMMARY_SQL = f"""
+WITH {_pairs_cte()}
+SELECT k.kaggle_id, count(r.rating) AS ratings, count(DISTINCT r.userId) AS raters, avg(r.rating) AS mean_rating
+FROM (SELECT DISTINCT kaggle_id FROM movies) k
+LEFT JOIN ratings r ON r.movieId = k.kaggle_id AND r.rating IS NOT NULL
+GROUP BY k.kaggle_id
+"""
+
+MOVIES_PER_RELEASE_YEAR_SQL = f"""
+WITH {_pairs_cte()}
+SELECT CAST(year(release_date_kaggle) AS INTEGER) AS release_year, count(*) AS movies FROM movies GROUP BY 1
+"""
+
+ORIGINAL_LANGUAGE_COUNTS_SQL = f"""
+WITH {_pairs_cte()}
+SELECT original_language, count(*) AS rows FROM movies GROUP BY original_language
+"""
+
+WIKI_STAGE_COUNTS_SQL = f"""
+WITH {_pairs_cte()}
+SELECT 'raw' AS stage, (SELECT count(*) FROM wiki_movies) AS rows
+UNION ALL SELECT 'film_records', (SELECT count(*) FROM ({_film_filter_sql()}))
+UNION ALL SELECT 'distinct_films', (SELECT count(*) FROM w)
+UNION ALL SELECT 'matched', (SELECT count(*) FROM pairs)
+UNION ALL SELECT 'movies', (SELECT count(*) FROM movies)
+"""
