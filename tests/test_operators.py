@@ -178,3 +178,25 @@ def test_convert_columns_error_modes(spark):
     assert dict(skipped.dtypes) == {"a": "string", "b": "bigint"}
     with pytest.raises(ValueError, match="'a': 1"):
         convert_columns(df, conv, on_error="raise")
+
+
+def test_row_and_column_steps(spark):
+    import pytest
+    from filmfold.operators import tables as T
+    from filmfold.operators.reconcile import fill_from_secondary
+    df = spark.createDataFrame([("False", "", 0.0, 5.0, None), ("True", "t", 3.0, 5.0, 1), (None, None, None, 5.0, 2),
+                                ("false", "u", 0.0, None, 3)], "adult string, title string, p double, s double, n bigint")
+    assert T.domain_violations(df, "adult", ["True", "False"]).count() == 2
+    assert T.blank_rows(df, "title").count() == 2
+    assert T.filter_equals(df, "adult", "False").count() == 1
+    assert T.filter_nulls(df, "n", keep="missing").count() == 1
+    assert T.filter_range(df, "n", hi=3).count() == 2
+    assert T.column_mismatches(df, "p", "s").count() == 4
+    filled = fill_from_secondary(df, [("p", "s")])
+    assert [r.p for r in filled.collect()] == [5.0, 3.0, None, None] and "s" not in filled.columns
+    assert [r.n for r in T.fill_nulls(df, 0, ["n"]).collect()] == [0, 1, 2, 3]
+    assert T.prefix_columns(df.select("p", "s"), "rating_", exclude=("p",)).columns == ["p", "rating_s"]
+    assert T.rename_columns(df, {"n": "count"}).columns[-1] == "count"
+    assert T.select_columns(df, ["n", "adult"]).columns == ["n", "adult"]
+    with pytest.raises(ValueError):
+        T.drop_columns(df, ["missing"])
