@@ -28,7 +28,7 @@ from filmfold.functions.sql import col, key, name
 from filmfold.functions.values import bind, flattened_text, is_present_value, list_value, string_value
 from filmfold.operators.aggregate import RATING_LEVELS, level_column, pivot_counts
 from filmfold.operators.reconcile import attach_counts, merge_sources, zero_fallback_sql
-from filmfold.operators.records import filter_by_keys, fold_keys, merge_synonyms
+from filmfold.operators.records import filter_by_keys, fold_keys, merge_synonyms, merged_value
 from filmfold.operators.tables import convert_columns, dedupe_first, drop_implausible
 from filmfold.sources.readers import read_metadata, read_ratings, read_records
 
@@ -147,17 +147,25 @@ def first_per_film(records: DataFrame) -> DataFrame:
 
 
 def deduplicated_films(records: DataFrame) -> DataFrame:
-    """Film records with merged keys and their ``imdb_id``, first per film.
+    """Film records with their ``imdb_id``, first per film (keys as scraped).
 
-    The id is taken before the keys are rewritten: a filter on ``imdb_id``
-    that the optimizer pushes towards the scan then inlines only the link
-    lookup, not the whole key rewrite.
+    The link is not a synonym, so deduplication does not depend on the key
+    rewrite; typed columns read each canonical field straight from its
+    synonyms (:func:`field`), and only the sparsity report rewrites the map,
+    after deduplication has cut the rows.
     """
-    return first_per_film(normalize_record_keys(with_imdb_id(film_records(records))))
+    return first_per_film(with_imdb_id(film_records(records)))
+
+
+def field(canonical: str, rec: str = "rec") -> str:
+    """SQL: the value of a field after synonym resolution, read from the raw record."""
+    if canonical in SYNONYMS:
+        return merged_value(rec, SYNONYMS[canonical])
+    return key(rec, canonical)
 
 
 def typed_film_columns(films: DataFrame) -> DataFrame:
-    """Project merged records to typed film columns.
+    """Project film records to typed film columns, synonyms resolved per field.
 
     Free text is flattened, then matched, then converted, each in its own
     projection, so every regular expression runs once per row and the
@@ -166,14 +174,14 @@ def typed_film_columns(films: DataFrame) -> DataFrame:
     lists = [out for _, out in LIST_FIELDS]
     texts = films.selectExpr(
         "imdb_id", "rec_ord",
-        f"{string_value(key('rec', 'url'))} AS url",
-        f"{string_value(key('rec', LINK_KEY))} AS imdb_link",
-        f"{string_value(key('rec', 'title'))} AS title",
-        f"{flattened_text(key('rec', BOX_OFFICE_KEY))} AS box_office_text",
-        f"{flattened_text(key('rec', BUDGET_KEY))} AS budget_text",
-        f"{flattened_text(key('rec', RELEASE_DATE_KEY))} AS release_date_text",
-        f"{flattened_text(key('rec', RUNNING_TIME_KEY))} AS running_time_text",
-        *[f"{list_value(key('rec', k))} AS {name(out)}" for k, out in LIST_FIELDS])
+        f"{string_value(field('url'))} AS url",
+        f"{string_value(field(LINK_KEY))} AS imdb_link",
+        f"{string_value(field('title'))} AS title",
+        f"{flattened_text(field(BOX_OFFICE_KEY))} AS box_office_text",
+        f"{flattened_text(field(BUDGET_KEY))} AS budget_text",
+        f"{flattened_text(field(RELEASE_DATE_KEY))} AS release_date_text",
+        f"{flattened_text(field(RUNNING_TIME_KEY))} AS running_time_text",
+        *[f"{list_value(field(k))} AS {name(out)}" for k, out in LIST_FIELDS])
     tokens = texts.selectExpr(
         "imdb_id", "rec_ord", "url", "imdb_link", "title", "running_time_text",
         f"{money_token(money_text('box_office_text'))} AS box_office_token",
@@ -198,7 +206,7 @@ def sparse_field_report(films: DataFrame, ratio: float = SPARSE_NULL_RATIO) -> D
     of records. Counting is one partial aggregation over exploded keys.
     """
     rows = films.agg(F.count(F.lit(1))).scalar()
-    per_key = (films.selectExpr("explode(rec) AS (field, value)")
+    per_key = (normalize_record_keys(films).selectExpr("explode(rec) AS (field, value)")
                .groupBy("field").agg(F.count_if(col(is_present_value("value"))).alias("filled")))
     id_filled = films.agg(F.count("imdb_id").alias("filled")).select(F.lit("imdb_id").alias("field"), "filled")
     filled = per_key.unionByName(id_filled)
