@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmfold.functions.parsing import (
@@ -201,17 +201,23 @@ def typed_film_columns(films: DataFrame) -> DataFrame:
 def sparse_field_report(films: DataFrame, ratio: float = SPARSE_NULL_RATIO) -> DataFrame:
     """How empty each field of the deduplicated films is, and what the rule drops.
 
-    One row per field present in at least one record, plus ``imdb_id``.
-    ``kept`` is true when the NULL count is below ``ratio`` times the number
-    of records. Counting is one partial aggregation over exploded keys.
+    One row per field present in at least one record (keys merged and
+    alternate titles folded), plus ``imdb_id``. ``kept`` is true when the
+    NULL count is below ``ratio`` times the number of records. One pass:
+    every record contributes its fields plus a marker row, all counted by a
+    partial aggregation; the record count is read back from the marker over
+    the small per-field result.
     """
-    rows = films.agg(F.count(F.lit(1))).scalar()
-    per_key = (normalize_record_keys(films).selectExpr("explode(rec) AS (field, value)")
-               .groupBy("field").agg(F.count_if(col(is_present_value("value"))).alias("filled")))
-    id_filled = films.agg(F.count("imdb_id").alias("filled")).select(F.lit("imdb_id").alias("field"), "filled")
-    filled = per_key.unionByName(id_filled)
-    return (filled.select("field", (rows - F.col("filled")).cast("bigint").alias("null_count"),
-                          rows.cast("bigint").alias("rows"))
+    entries = (f"concat(transform(map_entries(rec), e__ -> named_struct('field', e__.key, "
+               f"'filled', {is_present_value('e__.value')})), "
+               f"array(named_struct('field', CAST(NULL AS STRING), 'filled', true), "
+               f"named_struct('field', 'imdb_id', 'filled', imdb_id IS NOT NULL)))")
+    counts = (normalize_record_keys(films).selectExpr(f"inline({entries})")
+              .groupBy("field").agg(F.count(F.lit(1)).alias("seen"), F.count_if("filled").alias("filled")))
+    rows = F.max(F.when(F.col("field").isNull(), F.col("seen"))).over(Window.partitionBy())
+    return (counts.withColumn("rows", rows).filter(F.col("field").isNotNull())
+            .select("field", (F.col("rows") - F.col("filled")).cast("bigint").alias("null_count"),
+                    F.col("rows").cast("bigint").alias("rows"))
             .withColumn("kept", F.col("null_count") < F.col("rows") * F.lit(ratio)))
 
 
