@@ -228,3 +228,8 @@ def exact_flag(t: str, true_text: str = "True") -> str:
 def epoch_seconds_to_ntz(seconds: str) -> str:
     """Zone-less date-time equal to the UTC wall clock at Unix ``seconds``."""
     return f"timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+
+
+def epoch_seconds_to_utc_date(seconds: str) -> str:
+    """UTC calendar date of Unix ``seconds`` (day arithmetic, no time zone)."""
+    return f"date_from_unix_date(CAST(floor({seconds} / 86400) AS INT))"

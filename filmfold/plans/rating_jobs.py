@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmfold.functions.parsing import epoch_seconds_to_ntz
+from filmfold.functions.parsing import epoch_seconds_to_ntz, epoch_seconds_to_utc_date
 from filmfold.functions.sql import col, name
 from filmfold.operators.aggregate import group_count
 from filmfold.operators.profile import describe_numeric, histogram, schema_profile
@@ -78,7 +78,7 @@ def duplicate_rating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings and their mean per UTC calendar year of rating time."""
     ratings = _ratings(spark, data_dir).filter(F.col("timestamp").isNotNull())
-    year = F.year(col(epoch_seconds_to_ntz(name("timestamp")))).alias("year")
+    year = F.year(col(epoch_seconds_to_utc_date(name("timestamp")))).alias("year")
     return ratings.groupBy(year).agg(F.count(F.lit(1)).alias("ratings"),
                                      F.avg("rating").alias("mean_rating"))
 

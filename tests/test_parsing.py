@@ -113,3 +113,9 @@ def test_epoch_seconds_are_utc_wall_clock(spark):
     df = spark.createDataFrame([(0,), (86401,), (None,)], "s bigint")
     got = [r[0] for r in df.select(F.expr(P.epoch_seconds_to_ntz("s"))).collect()]
     assert got == [dt.datetime(1970, 1, 1), dt.datetime(1970, 1, 2, 0, 0, 1), None]
+
+
+def test_epoch_seconds_to_utc_date(spark):
+    df = spark.createDataFrame([(0,), (86399,), (86400,), (-1,), (None,)], "s bigint")
+    got = [r[0] for r in df.select(F.expr(P.epoch_seconds_to_utc_date("s"))).collect()]
+    assert got == [dt.date(1970, 1, 1), dt.date(1970, 1, 1), dt.date(1970, 1, 2), dt.date(1969, 12, 31), None]
