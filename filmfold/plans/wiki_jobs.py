@@ -179,17 +179,18 @@ def unmatched_duration_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def money_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many budget and box-office texts each money form matches."""
+    """How many budget and box-office texts each money form matches (one pass)."""
     texts = _free_texts(_records(spark, data_dir))
-
-    def cover(field: str, column: str) -> DataFrame:
+    fields = ((C.BOX_OFFICE_KEY, "box_office_text"), (C.BUDGET_KEY, "budget_text"))
+    aggs, rows = [], []
+    for i, (field, column) in enumerate(fields):
         word, grouped = money_form_matches(column, "word"), money_form_matches(column, "grouped")
-        return texts.selectExpr(
-            f"'{field}' AS field", f"count({column}) AS non_null",
-            f"count_if({word}) AS word_form", f"count_if({grouped}) AS grouped_form",
-            f"count_if({word} OR {grouped}) AS either",
-            f"count_if({column} IS NOT NULL AND NOT {word} AND NOT {grouped}) AS neither")
-    return cover(C.BOX_OFFICE_KEY, "box_office_text").unionByName(cover(C.BUDGET_KEY, "budget_text"))
+        aggs += [f"count({column}) AS n{i}", f"count_if({word}) AS w{i}", f"count_if({grouped}) AS g{i}",
+                 f"count_if({word} OR {grouped}) AS e{i}",
+                 f"count_if({column} IS NOT NULL AND NOT {word} AND NOT {grouped}) AS x{i}"]
+        rows.append(f"named_struct('field', '{field}', 'non_null', n{i}, 'word_form', w{i}, "
+                    f"'grouped_form', g{i}, 'either', e{i}, 'neither', x{i})")
+    return texts.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(rows)}))")
 
 
 def date_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
