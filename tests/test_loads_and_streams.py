@@ -110,3 +110,29 @@ def test_streaming_wiki_keeps_earliest_record_per_film(spark, scratch_dir):
     S.maintain_clean_wiki(spark, source, folders, files_per_batch=1)
     got = S.current_wiki_films(spark, folders).collect()
     assert [(r.rec_ord, r.title, r.running_time) for r in got] == [(3, "first page", 90.0)]
+
+
+def test_rating_count_stream_stopped_mid_way_does_not_double_count(spark, scratch_dir):
+    rows = [(u, m, 0.5 * (1 + (u + m) % 10), 1_000_000_000 + u) for u in range(40) for m in range(3)]
+    source = f"{scratch_dir}/ratings"
+    _write_files(spark, rows, source, RATINGS_SCHEMA, per_file=10)
+    folders = S.StreamFolders(f"{scratch_dir}/counts")
+    query = S.maintain_rating_counts(spark, source, folders, files_per_batch=2, available_now=False)
+    deadline = time.time() + 60
+    while time.time() < deadline and not query.recentProgress:
+        time.sleep(0.1)
+    query.stop()
+    S.maintain_rating_counts(spark, source, folders, files_per_batch=2)
+    batch = C.rating_level_counts(spark.createDataFrame(rows, RATINGS_SCHEMA))
+    assert _bag(S.current_rating_counts(spark, folders).collect()) == _bag(batch.collect())
+
+
+def test_json_lines_records_keep_their_order_column(spark, scratch_dir):
+    from filmfold.sources.readers import read_records
+    path = f"{scratch_dir}/pages.jsonl"
+    with open(path, "w") as f:
+        for rec_ord, obj in [(7, {"title": "B"}), (3, {"title": "A", "Director": None})]:
+            f.write(json.dumps({"rec_ord": rec_ord, "payload": json.dumps(obj)}) + "\n")
+    recs = read_records(spark, path, fmt="jsonl").orderBy("rec_ord")
+    got = [(r.rec_ord, r.t) for r in recs.selectExpr("rec_ord", "CAST(rec['title'] AS STRING) AS t").collect()]
+    assert got == [(3, "A"), (7, "B")]
