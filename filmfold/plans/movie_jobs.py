@@ -14,6 +14,7 @@ from filmfold.operators.profile import low_cardinality_columns, null_profile, st
 from filmfold.operators.profile import source_agreement as measure_agreement
 from filmfold.operators.tables import differs
 from filmfold.plans import catalog as C
+from filmfold.session import shared_dir
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> C.Catalog:
@@ -87,8 +88,14 @@ def movies_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def low_cardinality_movie_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Movies columns holding only one or two distinct values."""
-    return low_cardinality_columns(spark, build_movies(spark, data_dir), max_distinct=2)
+    """Movies columns holding only one or two distinct values.
+
+    The check makes two passes, so the movies table is checkpointed to the
+    shared folder first instead of being rebuilt from the sources twice.
+    """
+    shared_dir(spark)
+    movies = build_movies(spark, data_dir).checkpoint(eager=True)
+    return low_cardinality_columns(spark, movies, max_distinct=2)
 
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
