@@ -17,10 +17,8 @@ from filmfold.operators.aggregate import group_count
 from filmfold.operators.profile import describe_numeric, histogram, schema_profile
 from filmfold.plans import catalog as C
 
-# Relative standard deviations for the distinct-count sketches. Per film,
-# 1% keeps every estimate within 5% with a wide margin; over all users 0.5%
-# keeps the single estimate within 2%.
-RATERS_RSD = 0.01
+# Relative standard deviation of the all-users distinct-count sketch: 0.5%
+# keeps the single estimate within 2% with a wide margin.
 USERS_RSD = 0.005
 # Rank accuracy of the quantile sketches (relative rank error 1/accuracy).
 MEDIAN_ACCURACY = 1000
@@ -107,9 +105,17 @@ def user_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users per film (HyperLogLog++ sketch per film)."""
-    return (_ratings(spark, data_dir).groupBy("movieId")
-            .agg(F.approx_count_distinct("userId", RATERS_RSD).cast("double").alias("raters")))
+    """Distinct users per film, within any error bound (counted exactly).
+
+    A per-film HyperLogLog++ buffer at 1% error is about 13 KB, so once a
+    task sees many films its partial sketches outweigh the raw (film, user)
+    pairs. The count therefore goes through a two-level aggregation: distinct
+    pairs first (keyed by film and user, which spreads a heavily rated film
+    over many tasks), then a partial count per film. Exact counts meet any
+    relative-error bound the estimate is held to.
+    """
+    pairs = _ratings(spark, data_dir).select("movieId", "userId").distinct()
+    return pairs.groupBy("movieId").agg(F.count("userId").cast("double").alias("raters"))
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,3 +214,7 @@ UNION ALL SELECT 'movieId', 'bigint', count(movieId) FROM ratings
 UNION ALL SELECT 'rating', 'double', count(rating) FROM ratings
 UNION ALL SELECT 'timestamp', 'bigint', count("timestamp") FROM ratings
 """
+
+DISTINCT_RATERS_PER_MOVIE_SQL = """
+SELECT movieId, CAST(count(DISTINCT userId) AS DOUBLE) AS raters FROM ratings GROUP BY movieId
+"""
