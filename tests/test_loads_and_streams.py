@@ -136,3 +136,13 @@ def test_json_lines_records_keep_their_order_column(spark, scratch_dir):
     recs = read_records(spark, path, fmt="jsonl").orderBy("rec_ord")
     got = [(r.rec_ord, r.t) for r in recs.selectExpr("rec_ord", "CAST(rec['title'] AS STRING) AS t").collect()]
     assert got == [(3, "A"), (7, "B")]
+
+
+def test_failed_database_write_fails_the_job(spark, scratch_dir):
+    import pytest
+    from filmfold.sources.sinks import JdbcTarget
+    # A made-up database URL that no driver accepts.
+    target = JdbcTarget(url="jdbc:nosuchdb://nowhere/none", properties={}, writers=1)
+    df = spark.createDataFrame([(1,)], "a bigint")
+    with pytest.raises(Exception):
+        append_table(df, target, "t")

@@ -200,3 +200,9 @@ def test_row_and_column_steps(spark):
     assert T.select_columns(df, ["n", "adult"]).columns == ["n", "adult"]
     with pytest.raises(ValueError):
         T.drop_columns(df, ["missing"])
+
+
+def test_low_cardinality_single_valued_only(spark):
+    df = spark.createDataFrame([(1, "x", None), (1, "y", None)], "one bigint, two string, nothing string")
+    got = {r.column_name: r.distinct_values for r in PR.low_cardinality_columns(spark, df, max_distinct=1).collect()}
+    assert got == {"one": 1, "nothing": 1}
