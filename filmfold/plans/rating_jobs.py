@@ -20,7 +20,8 @@ from filmfold.plans import catalog as C
 # Relative standard deviation of the all-users distinct-count sketch: 0.5%
 # keeps the single estimate within 2% with a wide margin.
 USERS_RSD = 0.005
-# Rank accuracy of the all-ratings quantile sketch (relative rank error 1/accuracy).
+# Rank accuracy of the quantile sketches (relative rank error 1/accuracy).
+MEDIAN_ACCURACY = 1000
 QUARTILE_ACCURACY = 10000
 
 
@@ -124,22 +125,16 @@ def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rating_median_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each film's median rating: the smallest value reaching half its ratings.
+    """Estimated median rating per film (a quantile sketch per film).
 
-    Ratings take few distinct values, so the ratings are first counted per
-    (film, value) with a partial aggregation; a window over each film's few
-    value counts then finds the first value whose running count reaches half
-    the film's total. The result is an exact (lower) median, so it meets any
-    rank-error bound, and no task ever holds a film's individual ratings.
+    The sketch keeps a bounded summary per film whatever the number of
+    ratings or distinct values, and merges partial summaries across tasks,
+    so a film holding a large share of the log is never gathered in one
+    task. Its rank error is at most 1/MEDIAN_ACCURACY of the film's count.
     """
     ratings = _ratings(spark, data_dir).filter(F.col("rating").isNotNull())
-    counts = ratings.groupBy("movieId", "rating").agg(F.count(F.lit(1)).alias("n"))
-    by_value = Window.partitionBy("movieId").orderBy("rating").rowsBetween(Window.unboundedPreceding,
-                                                                           Window.currentRow)
-    running = counts.select("movieId", "rating", F.sum("n").over(by_value).alias("below_or_at"),
-                            F.sum("n").over(Window.partitionBy("movieId")).alias("total"))
-    return (running.groupBy("movieId")
-            .agg(F.min(F.when(F.col("below_or_at") * 2 >= F.col("total"), F.col("rating"))).alias("median_rating")))
+    return ratings.groupBy("movieId").agg(
+        F.percentile_approx("rating", 0.5, MEDIAN_ACCURACY).alias("median_rating"))
 
 
 def approx_rating_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,11 +225,3 @@ DISTINCT_RATERS_PER_MOVIE_SQL = """
 SELECT movieId, CAST(count(DISTINCT userId) AS DOUBLE) AS raters FROM ratings GROUP BY movieId
 """
 
-LOWER_MEDIAN_PER_MOVIE_SQL = """
-WITH c AS (SELECT movieId, rating, count(*) AS n FROM ratings WHERE rating IS NOT NULL GROUP BY movieId, rating),
-r AS (SELECT movieId, rating,
-             sum(n) OVER (PARTITION BY movieId ORDER BY rating ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
-             sum(n) OVER (PARTITION BY movieId) AS total
-      FROM c)
-SELECT movieId, min(rating) FILTER (WHERE cum * 2 >= total) AS median_rating FROM r GROUP BY movieId
-"""
