@@ -123,9 +123,9 @@ def test_pivot_and_attach_counts(spark):
 
 def test_describe_quartiles_interpolate(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,)], "v double")
-    r = PR.describe_numeric(df, "v").first()
+    r = PR.describe_numeric(spark, df, "v").first()
     assert (r["count"], r.q25, r.q50, r.q75, r["min"], r["max"]) == (4, 1.75, 2.5, 3.25, 1.0, 4.0)
-    single = PR.describe_numeric(spark.createDataFrame([(2.0,)], "v double"), "v").first()
+    single = PR.describe_numeric(spark, spark.createDataFrame([(2.0,)], "v double"), "v").first()
     assert single.std is None
 
 
@@ -206,3 +206,15 @@ def test_low_cardinality_single_valued_only(spark):
     df = spark.createDataFrame([(1, "x", None), (1, "y", None)], "one bigint, two string, nothing string")
     got = {r.column_name: r.distinct_values for r in PR.low_cardinality_columns(spark, df, max_distinct=1).collect()}
     assert got == {"one": 1, "nothing": 1}
+
+
+def test_quantiles_by_range_partitions_match_window(spark):
+    import random
+    rng = random.Random(7)
+    values = [float(rng.randint(0, 500)) for _ in range(3000)] + [None] * 5
+    df = spark.createDataFrame([(x,) for x in values], "v double").repartition(6)
+    ranks = [0, 1, 749, 1500, 2249, 2999]
+    want = sorted(x for x in values if x is not None)
+    by_window = PR.value_at_ranks(spark, df, "v", ranks)
+    by_ranges = PR.value_at_ranks(spark, df, "v", ranks, max_window_values=10)
+    assert by_window == by_ranges == {k: want[k] for k in ranks}
