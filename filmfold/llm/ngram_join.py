@@ -76,7 +76,8 @@ class Scheme:
     def __init__(self, percent: int, largest: int = 1 << 40):
         self.percent, bounds = percent, [1]
         while bounds[-1] < largest:
-            bounds.append(max(bounds[-1] + 1, bounds[-1] * 3 // 2))
+            # A set's larger partner is in the same class or the next.
+            bounds.append(max(bounds[-1] * 3 // 2, bounds[-1] * 100 // percent + 1))
         self.bounds = np.array(bounds)
         most = self.bounds[1:] - 1  # size of a pair's smaller set in each class
         self.reach = most * 100 // percent  # and of its larger
