@@ -112,12 +112,6 @@ def key_inventory(df: DataFrame, rec: str = "rec") -> DataFrame:
             .groupBy("key").agg(F.count(F.lit(1)).alias("records")))
 
 
-def field_fill_counts(df: DataFrame, rec: str = "rec") -> DataFrame:
-    """Per key present anywhere: how many records hold a non-null value."""
-    return (df.selectExpr(f"explode({name(rec)}) AS (key, value)")
-            .groupBy("key").agg(F.count_if(col(is_present_value("value"))).alias("filled")))
-
-
 def distinct_keys(df: DataFrame, rec: str = "rec") -> list[str]:
     """Sorted distinct key names (a small, column-level statistic)."""
     rows = key_inventory(df, rec).select("key").collect()
@@ -134,7 +128,7 @@ def records_to_table(df: DataFrame, keys: Sequence[str] | None = None, rec: str
     """
     if keys is None:
         keys = distinct_keys(df, rec)
-    seen: dict[str, int] = {}
+    seen: dict[str, int] = {c.lower(): 1 for c in keep}
     exprs = [name(c) for c in keep]
     for key in keys:
         folded = key.lower()

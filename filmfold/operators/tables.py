@@ -26,12 +26,6 @@ def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame
             .filter(F.col("__first") == 1).drop("__first"))
 
 
-def group_sizes(df: DataFrame, keys: Sequence[str], order_by: str,
-                first_col: str = "first", size_col: str = "rows") -> DataFrame:
-    """Per key: the smallest ``order_by`` and the number of rows."""
-    return df.groupBy(*keys).agg(F.min(order_by).alias(first_col), F.count(F.lit(1)).alias(size_col))
-
-
 def require_columns(df: DataFrame, cols: Iterable[str]) -> None:
     missing = [c for c in cols if c not in df.columns]
     if missing:
@@ -129,13 +123,6 @@ def slice_rows(df: DataFrame, order_by: str, start: int, stop: int) -> DataFrame
     return df.orderBy(F.col(order_by).asc()).offset(start).limit(stop - start)
 
 
-def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> dict[str, int]:
-    """NULL cells per column, from one aggregation (a column-level statistic)."""
-    cols = list(df.columns if cols is None else cols)
-    row = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(f"c{i}") for i, c in enumerate(cols)]).first()
-    return {c: row[f"c{i}"] for i, c in enumerate(cols)}
-
-
 def drop_sparse_columns(df: DataFrame, max_null_ratio: float = 0.9,
                         protect: Sequence[str] = ()) -> DataFrame:
     """Keep a column only if its NULL count is below ``max_null_ratio`` x rows.

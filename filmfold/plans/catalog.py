@@ -164,6 +164,12 @@ def field(canonical: str, rec: str = "rec") -> str:
     return key(rec, canonical)
 
 
+def film_free_text(films: DataFrame) -> DataFrame:
+    """The four free-text fields of film records, flattened and ready for parsing."""
+    return films.selectExpr(*[f"{flattened_text(field(k))} AS {out}" for k, out in (
+        (BOX_OFFICE_KEY, "box_office"), (BUDGET_KEY, "budget"), (RELEASE_DATE_KEY, "release_date"), (RUNNING_TIME_KEY, "running_time"))])
+
+
 def typed_film_columns(films: DataFrame) -> DataFrame:
     """Project film records to typed film columns, synonyms resolved per field.
 
@@ -297,6 +303,28 @@ def metadata_cast_failures(metadata: DataFrame, columns=("budget", "id", "popula
             .withColumn("converted", F.col("failures") == 0))
 
 
+def cleaning_report(wiki: WikiFilms, metadata: DataFrame) -> DataFrame:
+    """What cleaning both sources loses, one row per loss.
+
+    ``conversion`` rows count, for each converted column, the texts checked and
+    those that gave no value; ``dropped_field`` rows name the wiki fields that
+    are too sparse to keep, with their records and how many lack the field.
+    """
+    schema = "'conversion' AS kind", "{} AS source", "column_name AS name", "non_null AS checked", "failures AS failed"
+    of_metadata = metadata_cast_failures(metadata, tuple(metadata_conversions()))
+    parsed = {"box_office": money_value(money_token(money_text("box_office"))),
+              "budget": money_value(money_token(money_text("budget", strip_citation_marks=True))),
+              "release_date": date_from_token(date_token("release_date")), "running_time": duration_token("running_time")}
+    counts = film_free_text(wiki.deduplicated).selectExpr(*[
+        f"named_struct('column_name', '{c}', 'text', {c}, 'failed', {c} IS NOT NULL AND {p} IS NULL) AS {c}" for c, p in parsed.items()])
+    of_wiki = (counts.select(F.inline(F.array(*parsed))).groupBy("column_name")
+               .agg(F.count("text").alias("non_null"), F.count_if("failed").alias("failures")))
+    dropped = wiki.sparse_fields.filter("NOT kept").selectExpr(
+        "'dropped_field' AS kind", "'wiki' AS source", "field AS name", "rows AS checked", "null_count AS failed")
+    return (of_metadata.selectExpr(*(x.format("'metadata'") for x in schema))
+            .unionByName(of_wiki.selectExpr(*(x.format("'wiki'") for x in schema))).unionByName(dropped))
+
+
 # --- reconciliation ----------------------------------------------------------------
 
 def matched_pairs(wiki_films: DataFrame, metadata: DataFrame) -> DataFrame:

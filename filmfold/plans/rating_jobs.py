@@ -45,11 +45,6 @@ def rating_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.groupBy("movieId", "rating").agg(F.count(F.lit(1)).alias("count"))
 
 
-def user_counts_per_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-NULL user ids per film and level (rows with a NULL key dropped)."""
-    return group_count(_ratings(spark, data_dir), ["movieId", "rating"], "userId")
-
-
 def rating_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, sample deviation, min, interpolated quartiles and max of ratings."""
     return describe_numeric(spark, _ratings(spark, data_dir), "rating")
@@ -105,17 +100,14 @@ def user_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct users per film, within any error bound (counted exactly).
-
-    A per-film HyperLogLog++ buffer at 1% error is about 13 KB, so once a
-    task sees many films its partial sketches outweigh the raw (film, user)
-    pairs. The count therefore goes through a two-level aggregation: distinct
-    pairs first (keyed by film and user, which spreads a heavily rated film
-    over many tasks), then a partial count per film. Exact counts meet any
-    relative-error bound the estimate is held to.
+    """Estimated number of distinct users per film.
+
+    A sketch of 2^14 registers per film has a standard error below 1%. Tasks
+    merge their sketches, so a film with a large share of all ratings costs
+    one sketch per task.
     """
-    pairs = _ratings(spark, data_dir).select("movieId", "userId").distinct()
-    return pairs.groupBy("movieId").agg(F.count("userId").cast("double").alias("raters"))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("userId", F.lit(14)))
+    return _ratings(spark, data_dir).groupBy("movieId").agg(sketch.cast("double").alias("raters"))
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,8 +212,3 @@ UNION ALL SELECT 'movieId', 'bigint', count(movieId) FROM ratings
 UNION ALL SELECT 'rating', 'double', count(rating) FROM ratings
 UNION ALL SELECT 'timestamp', 'bigint', count("timestamp") FROM ratings
 """
-
-DISTINCT_RATERS_PER_MOVIE_SQL = """
-SELECT movieId, CAST(count(DISTINCT userId) AS DOUBLE) AS raters FROM ratings GROUP BY movieId
-"""
-

@@ -37,6 +37,22 @@ def test_csv_round_trip_keeps_nulls(spark, scratch_dir):
     assert _bag(back.collect()) == _bag(df.collect())
 
 
+def test_csv_round_trip_keeps_text(spark, scratch_dir):
+    texts = [" outer ", "", None, 'say "hi"', "back\\slash", "\\", "two\nlines", "a,b", '"', "\t"]
+    df = spark.createDataFrame(list(enumerate(texts)), "k bigint, t string")
+    write_csv(df, f"{scratch_dir}/text")
+    assert _bag(read_csv(spark, f"{scratch_dir}/text", df.schema).collect()) == _bag(df.collect())
+
+
+def test_large_table_is_read_by_several_tasks(spark, scratch_dir):
+    target = embedded_derby(f"{scratch_dir}/split")
+    df = spark.range(1000).selectExpr("nullif(id, 7) AS userId", "id * 2 AS v")
+    assert append_table(df, target, "t") == 1000
+    back = read_table(spark, target, "t", df.schema, split_by="userId", readers=5)
+    assert len({r[0] for r in back.selectExpr("spark_partition_id()").collect()}) == 5
+    assert _bag(back.collect()) == _bag(df.collect())
+
+
 def test_jdbc_append_creates_then_appends(spark, scratch_dir):
     target = embedded_derby(f"{scratch_dir}/db")
     df = spark.createDataFrame([("a", ["x", "y"], 1.5), ("b", None, None)], "k string, l array<string>, v double")

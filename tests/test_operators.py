@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from filmfold.operators import profile as PR
@@ -168,7 +169,6 @@ def test_drop_sparse_columns_threshold_and_protection(spark):
 
 
 def test_convert_columns_error_modes(spark):
-    import pytest
     from filmfold.functions.parsing import integer_or_null
     from filmfold.operators.tables import convert_columns
     df = spark.createDataFrame([("1", "2"), ("x", "3")], "a string, b string")
@@ -181,7 +181,6 @@ def test_convert_columns_error_modes(spark):
 
 
 def test_row_and_column_steps(spark):
-    import pytest
     from filmfold.operators import tables as T
     from filmfold.operators.reconcile import fill_from_secondary
     df = spark.createDataFrame([("False", "", 0.0, 5.0, None), ("True", "t", 3.0, 5.0, 1), (None, None, None, 5.0, 2),
@@ -208,13 +207,26 @@ def test_low_cardinality_single_valued_only(spark):
     assert got == {"one": 1, "nothing": 1}
 
 
-def test_quantiles_by_range_partitions_match_window(spark):
+@pytest.mark.parametrize("distinct", [2, 3000])
+def test_describe_of_few_and_of_many_distinct_values(spark, distinct):
     import random
+    import statistics
     rng = random.Random(7)
-    values = [float(rng.randint(0, 500)) for _ in range(3000)] + [None] * 5
-    df = spark.createDataFrame([(x,) for x in values], "v double").repartition(6)
-    ranks = [0, 1, 749, 1500, 2249, 2999]
-    want = sorted(x for x in values if x is not None)
-    by_window = PR.value_at_ranks(spark, df, "v", ranks)
-    by_ranges = PR.value_at_ranks(spark, df, "v", ranks, max_window_values=10)
-    assert by_window == by_ranges == {k: want[k] for k in ranks}
+    values = [float(rng.randrange(distinct)) for _ in range(3001)]
+    df = spark.createDataFrame([(x,) for x in [*values, None, None]], "v double").repartition(6)
+    r = PR.describe_numeric(spark, df, "v").first()
+    assert (r["count"], r["min"], r["max"]) == (3001, min(values), max(values))
+    assert [r.q25, r.q50, r.q75] == [sorted(values)[k] for k in (750, 1500, 2250)]
+    assert r["mean"] == pytest.approx(statistics.fmean(values)) and r["std"] == pytest.approx(statistics.stdev(values))
+
+
+def test_describe_without_values(spark):
+    r = PR.describe_numeric(spark, spark.createDataFrame([(None,)], "v double"), "v").first()
+    assert r["count"] == 0 and r["mean"] is None and r.q50 is None
+
+
+@pytest.mark.parametrize("rows", [[(1.0, 1.0), (1.0, 2.0)], [(1.0, 3.0), (2.0, 3.0)], [(1.0, 2.0), (1.0, 2.0)], [(1.0, 2.0)], []])
+def test_agreement_with_a_constant_side(spark, rows):
+    df = spark.createDataFrame(rows, "a double, b double")
+    r = PR.source_agreement(df, [("x", F.col("a"), F.col("b"), True)]).first()
+    assert (r["rows"], r.max_abs_gap, r.correlation) == (len(rows), None, None)
