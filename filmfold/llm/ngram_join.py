@@ -7,7 +7,7 @@ with its transpose. Computing it whole would take all pairs, so the rows are blo
    many sets hold each n-gram. Texts with equal sets are one node from here on.
 2. Two sets similar enough to link differ in a bounded number of n-grams. If the n-grams are dealt
    over more parts than that, the two sets agree on a whole part, so nodes that share a part go to
-   the same block. Very common n-grams are left out of the parts, so passages that many documents
+   the same block, for each class of sizes apart. Very common n-grams are left out of the parts, so passages that many documents
    quote do not tie them together; leaving n-grams out never raises the number of differences.
 3. Each block's product is summed up over slices of n-grams. Pairs that can no longer reach the
    overlap that their sizes ask for are discarded on the way. Blocks with many n-grams are dealt
@@ -23,17 +23,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmfold.llm.batches import add_chunks, by_bytes, chunks, free_name, runs
+from filmfold.llm.batches import add_chunks, by_bytes, chunks, runs
 from filmfold.llm.components import connected_components
 from filmfold.llm.words import BY_SPACE, Words, mix
 from filmfold.session import fresh_dir
 
 #: Slots of the table that counts n-grams.
 SLOTS = 1 << 20
-#: An n-gram is very common if its slot counts this many sets, and so many times the mean.
-COMMON_LEAST, COMMON_TIMES = 100, 4
+#: An n-gram is very common if its slot counts so many sets more than chance would put there.
+COMMON = 30
 #: N-grams that the members of one block hold at most, unless a single member holds more.
-BLOCK_NGRAMS = 1_500_000
+BLOCK_NGRAMS = 4_000_000
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,11 +94,17 @@ class Scheme:
         return rows[open_], classes[open_]
 
 
+def places(nodes: np.ndarray, sizes: np.ndarray, scheme: Scheme) -> tuple[np.ndarray, np.ndarray]:
+    """Return the indexes of sets and a value for each class that a set belongs to; blocks form among these."""
+    rows, classes = scheme.classes(sizes)
+    return rows, mix(nodes[rows].view(np.uint64) + (classes + 1).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
+
+
 def part_keys(grams: np.ndarray, offsets: np.ndarray, common: np.ndarray, scheme: Scheme) -> tuple[np.ndarray, np.ndarray]:
-    """Return keys, and for each the index of its set; sets similar enough share one key at least."""
+    """Return keys, and for each the index of its set's place; sets similar enough share one key at least."""
     rare = ~common[grams >> np.uint64(64 - 20)]
     keys, owners = [], []
-    for row, kind in zip(*scheme.classes(np.diff(offsets)), strict=True):
+    for place, (row, kind) in enumerate(zip(*scheme.classes(np.diff(offsets)), strict=True)):
         own = grams[offsets[row]:offsets[row + 1]]
         few = own[rare[offsets[row]:offsets[row + 1]]]
         tag = np.uint64((int(kind) + 1) * 0xD6E8FEB86659FD93 % 2**64)
@@ -110,7 +116,7 @@ def part_keys(grams: np.ndarray, offsets: np.ndarray, common: np.ndarray, scheme
             ordered = np.concatenate([few, own[~rare[offsets[row]:offsets[row + 1]]]])
             found.append(ordered[:scheme.differ[kind] + 1] + tag)
         keys += found
-        owners += [np.full(len(x), row) for x in found]
+        owners += [np.full(len(x), place) for x in found]
     if not keys:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     return mix(np.concatenate(keys)).view(np.int64), np.concatenate(owners)
@@ -173,24 +179,29 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, key: str =
     docs = df.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     scheme = Scheme(percent)
 
+    names = ["id", "size", "node", "places", "chunk", "counts"]
+
     def measure(batches):
         counts = np.zeros(SLOTS)
         for batch in by_bytes(batches, "text"):
             grams, offsets = ngram_sets(batch.column("text"), words)
             counts += np.bincount((grams >> np.uint64(44)).astype(np.int64), minlength=SLOTS)
+            nodes, sizes = node_ids(grams, offsets), np.diff(offsets)
+            rows, own = places(nodes, sizes, scheme)
+            order = np.argsort(rows, kind="stable")
+            held = pa.ListArray.from_arrays(pa.array(np.searchsorted(rows[order], np.arange(len(nodes) + 1)).astype(np.int32)), pa.array(own[order]))
             none = pa.nulls(batch.num_rows, pa.int32()), pa.nulls(batch.num_rows, pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(offsets)), pa.array(node_ids(grams, offsets)), *none],
-                                             ["id", "size", "node", "chunk", "counts"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes), pa.array(nodes), held, *none], names)
         numbers, parts = chunks(counts)
-        yield pa.RecordBatch.from_arrays([*[pa.nulls(len(parts), pa.int64())] * 3, numbers, parts],
-                                         ["id", "size", "node", "chunk", "counts"])
+        none = pa.nulls(len(parts), pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(parts), pa.list_(pa.int64())), numbers, parts], names)
 
-    docs.mapInArrow(measure, "id bigint, size bigint, node bigint, chunk int, counts binary").write.parquet(f"{work}/sets")
+    docs.mapInArrow(measure, "id bigint, size bigint, node bigint, places array<bigint>, chunk int, counts binary").write.parquet(f"{work}/sets")
     measured = spark.read.parquet(f"{work}/sets")
-    sets = measured.filter("chunk is null").select("id", "size", "node")
+    sets = measured.filter("chunk is null").select("id", "size", "node", "places")
 
     counts = add_chunks(measured.filter("chunk is not null").select("chunk", "counts"), SLOTS)
-    common = counts > max(COMMON_LEAST, COMMON_TIMES * counts.mean())
+    common = counts > counts.mean() + 6 * np.sqrt(counts.mean()) + COMMON
 
     def share(batches):
         seen: set[int] = set()
@@ -198,12 +209,13 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, key: str =
             grams, offsets = ngram_sets(batch.column("text"), words)
             nodes = node_ids(grams, offsets)
             keys, owners = part_keys(grams, offsets, common, scheme)
+            rows, own = places(nodes, np.diff(offsets), scheme)
             new = np.array([n not in seen and not seen.add(n) for n in nodes.tolist()], bool)
-            keys, owners = keys[new[owners]], owners[new[owners]]
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(nodes[owners])], ["key", "node"])
+            kept = new[rows[owners]] if len(owners) else np.zeros(0, bool)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[kept]), pa.array(own[owners[kept]])], ["key", "node"])
 
     def tie(batches):
-        """Tie each node of a key to the key's first."""
+        """Tie each place of a key to the key's first."""
         last_key, last_first = None, None
         for batch in batches:
             if not batch.num_rows:
@@ -220,17 +232,19 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, key: str =
             .mapInArrow(tie, "a bigint, b bigint").distinct())
     near = connected_components(ties)
 
-    nodes = sets.groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size"))
-    members = near.join(nodes, "node").filter("id is not null")
+    nodes = sets.groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("places").alias("places"))
+    members = (nodes.filter("id is not null").select("id", "size", F.explode("places").alias("place"))
+               .join(near.withColumnRenamed("node", "place"), "place"))
     blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / BLOCK_NGRAMS).cast("int").alias("n"))
-    dealt = (members.join(blocks, "root").withColumn("own", F.pmod("node", "n")).select("id", "root", "n", "own"))
+    own = F.struct("root", "n", F.pmod("place", "n").cast("int").alias("own"))
+    dealt = members.join(blocks, "root").groupBy("id").agg(F.collect_list(own).alias("blocks"))  # two at most
 
     def spread(batches):
         for batch in by_bytes(batches, "text"):
             grams, offsets = ngram_sets(batch.column("text"), words)
             held = [grams[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("root", "n", "own")), pa.array(node_ids(grams, offsets)),
-                                              pa.array(held, pa.binary())], ["root", "n", "own", "node", "grams"])
+            yield pa.RecordBatch.from_arrays([batch.column("blocks"), pa.array(node_ids(grams, offsets)), pa.array(held, pa.binary())],
+                                             ["blocks", "node", "grams"])
 
     def multiply(batches):
         for run in runs(batches, ["root", "i", "j"]):
@@ -244,9 +258,9 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, key: str =
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     other = F.explode(F.sequence(F.lit(0), F.col("n") - 1))
-    links = (docs.join(dealt, "id").select("root", "n", "own", "text")
-             .mapInArrow(spread, "root bigint, n int, own bigint, node bigint, grams binary")
-             .select("root", "own", "node", "grams", other.alias("other"))
+    links = (docs.join(dealt, "id").select("blocks", "text")
+             .mapInArrow(spread, "blocks array<struct<root:bigint,n:int,own:int>>, node bigint, grams binary")
+             .select("node", "grams", F.inline("blocks")).select("root", "own", "node", "grams", other.alias("other"))
              .select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "grams")
              .repartition("root", "i", "j").sortWithinPartitions("root", "i", "j").mapInArrow(multiply, "a bigint, b bigint"))
     components = connected_components(links)
@@ -254,16 +268,21 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, key: str =
     least = nodes.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = least.groupBy("root").agg(F.min("id").alias("component_id"))
     by_node = least.join(smallest, "root").select("node", "component_id")
-    return sets.join(by_node, "node").select(
+    return sets.drop("places").join(by_node, "node").select(
         F.col("id").alias(key), F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
 
 
 def drop_near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Return the rows of ``df`` without those that have a near duplicate of smaller id; other columns stay."""
-    name = free_name(df.columns, "stays")
-    first = near_duplicates(df, words, percent, key, text).filter(F.col(key).eqNullSafe(F.col("component_id")))
-    return df.join(first.select(F.col(key).alias(name)).distinct(), F.col(key).eqNullSafe(F.col(name)), "left_semi")
+    """Return the rows of ``df`` without those that have a near duplicate of smaller id.
+
+    Other columns stay, and so do rows without an id.
+    """
+    found = near_duplicates(df, words, percent, key, text)
+    path = f"{fresh_dir(df.sparkSession, 'dropped')}/ids"
+    found.filter(F.col(key) != F.col("component_id")).select(key).distinct().write.parquet(path)
+    # Stored ids have a known size, so the texts only move where these are too many to broadcast.
+    return df.join(df.sparkSession.read.parquet(path), key, "left_anti").select(*df.columns)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
