@@ -230,3 +230,10 @@ def test_agreement_with_a_constant_side(spark, rows):
     df = spark.createDataFrame(rows, "a double, b double")
     r = PR.source_agreement(df, [("x", F.col("a"), F.col("b"), True)]).first()
     assert (r["rows"], r.max_abs_gap, r.correlation) == (len(rows), None, None)
+
+
+def test_estimated_raters_stay_within_five_percent(spark, sf001):
+    from filmfold.plans.rating_jobs import approx_distinct_raters_per_movie
+    exact = spark.read.parquet(f"{sf001}/ratings.parquet").groupBy("movieId").agg(F.count_distinct("userId").alias("n"))
+    both = approx_distinct_raters_per_movie(spark, sf001).join(exact, "movieId")
+    assert both.count() == exact.count() and both.filter("abs(raters - n) > 0.05 * n").count() == 0
