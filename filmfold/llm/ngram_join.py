@@ -7,11 +7,12 @@ with its transpose. Computing it whole would take all pairs, so the rows are blo
    many sets hold each n-gram. Texts with equal sets are one node from here on.
 2. Two sets similar enough to link differ in a bounded number of n-grams. If the n-grams are dealt
    over more parts than that, the two sets agree on a whole part, so nodes that share a part go to
-   the same block, for each class of sizes apart. Very common n-grams are left out of the parts, so passages that many documents
-   quote do not tie them together; leaving n-grams out never raises the number of differences.
+   the same block, for each class of sizes apart. Very common n-grams are left out of the parts, so
+   passages that many documents quote do not tie them together; leaving n-grams out never raises the
+   number of differences.
 3. Each block's product is summed up over slices of n-grams. Pairs that can no longer reach the
-   overlap that their sizes ask for are discarded on the way. Blocks with many n-grams are dealt
-   over tasks by pairs of sub-blocks.
+   overlap that their sizes ask for are discarded on the way. Blocks with many n-grams or members
+   are dealt over tasks by pairs of sub-blocks.
 
 No link is lost and nothing is sampled. Sets are compared as 64-bit hashes of their n-grams.
 """
@@ -34,6 +35,8 @@ SLOTS = 1 << 20
 COMMON = 30
 #: N-grams that the members of one block hold at most, unless a single member holds more.
 BLOCK_NGRAMS = 4_000_000
+#: Members of one block, about. A task holds the overlaps of two blocks' members.
+BLOCK_MEMBERS = 2_500
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -235,7 +238,8 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, key: str =
     nodes = sets.groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("places").alias("places"))
     members = (nodes.filter("id is not null").select("id", "size", F.explode("places").alias("place"))
                .join(near.withColumnRenamed("node", "place"), "place"))
-    blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / BLOCK_NGRAMS).cast("int").alias("n"))
+    blocks = members.groupBy("root").agg(
+        F.ceil(F.greatest(F.sum("size") / BLOCK_NGRAMS, F.count("*") / BLOCK_MEMBERS)).cast("int").alias("n"))
     own = F.struct("root", "n", F.pmod("place", "n").cast("int").alias("own"))
     dealt = members.join(blocks, "root").groupBy("id").agg(F.collect_list(own).alias("blocks"))  # two at most
 
@@ -257,7 +261,9 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, key: str =
                 a, b = zip(*linked, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    other = F.explode(F.sequence(F.lit(0), F.col("n") - 1))
+    # A sub-block meets each other one; its own members meet there too.
+    other = F.explode(F.when(F.col("n") == 1, F.array(F.lit(0))).otherwise(
+        F.array_remove(F.sequence(F.lit(0), F.col("n") - 1), F.col("own"))))
     links = (docs.join(dealt, "id").select("blocks", "text")
              .mapInArrow(spread, "blocks array<struct<root:bigint,n:int,own:int>>, node bigint, grams binary")
              .select("node", "grams", F.inline("blocks")).select("root", "own", "node", "grams", other.alias("other"))
