@@ -103,23 +103,39 @@ def places(nodes: np.ndarray, sizes: np.ndarray, scheme: Scheme) -> tuple[np.nda
     return rows, mix(nodes[rows].view(np.uint64) + (classes + 1).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
 
 
-def part_keys(grams: np.ndarray, offsets: np.ndarray, common: np.ndarray, scheme: Scheme) -> tuple[np.ndarray, np.ndarray]:
-    """Return keys, and for each the index of its set's place; sets similar enough share one key at least."""
-    rare = ~common[grams >> np.uint64(64 - 20)]
+def rarity(counts: np.ndarray) -> np.ndarray:
+    """Return for each slot how telling its n-grams are, by the number of sets that it counts; 0 for very common ones."""
+    common = counts > counts.mean() + 6 * np.sqrt(counts.mean()) + COMMON
+    bits = np.log2(max(counts.sum(), 1) / np.maximum(counts, 1))
+    return np.where(common, 0, np.clip(6 * bits, 1, 255)).astype(np.uint8)
+
+
+def part_keys(grams: np.ndarray, offsets: np.ndarray, telling: np.ndarray, scheme: Scheme) -> tuple[np.ndarray, np.ndarray]:
+    """Return keys, and for each the index of its set's place; sets similar enough share one key at least.
+
+    Of all parts, similar sets agree on more than the number that each leaves out here, if all sets
+    leave out the least telling ones. So unrelated sets seldom meet over a part of one n-gram.
+    """
+    weights = telling[grams >> np.uint64(64 - 20)].astype(np.int64)
     keys, owners = [], []
     for place, (row, kind) in enumerate(zip(*scheme.classes(np.diff(offsets)), strict=True)):
-        own = grams[offsets[row]:offsets[row + 1]]
-        few = own[rare[offsets[row]:offsets[row + 1]]]
+        own, weight = (x[offsets[row]:offsets[row + 1]] for x in (grams, weights))
+        few, needed = own[weight > 0], scheme.differ[kind] + 1
         tag = np.uint64((int(kind) + 1) * 0xD6E8FEB86659FD93 % 2**64)
-        part = ((few >> np.uint64(32)) * np.uint64(scheme.parts[kind])) >> np.uint64(32)
-        first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(few) else np.zeros(0, np.int64)
-        found = [np.add.reduceat(mix(few ^ tag), first) + part[first]] if len(few) else []
-        if len(first) <= scheme.differ[kind]:
-            # Too few parts are filled: the first n-grams, rare ones before common ones, do the same.
-            ordered = np.concatenate([few, own[~rare[offsets[row]:offsets[row + 1]]]])
-            found.append(ordered[:scheme.differ[kind] + 1] + tag)
-        keys += found
-        owners += [np.full(len(x), place) for x in found]
+        filled = 0
+        if len(few):
+            part = ((few >> np.uint64(32)) * np.uint64(scheme.parts[kind])) >> np.uint64(32)
+            first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+            filled = len(first)
+            found = np.add.reduceat(mix(few ^ tag), first) + part[first]
+            best = np.lexsort((found, -np.add.reduceat(weight[weight > 0], first)))[:needed]
+            keys.append(found[best])
+            owners.append(np.full(len(best), place))
+        if filled < needed:
+            # Too few parts are filled: the most telling n-grams do the same.
+            best = np.lexsort((own, -weight))[:needed]
+            keys.append(own[best] + tag)
+            owners.append(np.full(len(best), place))
     if not keys:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     return mix(np.concatenate(keys)).view(np.int64), np.concatenate(owners)
@@ -204,14 +220,14 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, key: str =
     sets = measured.filter("chunk is null").select("id", "size", "node", "places")
 
     counts = add_chunks(measured.filter("chunk is not null").select("chunk", "counts"), SLOTS)
-    common = counts > counts.mean() + 6 * np.sqrt(counts.mean()) + COMMON
+    telling = rarity(counts)
 
     def share(batches):
         seen: set[int] = set()
         for batch in by_bytes(batches, "text"):
             grams, offsets = ngram_sets(batch.column("text"), words)
             nodes = node_ids(grams, offsets)
-            keys, owners = part_keys(grams, offsets, common, scheme)
+            keys, owners = part_keys(grams, offsets, telling, scheme)
             rows, own = places(nodes, np.diff(offsets), scheme)
             new = np.array([n not in seen and not seen.add(n) for n in nodes.tolist()], bool)
             kept = new[rows[owners]] if len(owners) else np.zeros(0, bool)
