@@ -84,6 +84,15 @@ def test_blocks_dealt_over_tasks_find_the_same(spark, monkeypatch):
     assert {r[0]: (r[1], r[2]) for r in got} == _components(rows, 3, 60)
 
 
+def test_near_duplicates_with_few_members_in_a_block(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_MEMBERS", 4)
+    words = [f"w{i}" for i in range(60)]
+    # Each text changes one more word than the last, so only neighbours in this chain are similar enough.
+    rows = [(i, " ".join([f"x{j}" for j in range(i)] + words[i:])) for i in range(30)]
+    got = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 90).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in got) == [(i, 0) for i in range(30)]
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     df = spark.createDataFrame([], f"{DOCS}, stays int")
     assert ngram_join.drop_near_duplicates(df).collect() == []
