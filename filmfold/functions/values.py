@@ -10,6 +10,8 @@ wrap the result with :func:`filmfold.functions.sql.col` to get a Column.
 
 from __future__ import annotations
 
+from filmfold.functions.sql import raw
+
 _NULL_OR_JSON_NULL = "({v} IS NULL OR is_variant_null({v}))"
 
 
@@ -56,6 +58,18 @@ def json_text(v: str) -> str:
             f"ELSE to_json({v}) END")
 
 
+def comparable_json(v: str) -> str:
+    """JSON text that is the same for equal values, however their numbers were written.
+
+    Object keys are in order. Numbers beyond 23 digits, and very large or
+    small ones within lists and objects, compare as they are rendered.
+    """
+    # Quoted text is matched first, and so kept as it is.
+    whole = raw(r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9]+)[.]0(?![0-9E])')
+    return (f"CASE WHEN {value_kind(v)} = 'number' THEN coalesce(CAST(try_cast({v} AS DECIMAL(38, 15)) AS STRING), to_json({v})) "
+            f"ELSE regexp_replace(to_json({v}), {whole}, '$1$2') END")
+
+
 def list_value(v: str) -> str:
     """A JSON value as a list of strings.
 

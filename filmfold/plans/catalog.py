@@ -303,6 +303,17 @@ def metadata_cast_failures(metadata: DataFrame, columns=("budget", "id", "popula
             .withColumn("converted", F.col("failures") == 0))
 
 
+def wiki_text_failures(wiki: WikiFilms) -> DataFrame:
+    """Per parsed wiki field: texts checked and how many gave no value."""
+    parsed = {"box_office": money_value(money_token(money_text("box_office"))),
+              "budget": money_value(money_token(money_text("budget", strip_citation_marks=True))),
+              "release_date": date_from_token(date_token("release_date")), "running_time": duration_token("running_time")}
+    texts = film_free_text(wiki.deduplicated).selectExpr(*parsed, *[f"{c} IS NOT NULL AND {p} IS NULL AS failed_{c}" for c, p in parsed.items()])
+    wide = texts.agg(*[x for c in parsed for x in (F.count(c).alias(c), F.count_if(f"failed_{c}").alias(f"failed_{c}"))])
+    return wide.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("non_null"),
+                                                   F.col(f"failed_{c}").alias("failures")) for c in parsed])))
+
+
 def cleaning_report(wiki: WikiFilms, metadata: DataFrame) -> DataFrame:
     """What cleaning both sources loses, one row per loss.
 
@@ -312,13 +323,7 @@ def cleaning_report(wiki: WikiFilms, metadata: DataFrame) -> DataFrame:
     """
     schema = "'conversion' AS kind", "{} AS source", "column_name AS name", "non_null AS checked", "failures AS failed"
     of_metadata = metadata_cast_failures(metadata, tuple(metadata_conversions()))
-    parsed = {"box_office": money_value(money_token(money_text("box_office"))),
-              "budget": money_value(money_token(money_text("budget", strip_citation_marks=True))),
-              "release_date": date_from_token(date_token("release_date")), "running_time": duration_token("running_time")}
-    counts = film_free_text(wiki.deduplicated).selectExpr(*[
-        f"named_struct('column_name', '{c}', 'text', {c}, 'failed', {c} IS NOT NULL AND {p} IS NULL) AS {c}" for c, p in parsed.items()])
-    of_wiki = (counts.select(F.inline(F.array(*parsed))).groupBy("column_name")
-               .agg(F.count("text").alias("non_null"), F.count_if("failed").alias("failures")))
+    of_wiki = wiki_text_failures(wiki)
     dropped = wiki.sparse_fields.filter("NOT kept").selectExpr(
         "'dropped_field' AS kind", "'wiki' AS source", "field AS name", "rows AS checked", "null_count AS failed")
     return (of_metadata.selectExpr(*(x.format("'metadata'") for x in schema))
@@ -379,6 +384,17 @@ def typed_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.withColumn("timestamp", col(epoch_seconds_to_ntz(name("timestamp"))))
 
 
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """Each user's current rating of each movie: the latest, and of equally late ones the highest.
+
+    Rows without a value don't count, and a missing time counts as earliest. The
+    result of parts can be passed in again with further rows, in any order.
+    """
+    latest = F.max(F.struct("timestamp", "rating")).alias("latest")
+    return (ratings.filter(F.col("rating").isNotNull()).groupBy("userId", "movieId").agg(latest)
+            .select("userId", "movieId", "latest.rating", "latest.timestamp"))
+
+
 # --- whole catalogue --------------------------------------------------------------
 
 @dataclass

@@ -7,9 +7,13 @@ prunes whatever a report does not need.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmfold.functions.sql import key, raw
+from filmfold.functions.values import string_value, value_kind
 from filmfold.operators.profile import low_cardinality_columns, null_profile, stage_counts, value_counts
 from filmfold.operators.profile import source_agreement as measure_agreement
 from filmfold.operators.tables import differs
@@ -164,6 +168,67 @@ def original_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_counts(build_movies(spark, data_dir), "original_language", dropna=False)
 
 
+def _comparable_title(title: str) -> str:
+    """SQL: a title in lower case, with single spaces and without a final ``(... film)``."""
+    spaced = f"trim(regexp_replace(lower({title}), {raw(r'(?U)\s+')}, ' '))"
+    return f"nullif(regexp_replace({spaced}, {raw(r' ?[(][^()]*film[)]$')}, ''), '')"
+
+
+def match_pages_without_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metadata film of each film page without an IMDb id, by title and year.
+
+    ``candidates`` counts the films that fit; only a single one is taken.
+    Metadata is reduced to one row per title and year before the join, so
+    a title that many films share costs one row.
+    """
+    films = C.with_imdb_id(C.film_records(C.wiki_records(spark, data_dir))).filter(F.col("imdb_id").isNull())
+    year = key("rec", "year")
+    pages = (films.selectExpr("rec_ord", f"{string_value(key('rec', 'title'))} AS title",
+                              f"CASE WHEN {value_kind(year)} = 'number' THEN try_cast({year} AS DOUBLE) END AS year")
+             .selectExpr("rec_ord", "title", f"{_comparable_title('title')} AS name", "year"))
+    metadata = C.clean_metadata(C.metadata_rows(spark, data_dir)).filter(F.col("id").isNotNull())
+    known = (metadata.selectExpr(f"{_comparable_title('title')} AS name", "CAST(year(release_date) AS DOUBLE) AS year", "id")
+             .distinct().groupBy("name", "year").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id")))
+    return (pages.join(known, ["name", "year"], "left")
+            .select("rec_ord", "title", F.coalesce("n", F.lit(0)).cast("bigint").alias("candidates"),
+                    F.when(F.col("n") == 1, F.col("id")).cast("bigint").alias("kaggle_id")))
+
+
+#: Fields that later steps read, beside those that synonyms are merged into.
+NEEDED_FIELDS = ("url", "imdb_link", "title", "Box office", "Budget", "Based on", "Starring", "Cinematography",
+                 "Language", *C.SYNONYMS)
+#: Further fields that film pages are known to have.
+KNOWN_FIELDS = (*NEEDED_FIELDS, "year", "imdb_id", C.ALT_TITLES)
+
+
+def source_assumption_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a delivery still fits what the cleaning assumes, one row per assumption.
+
+    Most money texts give an amount, the fields that later steps read are well
+    filled, no unknown field is, metadata ids are unique, and at most one
+    row is flagged as a video.
+    """
+    catalog = _catalog(spark, data_dir)
+    metadata = C.kept_metadata_rows(C.metadata_rows(spark, data_dir))
+
+    def check(rows: DataFrame, assumption: str, checked: Column, failing: Column, holds: str = "failing = 0") -> DataFrame:
+        counts = rows.agg(F.coalesce(checked, F.lit(0)).cast("bigint").alias("checked"),
+                          F.coalesce(failing, F.lit(0)).cast("bigint").alias("failing"))
+        return counts.selectExpr(f"'{assumption}' AS assumption", "checked", "failing", f"{holds} AS holds")
+
+    kept, needed = F.col("kept"), F.col("field").isin(*NEEDED_FIELDS)
+    per_id = catalog.metadata.filter(F.col("imdb_id").isNotNull()).groupBy("imdb_id").agg(F.count(F.lit(1)).alias("rows"))
+    money = C.wiki_text_failures(catalog.wiki).filter(F.col("column_name").isin("box_office", "budget"))
+    checks = [
+        check(money, "dollar_amounts", F.sum("non_null"), F.sum("failures"), "checked - failing > checked / 2"),
+        check(catalog.wiki.sparse_fields, "needed_fields", F.lit(len(NEEDED_FIELDS)), len(NEEDED_FIELDS) - F.count_if(kept & needed)),
+        check(catalog.wiki.sparse_fields, "known_fields", F.count_if(kept), F.count_if(kept & ~F.col("field").isin(*KNOWN_FIELDS))),
+        check(per_id, "unique_ids", F.count(F.lit(1)), F.count_if(F.col("rows") > 1)),
+        check(metadata, "video_flag", F.count(F.lit(1)), F.count_if(F.col("video") == "True"), "failing <= 1"),
+    ]
+    return reduce(DataFrame.unionByName, checks)
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) ----------
 
 def _source_overlap_sql() -> str:

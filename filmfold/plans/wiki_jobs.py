@@ -15,8 +15,9 @@ from filmfold.functions.parsing import (
     parse_money, parse_release_date, parse_running_time,
 )
 from filmfold.functions.sql import col, key
-from filmfold.functions.values import flattened_text, list_value, string_value, value_kind
+from filmfold.functions.values import comparable_json, flattened_text, is_present_value, list_value, string_value, value_kind
 from filmfold.operators import records as R
+from filmfold.operators.ordered import with_previous
 from filmfold.operators.tables import head_rows, slice_rows, tail_rows
 from filmfold.plans import catalog as C
 from filmfold.sources.readers import RECORD_SCHEMA
@@ -218,6 +219,26 @@ def duration_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.select(F.inline(rows), "non_null")
 
 
+def rescrape_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each later scrape of a film page added, removed or changed, one row per field.
+
+    A scrape is compared with the one before it of the same film, after synonyms
+    are merged. Missing values and JSON nulls are alike.
+    """
+    pages = C.with_imdb_id(C.film_records(_records(spark, data_dir))).filter(F.col("imdb_id").isNotNull())
+    scrapes = with_previous(pages.select("imdb_id", "rec_ord"), ["imdb_id"], "rec_ord", "previous_rec_ord")
+    values = R.merge_synonyms(pages, C.SYNONYMS).selectExpr(
+        "rec_ord", f"transform_values(map_filter(rec, (k, v) -> {is_present_value('v')}), (k, v) -> {comparable_json('v')}) AS fields")
+    both = (scrapes.filter(F.col("previous_rec_ord").isNotNull()).join(values, "rec_ord")
+            .join(values.select(F.col("rec_ord").alias("previous_rec_ord"), F.col("fields").alias("old")), "previous_rec_ord"))
+    fields = both.select("rec_ord", "imdb_id", "previous_rec_ord", "fields", "old",
+                         F.explode(F.array_union(F.map_keys("fields"), F.map_keys("old"))).alias("field"))
+    now, before = F.col("fields")[F.col("field")], F.col("old")[F.col("field")]
+    change = F.when(before.isNull(), "added").when(now.isNull(), "removed").when(now != before, "changed")
+    return (fields.select("rec_ord", "field", "imdb_id", "previous_rec_ord", change.alias("change"))
+            .filter(F.col("change").isNotNull()))
+
+
 def language_list_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency of whole Language values among kept films; a list is one value."""
     films = C.deduplicated_films(_records(spark, data_dir))

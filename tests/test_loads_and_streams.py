@@ -66,7 +66,7 @@ def test_batched_load_survives_stop_and_restart(spark, scratch_dir):
     rows = [(i, i % 7, 0.5 * (1 + i % 10), 1_000_000_000 + i) for i in range(60)] + [(5, 5, None, None)] * 2
     source = f"{scratch_dir}/in"
     _write_files(spark, rows, source, RATINGS_SCHEMA, fmt="csv", per_file=6)
-    load = batched.BatchedLoad.under(f"{scratch_dir}/load", source, RATINGS_SCHEMA, fmt="csv", files_per_batch=3)
+    load = batched.BatchedLoad.under(f"{scratch_dir}/load", source, RATINGS_SCHEMA, fmt="csv", batch_bytes=1)
     query = batched.start_load(spark, load, available_now=False)
     deadline = time.time() + 60
     while time.time() < deadline and not query.recentProgress:
@@ -86,10 +86,10 @@ def test_streaming_rating_counts_equal_batch_counts(spark, scratch_dir):
     source = f"{scratch_dir}/ratings"
     folders = S.StreamFolders(f"{scratch_dir}/counts")
     _write_files(spark, RATINGS[:2], source, RATINGS_SCHEMA)
-    S.maintain_rating_counts(spark, source, folders, files_per_batch=1)
+    S.maintain_rating_counts(spark, source, folders, batch_bytes=1)
     _write_files(spark, RATINGS[2:], source, RATINGS_SCHEMA)
-    S.maintain_rating_counts(spark, source, folders, files_per_batch=1)
-    S.maintain_rating_counts(spark, source, folders, files_per_batch=1)
+    S.maintain_rating_counts(spark, source, folders, batch_bytes=1)
+    S.maintain_rating_counts(spark, source, folders, batch_bytes=1)
     batch = C.rating_level_counts(spark.createDataFrame(RATINGS, RATINGS_SCHEMA))
     assert _bag(S.current_rating_counts(spark, folders).collect()) == _bag(batch.collect())
 
@@ -105,7 +105,7 @@ def test_daily_counts_drop_rows_later_than_the_bound(spark, scratch_dir):
         _write_files(spark, [r], source, RATINGS_SCHEMA)
         time.sleep(0.02)
     folders = S.StreamFolders(f"{scratch_dir}/daily")
-    S.daily_rating_counts(spark, source, folders, lateness="2 days", files_per_batch=1)
+    S.daily_rating_counts(spark, source, folders, lateness="2 days", batch_bytes=1)
     got = {r.day.toordinal(): r.ratings for r in S.closed_daily_counts(spark, folders).collect()}
     first = F.date_from_unix_date(F.lit(base // day))
     d0 = spark.range(1).select(first).first()[0].toordinal()
@@ -120,10 +120,10 @@ def test_streaming_wiki_keeps_earliest_record_per_film(spark, scratch_dir):
     source = f"{scratch_dir}/wiki"
     folders = S.StreamFolders(f"{scratch_dir}/films")
     _write_files(spark, [rec(9, "late copy")], source, RECORD_SCHEMA)
-    S.maintain_clean_wiki(spark, source, folders, files_per_batch=1)
+    S.maintain_clean_wiki(spark, source, folders, batch_bytes=1)
     assert [r.title for r in S.current_wiki_films(spark, folders).collect()] == ["late copy"]
     _write_files(spark, [rec(3, "first page"), rec(12, "other")], source, RECORD_SCHEMA)
-    S.maintain_clean_wiki(spark, source, folders, files_per_batch=1)
+    S.maintain_clean_wiki(spark, source, folders, batch_bytes=1)
     got = S.current_wiki_films(spark, folders).collect()
     assert [(r.rec_ord, r.title, r.running_time) for r in got] == [(3, "first page", 90.0)]
 
@@ -133,12 +133,12 @@ def test_rating_count_stream_stopped_mid_way_does_not_double_count(spark, scratc
     source = f"{scratch_dir}/ratings"
     _write_files(spark, rows, source, RATINGS_SCHEMA, per_file=10)
     folders = S.StreamFolders(f"{scratch_dir}/counts")
-    query = S.maintain_rating_counts(spark, source, folders, files_per_batch=2, available_now=False)
+    query = S.maintain_rating_counts(spark, source, folders, batch_bytes=1, available_now=False)
     deadline = time.time() + 60
     while time.time() < deadline and not query.recentProgress:
         time.sleep(0.1)
     query.stop()
-    S.maintain_rating_counts(spark, source, folders, files_per_batch=2)
+    S.maintain_rating_counts(spark, source, folders, batch_bytes=1)
     batch = C.rating_level_counts(spark.createDataFrame(rows, RATINGS_SCHEMA))
     assert _bag(S.current_rating_counts(spark, folders).collect()) == _bag(batch.collect())
 
