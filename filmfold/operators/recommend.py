@@ -3,7 +3,9 @@
 A rating is explained by four parts: the mean of all ratings, the movie's
 appeal, the user's leniency, and how much users of the same taste like the movie
 beyond that. Tastes are clusters of users whose ratings deviate alike. Each part is
-a mean pulled towards zero, so few ratings move it little.
+a mean pulled towards zero, so few ratings move it little. Leniency and liking count
+as far as they explain a fifth of the ratings that they were not learned from: where
+users differ by chance alone, they fade out.
 
 As all users of one taste share one ranking of movies, suggestions come from
 walking down that ranking past what the user has seen. The work grows with the
@@ -26,7 +28,7 @@ from filmfold.session import fresh_dir
 #: Number of tastes, and of random directions that a user's deviations are projected on.
 TASTES, DIRECTIONS = 8, 16
 #: Ratings that weigh as much as the assumption of no deviation.
-APPEAL_WEIGHT, LENIENCY_WEIGHT, LIKING_WEIGHT = 5, 25, 100
+APPEAL_WEIGHT, LENIENCY_WEIGHT, LIKING_WEIGHT = 5, 25, 25
 
 
 class Tastes(NamedTuple):
@@ -39,7 +41,14 @@ class Tastes(NamedTuple):
 
 
 def _pulled(deviation: Column, weight: int) -> Column:
-    return F.sum(deviation) / (F.count(F.lit(1)) + weight)
+    """Mean of the non-NULL deviations, pulled towards zero."""
+    return F.coalesce(F.sum(deviation), F.lit(0.0)) / (F.count(deviation) + weight)
+
+
+def _explained(part: str) -> Column:
+    """How much of a part the ratings confirm, from 0 to 1."""
+    slope = F.try_divide(F.sum(F.col("rest") * F.col(part)), F.sum(F.col(part) * F.col(part)))
+    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(slope, F.lit(0.0))))
 
 
 def learn_tastes(ratings: DataFrame) -> Tastes | None:
@@ -55,20 +64,28 @@ def learn_tastes(ratings: DataFrame) -> Tastes | None:
         return spark.read.parquet(f"{work}/{name}")
 
     movies = stored(ratings.groupBy("movieId").agg(_pulled(F.col("rating") - mean, APPEAL_WEIGHT).alias("appeal")), "movies")
-    rest = ratings.join(movies, "movieId").select("userId", "movieId", (F.col("rating") - mean - F.col("appeal")).alias("rest"))
-
-    bits = F.xxhash64("movieId")
-    signs = [F.when(bits.bitwiseAND(1 << i) == 0, 1).otherwise(-1) for i in range(DIRECTIONS)]
-    profile = F.array(*[F.sum(F.col("rest") * s) - F.avg("rest") * F.sum(s) for s in signs])
-    profiles = stored(rest.groupBy("userId").agg(_pulled(F.col("rest"), LENIENCY_WEIGHT).alias("leniency"),
+    held_out = F.pmod(F.xxhash64("userId", "movieId"), F.lit(5)) == 0
+    rest = ratings.join(movies, "movieId").select(
+        "userId", "movieId", (F.col("rating") - mean - F.col("appeal")).alias("rest"), held_out.alias("held_out"))
+
+    bits, learned = F.xxhash64("movieId"), F.when(~F.col("held_out"), F.col("rest"))
+    signs = [F.when(F.col("held_out"), 0).when(bits.bitwiseAND(1 << i) == 0, 1).otherwise(-1) for i in range(DIRECTIONS)]
+    usual = F.coalesce(F.avg(learned), F.lit(0.0))
+    profile = F.array(*[F.sum(F.col("rest") * s) - usual * F.sum(s) for s in signs])
+    profiles = stored(rest.groupBy("userId").agg(_pulled(learned, LENIENCY_WEIGHT).alias("leniency"),
                                                  array_to_vector(profile).alias("profile")), "profiles")
     directions = Normalizer(inputCol="profile", outputCol="features").transform(profiles)
-    clusters = KMeans(k=TASTES, seed=1, maxIter=10, predictionCol="taste").fit(directions)
+    # The row solver also takes fewer different users than tastes.
+    clusters = KMeans(k=TASTES, seed=1, maxIter=10, solver="row", predictionCol="taste").fit(directions)
     users = stored(clusters.transform(directions).select("userId", "leniency", "taste"), "users")
 
-    likings = rest.join(users, "userId").groupBy("taste", "movieId").agg(
-        _pulled(F.col("rest") - F.col("leniency"), LIKING_WEIGHT).alias("liking"))
-    return Tastes(mean, movies, users, stored(likings, "likings"))
+    of_users = rest.join(users, "userId")
+    likings = stored(of_users.filter("NOT held_out").groupBy("taste", "movieId").agg(
+        _pulled(F.col("rest") - F.col("leniency"), LIKING_WEIGHT).alias("liking")), "likings")
+    leniency, liking = (of_users.filter("held_out").join(likings, ["taste", "movieId"], "left")
+                        .agg(_explained("leniency"), _explained("liking")).first())
+    return Tastes(mean, movies, users.withColumn("leniency", F.col("leniency") * leniency),
+                  likings.withColumn("liking", F.col("liking") * liking))
 
 
 def predict(model: Tastes, pairs: DataFrame) -> DataFrame:

@@ -161,6 +161,11 @@ RATING_GROUP_COUNTS_SQL = """
 SELECT movieId, rating, count(*) AS count FROM ratings WHERE rating IS NOT NULL GROUP BY movieId, rating
 """
 
+CURRENT_RATINGS_SQL = """
+SELECT userId, movieId, rating, "timestamp" FROM ratings WHERE rating IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY userId, movieId ORDER BY "timestamp" DESC NULLS LAST, rating DESC) = 1
+"""
+
 DUPLICATE_RATING_ROWS_SQL = """
 SELECT userId, movieId, rating, "timestamp", count(*) AS copies
 FROM ratings GROUP BY userId, movieId, rating, "timestamp" HAVING count(*) >= 2

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filmfold.operators.recommend import learn_tastes, predict, suggest
 from filmfold.plans import catalog as C
+from filmfold.plans.rating_jobs import CURRENT_RATINGS_SQL
 from filmfold.session import fresh_dir
 
 
@@ -46,3 +47,17 @@ def rating_prediction_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.agg(F.count(F.lit(1)).alias("test_rows"),
                       *[F.sqrt(F.avg(F.pow(F.col("rating") - F.col(by), 2))).alias(error)
                         for by, error in (("mean_rating", "mean_error"), ("predicted", "model_error"))])
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----------
+
+MOVIE_MEAN_ERROR_SQL = f"""
+WITH current AS ({CURRENT_RATINGS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY "timestamp" DESC, movieId DESC) = 1
+                AND count(*) OVER (PARTITION BY userId) > 1 AS is_test
+      FROM current WHERE "timestamp" IS NOT NULL),
+m AS (SELECT movieId, avg(rating) AS mean FROM r WHERE NOT is_test GROUP BY movieId)
+SELECT count(*) AS test_rows,
+       sqrt(avg((rating - coalesce(mean, (SELECT avg(rating) FROM r WHERE NOT is_test))) ** 2)) AS mean_error
+FROM r LEFT JOIN m USING (movieId) WHERE is_test
+"""
