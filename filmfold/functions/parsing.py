@@ -33,8 +33,8 @@ MONEY_GROUPED_FORM = r"\$\s*\d{1,3}(?:[,\.]\d{3})+(?!\s[mb]illion)"
 # Leftmost match of either form, word form first at the same position.
 MONEY_EITHER = f"(?iU)(?:{MONEY_WORD_FORM}|{MONEY_GROUPED_FORM})"
 
-_WORD_NUMBER_NOISE = r"(?U)\$|\s|[a-zA-Z]"
-_GROUPED_NOISE = r"(?U)[\$,\s]"
+_AMOUNT = r"(?U)\d+\.?\d*"
+_GROUPED_AMOUNT = r"(?U)\d.*"
 _WORD_SUFFIX = r"(?i)[mb]illi?on$"
 
 
@@ -72,10 +72,10 @@ def money_value(tok: str) -> str:
     its "$" and commas and is read as a decimal, so "$1.234" is 1.234 and
     "$1.234.567" (several points) is NULL.
     """
-    word_number = f"try_cast(regexp_replace({tok}, {raw(_WORD_NUMBER_NOISE)}, '') AS DOUBLE)"
+    word_number = f"try_cast(regexp_substr({tok}, {raw(_AMOUNT)}) AS DOUBLE)"
     scale = (f"CASE WHEN contains(lower({tok}), 'm') THEN CAST(1000000 AS DOUBLE) "
              f"ELSE CAST(1000000000 AS DOUBLE) END")
-    grouped_number = f"try_cast(regexp_replace({tok}, {raw(_GROUPED_NOISE)}, '') AS DOUBLE)"
+    grouped_number = f"try_cast(replace(regexp_substr({tok}, {raw(_GROUPED_AMOUNT)}), ',', '') AS DOUBLE)"
     return (f"CASE WHEN {tok} IS NULL THEN CAST(NULL AS DOUBLE) "
             f"WHEN {tok} RLIKE {raw(_WORD_SUFFIX)} THEN {word_number} * {scale} "
             f"ELSE {grouped_number} END")

@@ -170,15 +170,9 @@ def film_free_text(films: DataFrame) -> DataFrame:
         (BOX_OFFICE_KEY, "box_office"), (BUDGET_KEY, "budget"), (RELEASE_DATE_KEY, "release_date"), (RUNNING_TIME_KEY, "running_time"))])
 
 
-def typed_film_columns(films: DataFrame) -> DataFrame:
-    """Project film records to typed film columns, synonyms resolved per field.
-
-    Free text is flattened, then matched, then converted, each in its own
-    projection, so every regular expression runs once per row and the
-    generated code of each step stays small.
-    """
-    lists = [out for _, out in LIST_FIELDS]
-    texts = films.selectExpr(
+def film_fields(films: DataFrame) -> DataFrame:
+    """The fields of film records that the typed columns need, synonyms resolved, free text flattened."""
+    return films.selectExpr(
         "imdb_id", "rec_ord",
         f"{string_value(field('url'))} AS url",
         f"{string_value(field(LINK_KEY))} AS imdb_link",
@@ -188,6 +182,16 @@ def typed_film_columns(films: DataFrame) -> DataFrame:
         f"{flattened_text(field(RELEASE_DATE_KEY))} AS release_date_text",
         f"{flattened_text(field(RUNNING_TIME_KEY))} AS running_time_text",
         *[f"{list_value(field(k))} AS {name(out)}" for k, out in LIST_FIELDS])
+
+
+def typed_film_columns(texts: DataFrame) -> DataFrame:
+    """Turn the free text of :func:`film_fields` into amounts, dates and minutes.
+
+    Free text is matched, then converted, each in its own projection, so
+    every regular expression runs once per row and the generated code of
+    each step stays small.
+    """
+    lists = [out for _, out in LIST_FIELDS]
     tokens = texts.selectExpr(
         "imdb_id", "rec_ord", "url", "imdb_link", "title", "running_time_text",
         f"{money_token(money_text('box_office_text'))} AS box_office_token",
@@ -228,17 +232,23 @@ def sparse_field_report(films: DataFrame, ratio: float = SPARSE_NULL_RATIO) -> D
 
 
 class WikiFilms:
-    """Cleaned films and the sparse-field report of the same deduplicated records.
+    """Cleaned films and the sparse-field report of the same pages.
 
-    Both are lazy DataFrames over one plan; the report is only built when asked for.
+    Both are lazy DataFrames; the report is only built when asked for. The films
+    keep just the fields they need before pages are deduplicated, so whole
+    records are not shuffled for them.
     """
 
-    def __init__(self, deduplicated: DataFrame):
-        self.deduplicated = deduplicated
+    def __init__(self, pages: DataFrame):
+        self.pages = pages
+
+    @cached_property
+    def deduplicated(self) -> DataFrame:
+        return first_per_film(self.pages)
 
     @cached_property
     def films(self) -> DataFrame:
-        return typed_film_columns(self.deduplicated)
+        return typed_film_columns(first_per_film(film_fields(self.pages)))
 
     @cached_property
     def sparse_fields(self) -> DataFrame:
@@ -252,7 +262,7 @@ def clean_wiki_films(records: DataFrame) -> WikiFilms:
     a film page with the same id. The output columns are fixed: fields the
     sparsity rule would drop are reported, never removed from this table.
     """
-    return WikiFilms(deduplicated_films(records))
+    return WikiFilms(with_imdb_id(film_records(records)))
 
 
 # --- metadata ------------------------------------------------------------------

@@ -16,7 +16,7 @@ from filmfold.functions.sql import key, raw
 from filmfold.functions.values import string_value, value_kind
 from filmfold.operators.profile import low_cardinality_columns, null_profile, stage_counts, value_counts
 from filmfold.operators.profile import source_agreement as measure_agreement
-from filmfold.operators.tables import differs
+from filmfold.operators.tables import differs, drop_implausible
 from filmfold.plans import catalog as C
 from filmfold.session import shared_dir
 
@@ -74,15 +74,24 @@ def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wiki_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows after each stage of the film cleaning and reconciliation."""
+    """Rows after each stage of the film cleaning and reconciliation.
+
+    Film pages are parsed once and checkpointed with the few columns that
+    later stages decide by.
+    """
+    shared_dir(spark)
     records = C.wiki_records(spark, data_dir)
-    cat = _catalog(spark, data_dir)
+    pages = (C.typed_film_columns(C.film_fields(C.with_imdb_id(C.film_records(records))))
+             .select("imdb_id", "rec_ord", "release_date").checkpoint())
+    films = C.first_per_film(pages)
+    metadata = C.clean_metadata(C.metadata_rows(spark, data_dir)).select("imdb_id", "release_date")
+    matched = C.matched_pairs(films, metadata)
     return stage_counts([
         ("raw", records),
-        ("film_records", C.film_records(records)),
-        ("distinct_films", cat.wiki.films),
-        ("matched", C.matched_pairs(cat.wiki.films, cat.metadata)),
-        ("movies", cat.movies),
+        ("film_records", pages),
+        ("distinct_films", films),
+        ("matched", matched),
+        ("movies", drop_implausible(matched, C.implausible())),
     ])
 
 

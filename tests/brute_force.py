@@ -4,7 +4,7 @@ It works record by record with the standard ``json`` and ``re`` modules,
 whose semantics (``\\s`` includes a non-breaking space, ``.`` stops only at
 a newline, leftmost-first alternation with backtracking) are the ones the
 cleaning grammar is written in. It is deliberately naive: no Spark, no
-shared code with the library beyond the configuration lists.
+shared code with the library.
 """
 
 from __future__ import annotations
@@ -13,7 +13,31 @@ import datetime as dt
 import json
 import re
 
-from filmfold.plans.catalog import ALT_TITLE_KEYS, LIST_FIELDS, SYNONYMS
+ALT_TITLE_KEYS = [
+    "Also known as", "Arabic", "Cantonese", "Chinese", "French", "Hangul", "Hebrew", "Hepburn", "Japanese", "Literally",
+    "Mandarin", "McCune-Reischauer", "Original title", "Polish", "Revised Romanization", "Romanized", "Russian",
+    "Simplified", "Traditional", "Yiddish",
+]
+# Keys that mean the same, by the name they are merged into; the first one present wins.
+SYNONYMS = {
+    "Composer(s)": ["Theme music composer", "Music by", "Composer(s)"],
+    "Country": ["Country of origin", "Country"],
+    "Director": ["Directed by", "Director"],
+    "Distributor": ["Distributed by", "Distributor"],
+    "Editor(s)": ["Edited by", "Editor(s)"],
+    "Producer(s)": ["Producer", "Produced by", "Producer(s)"],
+    "Production company(s)": ["Productioncompany ", "Productioncompanies ", "Production company(s)"],
+    "Release date": ["Released", "Release Date", "Original release", "Release date"],
+    "Running time": ["Length", "Running time"],
+    "Writer(s)": ["Written by", "Story by", "Screenplay by", "Screen story by", "Adaptation by", "Writer(s)"],
+}
+# Fields that hold lists, with their column names.
+LIST_FIELDS = [
+    ("Based on", "based_on"), ("Cinematography", "cinematography"), ("Composer(s)", "composers"), ("Country", "country"),
+    ("Director", "director"), ("Distributor", "distributor"), ("Editor(s)", "editors"), ("Language", "language"),
+    ("Producer(s)", "producers"), ("Production company(s)", "production_companies"), ("Starring", "starring"),
+    ("Writer(s)", "writers"),
+]
 
 _RANGE = re.compile(r"\$.*[-—–](?![a-z])")
 _CITATION = re.compile(r"\[\d+\]\s*")
@@ -90,10 +114,10 @@ def money(s, budget: bool = False):
         return None
     tok = m.group(0)
     if re.match(_WORD, tok, re.IGNORECASE):
-        number = float(re.sub(r"\$|\s|[a-zA-Z]", "", tok))
+        number = float(re.search(r"\d+\.?\d*", tok).group())
         return number * (10 ** 6 if "m" in tok.lower() else 10 ** 9)
     try:
-        return float(re.sub(r"\$|,|\s", "", tok))
+        return float(tok[re.search(r"\d", tok).start():].replace(",", ""))
     except ValueError:
         return None
 
