@@ -5,13 +5,16 @@ give spans that always stay. Looser patterns propose more: numbers with odd sepa
 with a written-out "at". Boosted trees score each proposal by its format and surroundings, and
 those above their kind's threshold are added. The trees are small nested conditions in the plan.
 
-The trees learn without hand labels: of the proposals from a bounded number of places, those that a
-strict pattern confirms are the good ones. The strict checks themselves are no features, so a
-proposal that only fails a check, like a mistyped card number, can still score high.
+The trees learn without hand labels. Spans that a strict pattern confirms are rewritten as people
+also write them, in forms that no strict pattern finds: these are the good ones. The others are
+proposals whose form tells that they are something else: plain runs of digits, parts of hex strings,
+dates, amounts. Made-up examples of both are always among them, so a corpus without numbers in
+strict form still teaches the loose ones.
 """
 
 from __future__ import annotations
 
+import random
 from typing import NamedTuple
 
 import numpy as np
@@ -33,13 +36,20 @@ STRICT = {
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 
 #: Loose proposals: addresses with "@", "(at)" or "[at]", and numbers of seven digits or more.
-LOOSE_ADDRESS = r"(?:(?<![^\s@])|\G)[^\s@]++(?:@|\x20?[(\[]at[)\]]\x20?)[^\s@]++"
-LOOSE_NUMBER = r"[+(]{0,2}[0-9](?:[\x20().-]{0,2}[0-9]){6,}+"
+#: Punctuation after an address is not part of it.
+LOOSE_ADDRESS = r"(?:(?<![^\s@])|\G)[^\s@]++(?:@|\x20?[(\[]at[)\]]\x20?)[^\s@]*[^\s@\p{Punct}]"
+#: A hex digit or underscore right after a number is taken along, to tell it from a number that stands apart.
+LOOSE_NUMBER = r"[+(]{0,2}[0-9](?:[\x20().-]{0,2}[0-9]){6,}+[A-Fa-f_]?+"
+#: Numbers that read as years, as an amount with separated thousands, or hold a date.
+FIGURE = (r"^(?:(?:19|20)[0-9]{2}[\x20().-]*+)++$|^[0-9]{1,3}([\x20.])[0-9]{3}(?:\1[0-9]{3})*+$"
+          r"|(?<![0-9])(?:19|20)[0-9]{2}[.-][01]?[0-9][.-][0-3]?[0-9](?![0-9])|(?<![0-9])[0-3]?[0-9][.-][0-3]?[0-9][.-](?:19|20)[0-9]{2}(?![0-9])")
 
 #: What the trees see of a proposal; the last tells whether a word like "phone" or "mail" stands before it.
-FEATURES = ("kind", "length", "digits", "dots", "gaps", "plus", "bracket", "apart", "named")
-#: Proposals that the trees learn from at most, and the share of right ones asked of a threshold.
+FEATURES = ("kind", "length", "digits", "dots", "gaps", "plus", "bracket", "apart", "figure", "named")
+#: Proposals of a corpus that the trees learn from at most, and the share of right ones asked of a threshold.
 TRAINING_SPANS, PRECISION = 20_000, 0.9
+#: Made-up examples of each form that the trees learn from besides.
+EXAMPLES = 300
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -103,12 +113,13 @@ class Model(NamedTuple):
         return total
 
 
-def strict_spans(text: Column) -> Column:
-    """Return ``start, kind, stop`` of every span that a strict pattern and its check confirm, sorted."""
+def strict_spans(text: Column, also: tuple[str, ...] = ()) -> Column:
+    """Return ``start, kind, stop`` of every span that a strict pattern and its check confirm, sorted; ``also`` names more fields of its match."""
     def of(i: int, kind: str) -> Column:
         maybe = F.contains(text, F.lit(HINTS[kind])) & (F.lit(True) if kind == "email" else F.regexp_like(text, F.lit("[0-9]")))
         good = F.filter(matches(text, STRICT[kind]), lambda m: _valid(kind, m["body"]))
-        return F.when(maybe, F.transform(good, lambda m: F.struct(m["start"].alias("start"), F.lit(i).alias("kind"), m["stop"].alias("stop"))))
+        return F.when(maybe, F.transform(good, lambda m: F.struct(m["start"].alias("start"), F.lit(i).alias("kind"), m["stop"].alias("stop"),
+                                                                    *(m[name].alias(name) for name in also))))
 
     return F.array_sort(F.flatten(F.array_compact(F.array(*(of(i, kind) for i, kind in enumerate(KINDS))))))
 
@@ -118,11 +129,18 @@ def proposals(text: Column) -> Column:
     def described(address: bool):
         def of(m: Column) -> Column:
             size, digits = F.length(m["body"]), F.length(_digits(m["body"]))
-            dots, flag = F.length(F.regexp_replace(m["body"], r"[^.]", "")), lambda c: c.cast("int")
+            # Of an address, only the dots after its "at" count.
+            dots = F.length(F.regexp_replace(m["body"], r"^.*(?:@|at[)\]])|[^.]" if address else "[^.]", ""))
+            flag = lambda c: c.cast("int")
             plus, bracket = m["body"].startswith("+"), F.contains(m["body"], F.lit("("))
-            kind = F.lit(0) if address else F.when((dots == 3) & (size - digits == 3), 1).when(~plus & ~bracket & (digits >= 12), 2).otherwise(3)
+            quad, fours = (F.regexp_like(m["body"], F.lit(p)) for p in (r"^[0-9]{1,3}(?:\x20?\.\x20?[0-9]{1,3}){3}$", "^[0-9]{4}"))
+            kind = F.lit(0) if address else F.when(quad, 1).when(fours & ~bracket & (digits >= 12), 2).otherwise(3)
+            apart = ~F.regexp_like(m["before"], F.lit(r"[\p{L}0-9_]$"))
+            if not address:
+                apart = apart & F.regexp_like(m["body"], F.lit("[0-9]$"))
+            figure = F.lit(False) if address else F.regexp_like(m["body"], F.lit(FIGURE))
             named = F.regexp_like(m["before"], F.lit(r"(?i)\b(?:e-?mail|phone|tel|call|fax|card|visa|address|ip|contact)\W*$"))
-            values = [kind, size, digits, dots, size - digits, flag(plus), flag(bracket), flag(F.regexp_like(m["before"], F.lit(r"(?:^|\s)$"))), flag(named)]
+            values = [kind, size, digits, dots, size - digits, flag(plus), flag(bracket), flag(apart), flag(figure), flag(named)]
             return F.struct(m["start"].alias("start"), m["stop"].alias("stop"), *(v.alias(n) for n, v in zip(FEATURES, values, strict=True)))
         return of
 
@@ -136,6 +154,64 @@ def _overlaps(span: Column, spans: Column) -> Column:
     return F.exists(spans, lambda s: (s["start"] < span["stop"]) & (span["start"] < s["stop"]))
 
 
+def _loosened(span: Column) -> Column:
+    """Rewrite a confirmed span in one of the forms that only loose patterns find, chosen by a hash of it."""
+    body, digits = span["body"], _digits(span["body"])
+    mistyped = F.concat(F.left(digits, F.length(digits) - 1), F.pmod(F.right(digits, F.lit(1)).cast("int") + 1, F.lit(10)).cast("string"))
+    grouped = lambda number, size, gap: F.regexp_replace(number, f"({'.' * size})(?=.)", f"$1{gap}")
+    national = F.right(digits, F.lit(10))
+    forms = {
+        "email": [*(F.replace(body, F.lit("@"), F.lit(at)) for at in ("(at)", "[at]", " (at) ", " [at] ", "\u00e9@"))],
+        "ip": [F.replace(body, F.lit("."), F.lit(dot)) for dot in (". ", " .")],
+        "card": [grouped(digits, 4, "."), grouped(digits, 4, "  "), grouped(mistyped, 4, " "), grouped(mistyped, 4, "-")],
+        "phone": [grouped(national, 2, " "), *(F.regexp_replace(national, "^(...)(...)(.+)$", form) for form in (
+            "($1) $2-$3", "1 ($1) $2-$3", "$1-$2-$3", "1-$1-$2-$3", "$1.$2.$3", "$1 $2 $3"))],
+    }
+    chosen = F.lit(None).cast("string")
+    for i, kind in enumerate(KINDS):
+        one = F.element_at(F.array(*forms[kind]), (F.pmod(F.xxhash64(body), F.lit(len(forms[kind]))) + 1).cast("int"))
+        chosen = F.when(span["kind"] == i, one).otherwise(chosen)
+    return chosen
+
+
+def labelled_proposals(df: DataFrame, key: str, text: str) -> DataFrame:
+    """Return the features of proposals with ``right``: 1 for rewritten confirmed spans, 0 for what has the form of something else.
+
+    Proposals that could be either are left out. Rows come in the order of a hash of their place.
+    """
+    body = F.coalesce(F.col(text), F.lit(""))
+    label = lambda span, right: F.struct(span["start"].alias("start"), *(span[name].alias(name) for name in FEATURES), F.lit(right).alias("right"))
+    snippet = lambda s: F.struct(s["kind"].alias("kind"), F.length(s["before"]).alias("at"), F.concat(s["before"], _loosened(s)).alias("text"))
+    rewritten = lambda s: F.transform(F.filter(proposals(s["text"]), lambda p: (p["stop"] > s["at"]) & (p["kind"] == s["kind"])), lambda p: label(p, 1))
+
+    def other(span: Column) -> Column:
+        number = (span["gaps"] == 0) | (span["apart"] == 0) | ((span["figure"] == 1) & (span["named"] == 0)) | ((span["kind"] == 1) & (span["gaps"] == 3))
+        return ~_overlaps(span, F.col("strict")) & F.when(span["kind"] == 0, span["dots"] == 0).otherwise(number)
+
+    rows = (df.filter(F.regexp_like(body, F.lit(r"[0-9@]|at[)\]]"))).select(F.col(key).alias("id"), body.alias("body"))
+            .withColumn("strict", strict_spans(F.col("body"), ("body", "before"))))
+    good = F.flatten(F.transform(F.transform("strict", snippet), rewritten))
+    bad = F.transform(F.filter(proposals(F.col("body")), other), lambda p: label(p, 0))
+    return (rows.select("id", F.posexplode(F.concat(good, bad)).alias("at", "span"))
+            .orderBy(F.xxhash64("id", "at"), "id", "at").select("span.*").select(*FEATURES, "right"))
+
+
+def examples(spark: SparkSession) -> DataFrame:
+    """Return made-up texts, ``id`` and ``text``, with personal data in strict form and with other numbers and words."""
+    chance = random.Random(3)
+    n = lambda size: str(chance.randrange(10 ** (size - 1), 10**size))
+    lines = []
+    for _ in range(EXAMPLES):
+        cue = chance.choice(("", "", "see ", "phone: ", "call "))
+        day, month, year = chance.randint(10, 28), chance.randint(10, 12), chance.randint(1950, 2049)
+        lines += [f"{cue}+1 ({n(3)}) {n(3)}-{n(4)}", f"name{n(3)}.{n(2)}@host{n(2)}.example.org", f"name{n(2)}@example.org",
+                  f"{n(2)}.{chance.randint(100, 255)}.{n(2)}.{n(2)}", f"{chance.randint(300, 999)}.{n(3)}.{n(2)}.{n(2)}",
+                  *(f"{n(16)}" for _ in range(10)), f"{cue}{n(chance.randint(7, 14))}", f"x{n(4)}-{n(4)}-{n(4)}", f"{n(8)}-{n(4)}-{n(4)}-{n(1)}b",
+                  f"{year}-{month}-{day} {n(2)}:{n(2)}", f"{day}.{month}.{year}", f"{year}-{year + 5}", f"{n(2)} {n(3)} {n(3)}", f"{n(1)}.{n(3)}.{n(3)}.{n(3)}",
+                  f"name{n(2)}@host", "look (at) this", f"meet [at] {n(2)}"]
+    return spark.range(1).select(F.posexplode(F.split(F.lit("\n".join(lines)), "\n")).alias("id", "text"))
+
+
 def _grow(x: np.ndarray, wrong: np.ndarray, weight: np.ndarray, depth: int) -> Tree | float:
     """Split where the squared error of the gradients falls most; leaves hold a damped Newton step."""
     best, split = 1e-9, None
@@ -153,7 +229,7 @@ def _grow(x: np.ndarray, wrong: np.ndarray, weight: np.ndarray, depth: int) -> T
 
 
 def fit(x: np.ndarray, right: np.ndarray, rounds: int = 15, depth: int = 2) -> Model:
-    """Boost trees on two thirds of the rows; on the rest, choose for each kind the lowest threshold that is precise enough."""
+    """Boost trees on two thirds of the rows; on the rest, choose for each kind the precise enough threshold of fewest mistakes."""
     check = np.arange(len(x)) % 3 == 0
     learn = ~check
     if not right[learn].any():
@@ -169,17 +245,13 @@ def fit(x: np.ndarray, right: np.ndarray, rounds: int = 15, depth: int = 2) -> M
     for kind in range(len(KINDS)):
         own = check & (x[:, 0] == kind)
         cuts = [t for t in np.unique(total[own]) if right[own & (total >= t)].mean() >= PRECISION]
-        thresholds.append(float(min(cuts, default=np.inf)))
+        thresholds.append(float(min(cuts, key=lambda t: ((total[own] >= t) != right[own]).sum(), default=np.inf)))
     return Model(start, [t for t in trees if isinstance(t, Tree)], tuple(thresholds))
 
 
 def train(df: DataFrame, key: str = "doc_id", text: str = "text", most: int = TRAINING_SPANS) -> Model:
-    """Learn from at most ``most`` proposals, taken over all texts in the order of a hash of their place."""
-    body = F.coalesce(F.col(text), F.lit(""))
-    spans = (df.filter(F.regexp_like(body, F.lit("[0-9@]"))).select(F.col(key).alias("id"), body.alias("body"))
-             .select("id", strict_spans(F.col("body")).alias("strict"), F.explode(proposals(F.col("body"))).alias("span")))
-    rows = (spans.select("id", "span.*", _overlaps(F.col("span"), F.col("strict")).cast("int").alias("right"))
-            .orderBy(F.xxhash64("id", "start", "stop"), "id", "start", "stop").select(*FEATURES, "right").limit(most).collect())
+    """Learn from made-up examples and at most ``most`` proposals, taken over all texts in the order of a hash of their place."""
+    rows = labelled_proposals(examples(df.sparkSession), "id", "text").collect() + labelled_proposals(df, key, text).limit(most).collect()
     table = np.array(rows, float).reshape(-1, len(FEATURES) + 1)
     return fit(table[:, :-1], table[:, -1] > 0)
 

@@ -225,6 +225,28 @@ def test_strict_spans_match_plain_patterns(spark):
         assert set(r.strict) <= set(r.spans)
 
 
+def _added(spark, texts):
+    """Return for each text the kinds and bodies that only the loose patterns find."""
+    df = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    found = {r.doc_id: [(pii.KINDS[s.kind], texts[r.doc_id][s.start:s.stop]) for s in r.spans if s not in r.strict]
+             for r in pii.find_spans(df, pii.train(df)).collect()}
+    return [found[i] for i in range(len(texts))]
+
+
+def test_loose_forms_are_added_however_common(spark):
+    rnd = random.Random(4)
+    # Made-up numbers and addresses.
+    n = lambda size: str(rnd.randrange(10 ** (size - 1), 10**size))
+    loose = [("phone", f"({n(3)}) 555-{n(4)}") for _ in range(300)]
+    loose += [("phone", "988-555-2485"), ("phone", "988.555.2485"), ("phone", "06 12 34 56 78"), ("card", "4387.5130.3523.7269"),
+              ("card", "4387 5130 3523 7268"), ("email", "john (at) example.com"), ("ip", "192. 168. 10. 17")]
+    others = ["4387513035237268", "98855524", "2024-01-15 10:30", "1990-1995", "12.345.678", "8fa3512345678bc", "12345678-1234-1234-8abc",
+              "300.400.500.600", "look (at) this", "name@host"]
+    got = _added(spark, [f"we said {body}, then" for _, body in loose] + [f"we said {body} then" for body in others])
+    assert [x for x in zip(loose, got) if [x[0]] != x[1]] == []
+    assert [x for x in zip(others, got[len(loose):]) if x[1]] == []
+
+
 # --- URLs
 
 def test_longest_rule_decides(spark):
