@@ -37,7 +37,7 @@ HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 
 #: Loose proposals: addresses with "@", "(at)" or "[at]", and numbers of seven digits or more.
 #: Punctuation after an address is not part of it.
-LOOSE_ADDRESS = r"(?:(?<![^\s@])|\G)[^\s@]++(?:@|\x20?[(\[]at[)\]]\x20?)[^\s@]*[^\s@\p{Punct}]"
+LOOSE_ADDRESS = r"(?:(?<![^\s@(\[])|\G)[^\s@(\[]++(?:@|\x20?[(\[]at[)\]]\x20?)[^\s@]*[^\s@\p{Punct}]"
 #: A hex digit or underscore right after a number is taken along, to tell it from a number that stands apart.
 LOOSE_NUMBER = r"[+(]{0,2}[0-9](?:[\x20().-]{0,2}[0-9]){6,}+[A-Fa-f_]?+"
 #: Numbers that read as years, as an amount with separated thousands, or hold a date.
@@ -138,9 +138,10 @@ def proposals(text: Column) -> Column:
             apart = ~F.regexp_like(m["before"], F.lit(r"[\p{L}0-9_]$"))
             if not address:
                 apart = apart & F.regexp_like(m["body"], F.lit("[0-9]$"))
+            gaps = F.length(F.regexp_replace(m["body"], "[0-9A-Fa-f_]", ""))
             figure = F.lit(False) if address else F.regexp_like(m["body"], F.lit(FIGURE))
             named = F.regexp_like(m["before"], F.lit(r"(?i)\b(?:e-?mail|phone|tel|call|fax|card|visa|address|ip|contact)\W*$"))
-            values = [kind, size, digits, dots, size - digits, flag(plus), flag(bracket), flag(apart), flag(figure), flag(named)]
+            values = [kind, size, digits, dots, gaps, flag(plus), flag(bracket), flag(apart), flag(figure), flag(named)]
             return F.struct(m["start"].alias("start"), m["stop"].alias("stop"), *(v.alias(n) for n, v in zip(FEATURES, values, strict=True)))
         return of
 
@@ -206,7 +207,7 @@ def examples(spark: SparkSession) -> DataFrame:
         day, month, year = chance.randint(10, 28), chance.randint(10, 12), chance.randint(1950, 2049)
         lines += [f"{cue}+1 ({n(3)}) {n(3)}-{n(4)}", f"name{n(3)}.{n(2)}@host{n(2)}.example.org", f"name{n(2)}@example.org",
                   f"{n(2)}.{chance.randint(100, 255)}.{n(2)}.{n(2)}", f"{chance.randint(300, 999)}.{n(3)}.{n(2)}.{n(2)}",
-                  *(f"{n(16)}" for _ in range(10)), f"{cue}{n(chance.randint(7, 14))}", f"x{n(4)}-{n(4)}-{n(4)}", f"{n(8)}-{n(4)}-{n(4)}-{n(1)}b",
+                  *(f"{n(16)}" for _ in range(10)), f"{cue}{n(chance.randint(7, 14))}", f"x{n(4)}-{n(4)}-{n(4)}", f"{n(8)}-{n(4)}-{n(4)}-{n(1)}b", f"{n(1)}fa{n(10)}bc",
                   f"{year}-{month}-{day} {n(2)}:{n(2)}", f"{day}.{month}.{year}", f"{year}-{year + 5}", f"{n(2)} {n(3)} {n(3)}", f"{n(1)}.{n(3)}.{n(3)}.{n(3)}",
                   f"name{n(2)}@host", "look (at) this", f"meet [at] {n(2)}"]
     return spark.range(1).select(F.posexplode(F.split(F.lit("\n".join(lines)), "\n")).alias("id", "text"))

@@ -247,6 +247,13 @@ def test_loose_forms_are_added_however_common(spark):
     assert [x for x in zip(others, got[len(loose):]) if x[1]] == []
 
 
+def test_written_out_at_needs_no_spaces(spark):
+    # Made-up addresses.
+    forms = ["john(at)example.com", "john[at]example.com", "john (at) example.com", "john [at] example.com"]
+    got = _added(spark, [f"Write to {form}." for form in forms] + [f"Write ({form})" for form in forms])
+    assert got == [[("email", form)] for form in forms * 2]
+
+
 # --- URLs
 
 def test_longest_rule_decides(spark):
