@@ -176,7 +176,7 @@ def encode(texts: pa.Array, path: str) -> pa.ListArray:
 
 
 @lru_cache(maxsize=2)
-def _token_bytes(path: str) -> list[bytes]:
+def token_bytes(path: str) -> list[bytes]:
     """List the bytes of each token. Vocabulary files write bytes as letters: printable ones as themselves, others from U+0100."""
     tokenizer = load(path)
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -189,7 +189,7 @@ def _token_bytes(path: str) -> list[bytes]:
 
 def decode(ids: pa.ListArray, path: str) -> pa.Array:
     """Return the text of each list of ids; added tokens are written out, broken characters replaced."""
-    table, flat, ends = _token_bytes(path), ids.values.to_numpy().tolist(), ids.offsets.to_numpy()
+    table, flat, ends = token_bytes(path), ids.values.to_numpy().tolist(), ids.offsets.to_numpy()
     return pa.array([b"".join([table[i] for i in flat[a:b]]).decode("utf-8", "replace")
                      for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
 
