@@ -33,14 +33,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from filmfold.llm.batches import by_bytes, free_name, runs
+from filmfold.llm.batches import BATCH_BYTES, by_bytes, free_name, runs
 from filmfold.llm.tokens import default_tokenizer, token_bytes
 from filmfold.session import fresh_dir
 
 #: Documents of a block, at most; a document's number in its block takes 16 bits.
 BLOCK_DOCS = 1 << 16
 #: Postings after which a block is closed.
-BLOCK_POSTINGS = 2_000_000
+BLOCK_POSTINGS = 1_000_000
 
 _LOOSE_SPACE = re.compile(r"\A | (?:\s|\Z)")
 #: White space, a word, and whatever follows without a space; white space at the text's end stays with its word.
@@ -63,7 +63,7 @@ def _piece_bytes(model) -> list[bytes]:
 class Aligner:
     """Encodes and aligns distinct pieces once; holds up to ``most`` of them."""
 
-    def __init__(self, path_a: str, path_b: str, most: int = 300_000):
+    def __init__(self, path_a: str, path_b: str, most: int = 150_000):
         os.environ.setdefault("RAYON_NUM_THREADS", "2")
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
@@ -91,7 +91,9 @@ class Aligner:
 
     def _encode(self, new: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
         """Encode pieces with both tokenizers, and tell which ones both give back byte by byte."""
-        a = [x.ids for x in self._a.encode_batch_fast([f" {w}" for w in new], add_special_tokens=False)]
+        # The library's own results take far more memory than the ids, so few are held at once.
+        a = [x.ids for i in range(0, len(new), 5000)
+             for x in self._a.encode_batch_fast([f" {w}" for w in new[i:i + 5000]], add_special_tokens=False)]
         b = self._b.encode(new, num_threads=1)
         given = [f" {w}".encode() for w in new]
         return a, b, np.array([b"".join([self._bytes_a[i] for i in x]) == g == b"".join([self._bytes_b[i] for i in y])
@@ -237,7 +239,7 @@ def build_index(df: DataFrame, path_a: str, path_b: str, key: str = "doc_id", te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, block, n_docs, postings = _aligner(path_a, path_b), TaskContext.get().partitionId() << 32, 0, 0
         held, times = [], []
-        for batch in by_bytes(batches, text):
+        for batch in by_bytes(batches, text, BATCH_BYTES // 2):
             if n_docs + batch.num_rows > BLOCK_DOCS or postings > BLOCK_POSTINGS:
                 yield from planes(held, times, block, n_docs)
                 held, times, block, n_docs, postings = [], [], block + 1, 0, 0
