@@ -16,7 +16,8 @@ from filmfold.plans import movie_jobs as M
 from filmfold.plans import wiki_jobs as W
 from filmfold.plans.rating_jobs import CURRENT_RATINGS_SQL
 from filmfold.sources.readers import METADATA_SCHEMA, RATINGS_SCHEMA, RECORD_SCHEMA
-from filmfold.sources.sinks import append_table, embedded_derby, read_table
+from filmfold.sources.deliveries import append_table
+from filmfold.sources.sinks import embedded_derby, read_table
 from filmfold.streaming import incremental as S
 
 

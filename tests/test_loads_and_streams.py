@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from filmfold.plans import catalog as C
 from filmfold.sources import batched
 from filmfold.sources.readers import RATINGS_SCHEMA, RECORD_SCHEMA
-from filmfold.sources.sinks import append_table, embedded_derby, read_csv, read_table, write_csv
+from filmfold.sources.deliveries import append_table
+from filmfold.sources.sinks import embedded_derby, read_csv, read_table, write_csv
 from filmfold.streaming import incremental as S
 
 RATINGS = [(1, 10, 4.0, 1_000_000_000), (2, 10, 0.5, 1_000_000_100), (1, 20, None, None),
