@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from filmfold.functions.sql import name
 from filmfold.functions.values import bind
+from filmfold.sources.scan import csv_records, json_array_objects
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("rec_ord", T.LongType()),
@@ -84,20 +85,16 @@ def read_json_array_records(spark: SparkSession, path: str) -> DataFrame:
 
     ``rec_ord`` is ``file_number * 2**32 + position``: files are numbered in
     path order and records keep their position in the array, so ``rec_ord``
-    follows the scrape order across files (with gaps). A JSON array is not
-    splittable, so each file is parsed by one task; deliver large scrapes as
-    many files or as JSON Lines.
+    follows the scrape order across files (with gaps). Several tasks share a large file.
     """
-    raw = (spark.read.option("wholetext", True).text(path)
-           .select(F.input_file_name().alias("file"), "value"))
+    objects = json_array_objects(spark, path)
     # One row per input file, numbered in path order; the join against it is
     # left to adaptive execution, which broadcasts it only once measured.
-    files = raw.select("file").distinct().select(
+    files = spark.read.text(path).select(F.col("_metadata.file_path").alias("file")).distinct().select(
         "file", F.row_number().over(Window.orderBy("file")).cast("bigint").alias("file_no"))
-    exploded = raw.select("file", F.posexplode(F.from_json("value", "array<string>")).alias("pos", "obj"))
-    return (exploded.join(files, "file")
-            .select((F.col("file_no") * F.lit(1 << 32) + F.col("pos")).alias("rec_ord"),
-                    parse_record("obj").alias("rec")))
+    return (objects.join(files, "file")
+            .select((F.col("file_no") * F.lit(1 << 32) + F.col("record")).alias("rec_ord"),
+                    parse_record("value").alias("rec")))
 
 
 def read_metadata(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -111,19 +108,16 @@ def read_metadata(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 
 def read_text_csv(spark: SparkSession, path: str, schema: T.StructType,
                   null_tokens: tuple[str, ...] = CSV_NULL_TOKENS) -> DataFrame:
-    """Read a headed CSV with free text and corrupt rows, all columns text.
+    """Read headed CSV files with free text and corrupt rows, all columns text.
 
-    Quoted fields may span lines, so files are parsed whole (one task per
-    file); deliver large inputs as many files. Common missing-value tokens
-    become NULL.
+    Quoted fields may span lines; several tasks share a large file all the same.
+    Columns go by position, and missing ones are NULL. Common missing-value tokens become NULL.
     """
-    df = (spark.read.schema(schema)
-          .option("header", True).option("multiLine", True)
-          .option("escape", '"').option("mode", "PERMISSIVE")
-          .csv(path))
-    return df.select([
-        F.when(F.col(c).isin(list(null_tokens)), F.lit(None)).otherwise(F.col(c)).alias(c)
-        for c in df.columns])
+    rows = csv_records(spark, path).filter("record > 0").withColumn("value", F.regexp_replace("value", r"\r$", "")).filter("value <> ''")
+    parsed = rows.select(F.from_csv("value", schema.simpleString().removeprefix("struct<").removesuffix(">").replace(":", " "), {"escape": '"'}).alias("row"))
+    return parsed.select([
+        F.when(F.col("row")[c].isin(list(null_tokens)), F.lit(None)).otherwise(F.col("row")[c]).alias(c)
+        for c in schema.names])
 
 
 def read_ratings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
