@@ -15,6 +15,7 @@ strict form still teaches the loose ones.
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -52,22 +53,41 @@ TRAINING_SPANS, PRECISION = 20_000, 0.9
 EXAMPLES = 300
 
 
+#: Items of an array that are gone through at once.
+CHUNK = 64
+
+
+def running(items: Column, first: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Return ``step(last, item)`` for each item, where ``last`` is the result for the item before and starts as ``first``.
+
+    Appending copies an array, so results are gathered in chunks: time stays near to proportional for very long arrays.
+    """
+    last = lambda done: F.element_at(done, -1)
+    through = lambda chunk, start: F.aggregate(chunk, F.array(start), lambda done, item: F.array_append(done, step(last(done), item)))
+
+    def whole(items: Column) -> Column:
+        numbers = F.when(F.size(items) > 0, F.sequence(F.lit(0), ((F.size(items) - 1) / CHUNK).cast("int"))).otherwise(F.array().cast("array<int>"))
+        chunks = F.aggregate(F.transform(numbers, lambda k: F.slice(items, k * CHUNK + 1, CHUNK)), F.array(F.array(first)),
+                             lambda done, chunk: F.array_append(done, through(chunk, last(last(done)))))
+        return F.flatten(F.transform(chunks, lambda c: F.slice(c, F.lit(2), F.size(c))))  # the first of each is where it started
+
+    # As the parameter of a function, the items are worked out once and not again for each chunk.
+    return F.flatten(F.transform(F.array(items), whole))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Return ``start, stop, body`` of each match, in characters, and the text just ``before``; leftmost first, not overlapping."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    pairs = F.zip_with(found, between, lambda body, before: F.struct(body.alias("body"), before.alias("before")))
-    spans = "array<struct<start:int,stop:int,body:string,before:string>>"
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(spans).alias("spans"))
+    # One piece more than matches: the rest after the last.
+    pairs = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)), lambda body, before: F.struct(
+        F.length(before).alias("gap"), F.length(body).alias("size"), body.alias("body"), F.right(before, F.lit(24)).alias("before")))
 
-    def place(total: Column, pair: Column) -> Column:
-        start = total["at"] + F.length(pair["before"])
-        stop = start + F.length(pair["body"])
-        span = F.struct(start.alias("start"), stop.alias("stop"), pair["body"].alias("body"), F.right(pair["before"], F.lit(24)).alias("before"))
-        return F.struct(stop.alias("at"), F.array_append(total["spans"], span).alias("spans"))
+    def place(last: Column, pair: Column) -> Column:
+        start = last["stop"] + pair["gap"]
+        return F.struct(start.alias("start"), (start + pair["size"]).alias("stop"), pair["body"].alias("body"), pair["before"].alias("before"))
 
-    # One piece more than matches: the rest after the last, which ``zip_with`` pairs with null.
-    return F.aggregate(F.filter(pairs, lambda p: p["body"].isNotNull()), first, place, lambda total: total["spans"])
+    return running(pairs, F.struct(F.lit(0).alias("start"), F.lit(0).alias("stop"), F.lit("").alias("body"), F.lit("").alias("before")), place)
 
 
 def _digits(body: Column) -> Column:
@@ -151,8 +171,23 @@ def proposals(text: Column) -> Column:
         F.when(F.regexp_like(text, F.lit("[0-9]")), F.transform(matches(text, LOOSE_NUMBER), described(False))))))
 
 
-def _overlaps(span: Column, spans: Column) -> Column:
-    return F.exists(spans, lambda s: (s["start"] < span["stop"]) & (span["start"] < s["stop"]))
+def apart_from(proposed: Column, strict: Column) -> Column:
+    """Return the proposed spans that overlap no strict one.
+
+    Both are gone through in the order of their starts, forwards for how far strict spans reach and backwards for where the next begins.
+    """
+    event = lambda span, at: F.struct(span["start"].alias("start"), at.alias("at"), span["stop"].alias("stop"))
+    # Strict spans have place -1, so they come first among equal starts.
+    events = F.array_sort(F.concat(F.transform(strict, lambda s: event(s, F.lit(-1))), F.transform(proposed, event)))
+
+    def free(events: Column) -> Column:
+        reach = running(events, F.lit(0), lambda last, e: F.when(e["at"] < 0, F.greatest(last, e["stop"])).otherwise(last))
+        following = F.reverse(running(F.reverse(events), F.lit(2**31 - 1), lambda last, e: F.when(e["at"] < 0, e["start"]).otherwise(last)))
+        found = F.filter(F.arrays_zip(events.alias("event"), reach.alias("reach"), following.alias("following")), lambda x: (
+            (x["event"]["at"] >= 0) & (x["reach"] <= x["event"]["start"]) & (x["following"] >= x["event"]["stop"])))
+        return F.transform(found, lambda x: F.element_at(proposed, x["event"]["at"] + 1))
+
+    return F.when((F.size(strict) == 0) | (F.size(proposed) == 0), proposed).otherwise(F.flatten(F.transform(F.array(events), free)))
 
 
 def _loosened(span: Column) -> Column:
@@ -187,12 +222,12 @@ def labelled_proposals(df: DataFrame, key: str, text: str) -> DataFrame:
 
     def other(span: Column) -> Column:
         number = (span["gaps"] == 0) | (span["apart"] == 0) | ((span["figure"] == 1) & (span["named"] == 0)) | ((span["kind"] == 1) & (span["gaps"] == 3))
-        return ~_overlaps(span, F.col("strict")) & F.when(span["kind"] == 0, span["dots"] == 0).otherwise(number)
+        return F.when(span["kind"] == 0, span["dots"] == 0).otherwise(number)
 
     rows = (df.filter(F.regexp_like(body, F.lit(r"[0-9@]|at[)\]]"))).select(F.col(key).alias("id"), body.alias("body"))
-            .withColumn("strict", strict_spans(F.col("body"), ("body", "before"))))
+            .withColumns({"strict": strict_spans(F.col("body"), ("body", "before")), "proposed": F.filter(proposals(F.col("body")), other)}))
     good = F.flatten(F.transform(F.transform("strict", snippet), rewritten))
-    bad = F.transform(F.filter(proposals(F.col("body")), other), lambda p: label(p, 0))
+    bad = F.transform(apart_from(F.col("proposed"), F.col("strict")), lambda p: label(p, 0))
     return (rows.select("id", F.posexplode(F.concat(good, bad)).alias("at", "span"))
             .orderBy(F.xxhash64("id", "at"), "id", "at").select("span.*").select(*FEATURES, "right"))
 
@@ -263,20 +298,21 @@ def find_spans(df: DataFrame, model: Model, key: str = "doc_id", text: str = "te
     ``spans`` holds the strict spans and the proposals that the model adds; these never overlap a
     strict one. ``kind`` counts from 0 in ``KINDS``. Null texts have no spans.
     """
-    rows = df.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("body")).withColumn("strict", strict_spans(F.col("body")))
+    rows = df.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("body")).withColumn("strict", strict_spans(F.col("body")))
     kept = [(i, t) for i, t in enumerate(model.thresholds) if np.isfinite(t)]
     if not kept:
-        return rows.select(key, "strict", F.col("strict").alias("spans"))
+        return rows.select(F.col("id").alias(key), "strict", F.col("strict").alias("spans"))
 
     def good(span: Column) -> Column:
         limit = F.lit(np.inf)
         for i, t in kept:
             limit = F.when(span["kind"] == i, F.lit(t)).otherwise(limit)
-        return ~_overlaps(span, F.col("strict")) & (model.score(span) >= limit)
+        return model.score(span) >= limit
 
-    added = F.transform(F.filter(proposals(F.col("body")), good),
+    rows = rows.withColumn("proposed", F.filter(proposals(F.col("body")), good))
+    added = F.transform(apart_from(F.col("proposed"), F.col("strict")),
                         lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["stop"].alias("stop")))
-    return rows.select(key, "strict", F.array_sort(F.concat("strict", added)).alias("spans"))
+    return rows.select(F.col("id").alias(key), "strict", F.array_sort(F.concat("strict", added)).alias("spans"))
 
 
 def document_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,5 +321,7 @@ def document_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_spans(documents, train(documents))
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1), s["start"].cast("string"), s["stop"].cast("string"))), ",")
-    counts = [F.size(F.filter("strict", lambda s, i=i: s["kind"] == i)).cast("bigint").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    # The function has one parameter: a second would be given the span's place in the array.
+    count = lambda i: F.size(F.filter("strict", lambda s: s["kind"] == i)).cast("bigint")
+    counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(written(F.col("strict")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
