@@ -67,6 +67,22 @@ def merged_value(rec: str, sources: Sequence[str]) -> str:
     return first_present(rec, sources)
 
 
+def rename_precedence(renames: Sequence[tuple[str, str]]) -> dict[str, list[str]]:
+    """Turn renames, done one after another, into the rules of :func:`merge_synonyms`.
+
+    Each ``(old, new)`` moves the value of ``old``, if the record has it, to ``new`` and overwrites what is there. So
+    a later rename wins over an earlier one, and all of them over the key itself; a value that has moved moves on with
+    its new name. A name that only gives its value away keeps none.
+    """
+    held: dict[str, list[str]] = {}
+    for old, new in renames:
+        if old != new:
+            moved = held.get(old, [old])
+            held[new] = moved + [k for k in held.get(new, [new]) if k not in moved]
+            held[old] = []
+    return {key: sources for key, sources in held.items() if sources}
+
+
 def merge_synonyms(df: DataFrame, rules: dict[str, Sequence[str]], rec: str = "rec") -> DataFrame:
     """Resolve synonymous keys onto canonical keys inside the record map.
 

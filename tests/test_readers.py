@@ -41,7 +41,7 @@ def test_dirty_csv_reads_every_column_as_text(spark, scratch_dir):
     corrupt = ['Some prose', '', 'NA', '', '', '1990-01-02'] + [''] * 18
     with open(path, "w") as f:
         f.write(header + "\n" + ",".join(good) + "\n" + ",".join(corrupt) + "\n")
-    rows = read_metadata(spark, path, fmt="csv").collect()
+    rows = sorted(read_metadata(spark, path, fmt="csv").collect(), key=lambda r: r["id"])
     assert len(rows) == 2
     assert rows[0]["overview"] == "Two\nlines, quoted"
     assert rows[0]["id"] == "12" and rows[1]["id"] == "1990-01-02"
