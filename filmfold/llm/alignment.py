@@ -192,11 +192,15 @@ def unpack(bitmaps: pa.Array, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Index(NamedTuple):
-    """``documents``: key, ``block``, ``number``, ``groups`` and sizes. ``postings``: bitmaps of each block and pair."""
+    """``documents``: key, ``block``, ``number``, ``groups`` and sizes. ``postings``: bitmaps of each block and pair.
+
+    ``key`` is the name that the documents' key has here, which differs from its own if that clashes.
+    """
 
     documents: DataFrame
     postings: DataFrame
     size_b: int
+    key: str
 
 
 def build_index(df: DataFrame, path_a: str, path_b: str, key: str = "doc_id", text: str = "text") -> Index:
@@ -258,9 +262,9 @@ def build_index(df: DataFrame, path_a: str, path_b: str, key: str = "doc_id", te
     spark, folder = df.sparkSession, f"{fresh_dir(df.sparkSession, 'alignment')}/index"
     df.select(*dict.fromkeys([key, text])).mapInArrow(run, schema).write.parquet(folder)
     stored = spark.read.parquet(folder)
-    return Index(stored.filter("pair IS NULL").select(F.col(name).alias(key), "block", "number", "n_a", "n_b", "n_groups", "groups"),
+    return Index(stored.filter("pair IS NULL").select(name, "block", "number", "n_a", "n_b", "n_groups", "groups"),
                  stored.filter("pair IS NOT NULL").select("block", "n_docs", "pair", "documents", "links", "plane", "bitmap"),
-                 _aligner(path_a, path_b).size_b)
+                 _aligner(path_a, path_b).size_b, name)
 
 
 def pair_counts(index: Index) -> DataFrame:
@@ -300,7 +304,7 @@ def align_documents(df: DataFrame, path_a: str, path_b: str, key: str = "doc_id"
     zeros and empty ``groups``.
     """
     index = build_index(df, path_a, path_b, key, text)
-    return with_scores(index.documents, score_postings(index, pair_counts(index)))
+    return with_scores(index.documents, score_postings(index, pair_counts(index))).withColumnRenamed(index.key, key)
 
 
 def with_scores(documents: DataFrame, scores: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -21,7 +22,8 @@ def _nearest(queries, rows, k):
     found = []
     for q, _ in queries:
         if q in usable:
-            scores = [(-sum(a * b for a, b in zip(usable[q], v, strict=True)), i) for i, v in usable.items() if i != q and len(v) == len(usable[q])]
+            # Python's own sum corrects for rounding; plain additions do not.
+            scores = [(-reduce(lambda total, ab: total + ab[0] * ab[1], zip(usable[q], v, strict=True), 0.0), i) for i, v in usable.items() if i != q and len(v) == len(usable[q])]
             found += [(q, n, i, -s) for n, (s, i) in enumerate(sorted(scores)[:k], 1)]
     return found
 
@@ -152,7 +154,7 @@ def test_alignment_equals_whole_texts(spark):
     chance = random.Random(8)
     parts = [" ", "  ", "\n", "\r\n", "\t", "word", "Word", "don't", "é", "é", "123456", "<|endoftext|>", "</s>", "日本語", "　", "\xa0", "🙂", ";", "}\r", "▁", "\0", "a" * 300]
     texts = [None, "", " ", "\n", " a", "a ", "a  b", *("".join(chance.choices(parts, k=chance.randint(1, 30))) for _ in range(300)), "one two " * 5000]
-    df = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "block bigint, text string, n_a bigint").repartition(5)
+    df = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "block bigint, text string, number bigint").repartition(5)
     got = alignment.align_documents(df, default_tokenizer(), MODEL, key="block").collect()
     assert [tuple(r)[1:] for r in sorted(got)] == _aligned(texts)
     assert alignment.align_documents(df.limit(0), default_tokenizer(), MODEL, key="block").count() == 0
