@@ -9,6 +9,7 @@ different" or "missing survives the filter" in several of them).
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,14 +114,30 @@ def tail_rows(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
 
 
 def slice_rows(df: DataFrame, order_by: str, start: int, stop: int) -> DataFrame:
-    """Rows at zero-based positions ``start`` to ``stop - 1`` by ``order_by``.
+    """Rows at zero-based positions ``start`` to ``stop - 1`` by ``order_by``, NULLs first.
 
-    Planned as a top-``stop`` sort: every task keeps only its first ``stop``
-    rows, so memory is bounded by the slice end, not by the table size.
+    The order column alone is dealt by ranges and counted. Then only the rows of those ranges that hold
+    wanted positions are sorted, wherever in the table they are; the ranges' bounds filter the scan.
     """
     if stop <= start:
         return df.limit(0)
-    return df.orderBy(F.col(order_by).asc()).offset(start).limit(stop - start)
+    key = F.col(f"`{order_by}`")
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = (df.select(key.alias("k")).repartitionByRange(parts, "k").withColumn("part", F.spark_partition_id())
+              .groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("k").isNull()).alias("nulls"),
+                                   F.min("k").alias("low"), F.max("k").alias("high")).orderBy("part").collect())
+    ends = list(accumulate(r.n for r in ranges))
+    touched = [r for r, end in zip(ranges, ends, strict=True) if end > start and end - r.n < stop]
+    if not touched:
+        return df.limit(0)
+    wanted = F.lit(False)
+    bounded = [r for r in touched if r.low is not None]
+    if bounded:
+        wanted = key.between(F.lit(bounded[0].low), F.lit(bounded[-1].high))
+    if touched[0].nulls:
+        wanted = wanted | key.isNull()
+    skipped = sum(r.n for r in ranges if r.part < touched[0].part)
+    return df.filter(wanted).orderBy(key.asc()).offset(start - skipped).limit(stop - start)
 
 
 def drop_sparse_columns(df: DataFrame, max_null_ratio: float = 0.9,

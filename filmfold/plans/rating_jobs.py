@@ -47,7 +47,7 @@ def rating_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, sample deviation, min, interpolated quartiles and max of ratings."""
-    return describe_numeric(spark, _ratings(spark, data_dir), "rating")
+    return describe_numeric(spark, _ratings(spark, data_dir), ["rating"]).drop("column")
 
 
 def rating_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:

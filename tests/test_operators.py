@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -160,6 +161,22 @@ def test_head_tail_slice(spark):
     assert slice_rows(df, "o", 200, 205).count() == 0
 
 
+def test_slices_anywhere_equal_a_full_sort(spark):
+    values = [None, None, None, *range(0, 900, 3), *range(400, 500)]
+    df = spark.createDataFrame([(x,) for x in values], "o int").repartition(5)
+    everything = sorted(values, key=lambda x: -1 if x is None else x)
+    for start, stop in [(0, 2), (2, 5), (0, 403), (150, 260), (398, 500), (403, 404), (7, 7)]:
+        assert [r.o for r in slice_rows(df, "o", start, stop).collect()] == everything[start:stop]
+
+
+def test_a_deep_slice_reads_only_its_ranges(spark, scratch_dir):
+    spark.range(1_000_000).write.parquet(f"{scratch_dir}/rows")
+    deep = slice_rows(spark.read.parquet(f"{scratch_dir}/rows"), "id", 999_990, 999_995)
+    assert [r.id for r in deep.collect()] == list(range(999_990, 999_995))
+    bound = re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,(\d+)\)", deep._jdf.queryExecution().toString())
+    assert int(bound[1]) > 600_000
+
+
 def test_drop_sparse_columns_threshold_and_protection(spark):
     from filmfold.operators.tables import drop_sparse_columns
     rows = [(i, "x" if i < 1 else None, "y" if i < 2 else None, None) for i in range(10)]
@@ -220,6 +237,31 @@ def test_describe_of_few_and_of_many_distinct_values(spark, distinct):
     assert r["mean"] == pytest.approx(statistics.fmean(values)) and r["std"] == pytest.approx(statistics.stdev(values))
 
 
+def test_describe_many_columns_reads_rows_once(spark):
+    import random
+    import statistics
+    rng = random.Random(8)
+    rows = [(rng.choice([None, rng.random()]), rng.randrange(5), None, float(k)) for k in range(2000)]
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    df = spark.createDataFrame(rows, "a double, b int, nothing int, d double")
+    df = df.mapInArrow(count, df.schema).toDF("a", "b.c", "nothing", "d")
+    got = PR.describe_numeric(spark, df, df.columns).collect()
+    assert read.value == len(rows) and [r.column for r in got] == df.columns
+    for k, r in enumerate(got):
+        values = sorted(row[k] for row in rows if row[k] is not None)
+        assert r["count"] == len(values)
+        if values:
+            assert [r.q25, r.q50, r.q75] == pytest.approx(statistics.quantiles(values, n=4, method="inclusive"))
+            assert (r["min"], r["max"]) == (values[0], values[-1]) and r["std"] == pytest.approx(statistics.stdev(values))
+    assert PR.describe_numeric(spark, df, []).count() == 0
+
+
 def test_describe_without_values(spark):
     r = PR.describe_numeric(spark, spark.createDataFrame([(None,)], "v double"), "v").first()
     assert r["count"] == 0 and r["mean"] is None and r.q50 is None
