@@ -15,6 +15,7 @@ import hashlib
 import math
 import re
 from collections.abc import Iterator, Mapping
+from itertools import groupby
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -100,8 +101,10 @@ def text_part(text: str | Column) -> Column:
 def format_turn(role: str | None, parts: list[Mapping[str, Any]] | None) -> Flattener:
     """Format one turn. A null role is the empty role; only the assistant's texts are trained on."""
     flat = Flattener(f"{TURN}{escape(role or '')}{SAYS}", role == "assistant")
-    for part in parts or []:
-        flat.visit(part)
+    for is_text, run in groupby(parts or [], lambda part: part["kind"] == "text"):
+        # Successive texts are escaped as one, as a control string may be spread over them.
+        for part in [{"kind": "text", "text": "".join(x["text"] or "" for x in run)}] if is_text else run:
+            flat.visit(part)
     flat.text += END
     return flat
 
