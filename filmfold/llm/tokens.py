@@ -5,9 +5,12 @@ The tokenizer's own library does the encoding. Two facts keep it affordable and
 * A byte-level tokenizer never merges across the start of white space that follows another
   character, so a text may be cut there ("safe boundary") and its pieces encoded alone. Most words
   repeat, so a task encodes each distinct piece once.
-* Within a piece that has no such boundary, two neighbouring encodings may be joined if the text
-  around the joint, encoded again, begins and ends with the tokens that stood there before: every
-  pair of neighbours is then one that the encoder itself would leave unmerged.
+* Two neighbouring encodings may be joined, wherever the text was cut, if the text around the joint,
+  encoded again, begins and ends with the tokens that stood there before: every pair of neighbours is
+  then one that the encoder itself would leave unmerged.
+
+Counting uses the first alone. Encoding halves each text until its parts are short, encodes the parts of
+many texts at once, and joins them again in a tree.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from filmfold.llm.batches import attach
 #: A space that white space or the end follows; without one, every space is a safe boundary.
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 _PIECE = re.compile(r"\s*\S+|\s+")
-#: Characters of an unsplit run that are encoded at once.
+#: Characters that are encoded without being halved.
 LEAF = 2_000
 
 
@@ -115,64 +118,10 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts(spark.read.parquet(f"{data_dir}/documents.parquet"), default_tokenizer(), limit=1024)
 
 
-def join_encodings(tokenizer, left: list[int], right: list[int]) -> list[int]:
-    """Return the encoding of two neighbouring texts from the encodings of each.
-
-    A window of tokens around the joint is encoded again. It grows until its first and last token
-    come out as they were, or until it holds everything.
-    """
-    width = 4
-    while width < max(len(left), len(right)):
-        near, far = left[-width:], right[:width]
-        window = tokenizer.decode([*near, *far], skip_special_tokens=False)
-        if "�" not in window:
-            again = tokenizer.encode(window, add_special_tokens=False).ids
-            if again[0] == near[0] and again[-1] == far[-1]:
-                return [*left[:-width], *again, *right[width:]]
-        width *= 2
-    return tokenizer.encode(tokenizer.decode([*left, *right], skip_special_tokens=False), add_special_tokens=False).ids
-
-
-def encode_run(tokenizer, text: str, leaf: int = LEAF) -> list[int]:
-    """Encode one long run that the tokenizer does not split: leaves side by side, then joined in a tree."""
-    leaves = [text[i:i + leaf] for i in range(0, len(text), leaf)]
-    parts = [x.ids for x in tokenizer.encode_batch_fast(leaves, add_special_tokens=False)]
-    while len(parts) > 1:
-        joined = [join_encodings(tokenizer, a, b) for a, b in zip(parts[::2], parts[1::2], strict=False)]
-        parts = joined + parts[len(parts) - len(parts) % 2:]
-    return parts[0]
-
-
-def encode_long(tokenizer, text: str, leaf: int = LEAF) -> list[int]:
-    """Encode a long piece without safe boundaries; added tokens and the tokenizer's own splits come first."""
-    added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    ids: list[int] = []
-    for part in re.split(f"({'|'.join(map(re.escape, added))})", text) if added else [text]:
-        if part in added:
-            ids += tokenizer.encode(part, add_special_tokens=False).ids
-            continue
-        for _, (begin, end) in tokenizer.pre_tokenizer.pre_tokenize_str(part):
-            ids += encode_run(tokenizer, part[begin:end], leaf)
-    return ids
-
-
 @lru_cache(maxsize=2)
 def _ids(path: str) -> Pieces:
     tokenizer = load(path)
-
-    def encode_new(new: list[str]) -> list[bytes]:
-        short = [p if len(p) <= LEAF else "" for p in new]
-        return [np.array(x.ids if len(p) <= LEAF else encode_long(tokenizer, p), np.int32).tobytes()
-                for p, x in zip(new, tokenizer.encode_batch_fast(short, add_special_tokens=False), strict=True)]
-
-    return Pieces(encode_new)
-
-
-def encode(texts: pa.Array, path: str) -> pa.ListArray:
-    """Return the token ids of each text; null counts as empty."""
-    joined = [b"".join(x) for x in _ids(path).of(pc.fill_null(texts, "").to_pylist())]
-    ends = np.cumsum([0, *(len(x) // 4 for x in joined)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(joined), np.int32)))
+    return Pieces(lambda new: [np.array(x.ids, np.int32).tobytes() for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
 
 
 @lru_cache(maxsize=2)
@@ -187,6 +136,58 @@ def token_bytes(path: str) -> list[bytes]:
     return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
 
 
+def join_encodings(path: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Return the encoding of two neighbouring texts from the encodings of each.
+
+    A window of tokens around the joint is encoded again. It grows until its first and last token
+    come out as they were, or until it reaches the end of its side. It must not end in white space, which
+    the tokenizer splits by what follows.
+    """
+    if not (len(left) and len(right)):
+        return np.concatenate([left, right])
+    tokenizer, table, width = load(path), token_bytes(path), 4
+    while True:
+        near, far = left[-width:].tolist(), right[:width].tolist()
+        try:
+            window = b"".join([table[i] for i in near + far]).decode()
+        except UnicodeDecodeError:  # the window begins or ends inside a character
+            width *= 2
+            continue
+        again = tokenizer.encode(window, add_special_tokens=False).ids
+        if (width >= len(left) or again[0] == near[0]) and (
+                width >= len(right) or (again[-1] == far[-1] and not window[-1].isspace())):
+            return np.concatenate([left[:-width], np.array(again, np.int32), right[width:]])
+        width *= 2
+
+
+def halve(text: str, leaf: int) -> list[str]:
+    """Halve a text, and its halves, until no part has more than ``leaf`` characters."""
+    n = 1 << max(0, (len(text) - 1) // leaf).bit_length()
+    return [text[len(text) * i // n:len(text) * (i + 1) // n] for i in range(n)]
+
+
+def encode(texts: pa.Array, path: str, leaf: int = LEAF) -> pa.ListArray:
+    """Return the token ids of each text; null counts as empty.
+
+    Added tokens written in a text are cut out first, as the tokenizer does. What lies between is halved,
+    the parts of all texts are encoded together, and neighbours are joined level by level.
+    """
+    added = [t.content for t in load(path).get_added_tokens_decoder().values()]
+    apart = re.compile(f"({'|'.join(map(re.escape, added))})" if added else r"(?!)")
+    trees = [[[x] if x in added else halve(x, leaf) for x in apart.split(t)] for t in pc.fill_null(texts, "").to_pylist()]
+    parts = iter(_ids(path).of([part for text in trees for tree in text for part in tree]))
+    joined = []
+    for text in trees:
+        for tree in text:
+            level = [np.frombuffer(b"".join(next(parts)), np.int32) for _ in tree]
+            while len(level) > 1:
+                level = [join_encodings(path, a, b) for a, b in zip(level[::2], level[1::2], strict=True)]
+            joined.append(level[0])
+    sizes = np.array([len(x) for x in joined])
+    ends = np.cumsum([0, *sizes])[np.cumsum([0, *map(len, trees)])].astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *joined])))
+
+
 def decode(ids: pa.ListArray, path: str) -> pa.Array:
     """Return the text of each list of ids; added tokens are written out, broken characters replaced."""
     table, flat, ends = token_bytes(path), ids.values.to_numpy().tolist(), ids.offsets.to_numpy()
