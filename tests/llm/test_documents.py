@@ -156,7 +156,19 @@ def test_encoding_equals_the_library(spark):
     assert tokens.decode(ids, path).to_pylist() == [t or "" for t in texts]
     assert tokens.count_tokens(pa.array(texts), path).to_pylist() == [len(x) for x in want]
     for leaf in (1, 3, 7):  # joints inside every run
-        assert [tokens.encode_long(library, t or "", leaf) for t in texts[:1000]] == want[:1000]
+        assert tokens.encode(pa.array(texts[:1000]), path, leaf).to_pylist() == want[:1000]
+
+
+def test_round_trip_of_all_documents(spark, sf001):
+    library = tokens.load(tokens.default_tokenizer())
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()}
+    assert sum(len(t) > tokens.LEAF for t in texts.values()) > 100
+    got = {r.doc_id: tuple(r)[1:] for r in tokens.document_round_trip(spark, sf001).collect()}
+    assert got.keys() == texts.keys()
+    for doc, text in texts.items():
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert got[doc] == (len(ids), sha(",".join(map(str, ids))), sha(library.decode(ids, skip_special_tokens=False)))
 
 
 def test_token_counts_of_odd_rows(spark):
@@ -195,6 +207,19 @@ def test_parts_become_placeholders():
         chat.format_turn("user", [empty | {"kind": "video"}])
 
 
+def test_no_split_into_parts_makes_a_control_string():
+    rnd = random.Random(10)
+    pieces = ["<", "[", "\\", "|end|>", "INST]", "/s>", "<|says|>", "<|image|>", "a"]  # made-up fragments of control strings
+    for _ in range(3000):
+        text = "".join(rnd.choice(pieces) for _ in range(rnd.randint(1, 8)))
+        cuts = sorted(rnd.randint(0, len(text)) for _ in range(rnd.randint(0, 4)))
+        parts = [{"kind": "text", "text": text[a:b]} for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True)]
+        flat = chat.format_turn("assistant", parts)
+        assert chat.read_turn(flat.text) == ("assistant", text)
+        assert re.findall(r"</?s>|\[/?INST\]|<\|[a-z_]+\|>", flat.text) == [chat.TURN, chat.SAYS, chat.END]
+        assert "".join(chat.unescape(flat.text[a:b]) for a, b in flat.loss) == text
+
+
 # --- personal data
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -261,10 +286,48 @@ def test_longest_rule_decides(spark):
             "http://notnet/": (None, "allow"), "x://b.org/fr/?": ("org/fr/", "allow"), "http://www.free-bets.com/": (None, "block"),
             "no url": (None, "allow"), None: (None, "allow"), "": (None, "allow"), "a://b.net/#://c": ("net/", "block")}
     df = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
-    got = url_filter.judge_urls(df, url_filter.SITE_RULES, url_filter.JUNK_HOSTS).orderBy("page_id").collect()
+    rules = url_filter.rule_table(spark, url_filter.SITE_RULES)
+    junk = url_filter.rule_table(spark, [("block", word) for word in url_filter.JUNK_WORDS])
+    got = url_filter.judge_urls(df, rules, junk).orderBy("page_id").collect()
     assert [(r.rule, r.verdict) for r in got] == list(urls.values())
     assert (got[0].host, got[0].path, got[7].host, got[7].path) == ("a.example.net", "/en/1", "", "")
-    assert url_filter.judge_urls(df.limit(0), url_filter.SITE_RULES).count() == 0
+    assert url_filter.judge_urls(df.limit(0), rules).collect() == []
+    assert {r.verdict for r in url_filter.judge_urls(df, rules.limit(0)).collect()} == {"allow"}
+    clash = url_filter.judge_urls(df.union(df).withColumnRenamed("page_id", "host"), rules, key="host")
+    assert clash.columns == ["host", "host_", "path", "rule", "verdict", "matched"] and clash.count() == 2 * len(urls)
+
+
+def test_many_rules_equal_plain_matching(spark):
+    rnd = random.Random(9)
+    # Made-up hosts and paths; some rules break off within a word or hold signs that patterns use.
+    host = lambda: ".".join(rnd.choice(["a", "bc", "b-c", "x1", "net", "de"]) for _ in range(rnd.randint(1, 3)))
+    path = lambda: "/" + "".join(rnd.choice(["a", "B", "/", "+", "(", "é", "\\E", "$"]) for _ in range(rnd.randint(0, 4)))
+    rules = sorted({(host() + path()): rnd.choice(["allow", "block"]) for _ in range(3000)}.items())
+    urls = [f"http://{host()}{path()}" for _ in range(500)]
+    table = spark.createDataFrame([(v, p) for p, v in rules] + [("block", f"site{i}.org/") for i in range(20_000)], "verdict string, pattern string")
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+
+    def best(site):
+        at = site.index("/")
+        fits = [(len(p), p, v) for p, v in rules if (lambda h, rest: (site[:at] == h or site[:at].endswith("." + h)) and site[at:].startswith("/" + rest))(*p.split("/", 1))]
+        return max(fits, default=(0, None, "allow"))[1:]
+
+    got = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_urls(df, table).collect()}
+    assert [got[i] for i in range(len(urls))] == [best(u.removeprefix("http://")) for u in urls]
+
+
+def test_verdicts_of_all_pages(spark, sf001):
+    rules = dict((p, v) for v, p in url_filter.SITE_RULES)
+    urls = {r.page_id: r.url for r in spark.read.parquet(f"{sf001}/pages.parquet").select("page_id", "url").collect()}
+    got = url_filter.page_verdicts(spark, sf001).collect()
+    assert sorted(r.page_id for r in got) == sorted(urls)
+    for r in got:
+        rest = (urls[r.page_id] or "").partition("://")[2]
+        host = _lower(re.split("[/?#]", rest)[0])
+        path = re.split("[?#]", rest[len(host):])[0]
+        fits = [p for p in rules if f".{host}".endswith("." + p.split("/", 1)[0]) and path.startswith("/" + p.split("/", 1)[1])]
+        rule = max(fits, key=len, default=None)
+        assert (r.host, r.path, r.rule) == (host, path, rule) and (rule is None or r.verdict == rules[rule])
 
 
 # --- learned scores
