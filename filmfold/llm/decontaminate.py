@@ -2,8 +2,8 @@
 
 Each batch of documents is a shard with a suffix array of its own: the word positions from which a
 whole test window could be read, sorted by the words that follow. Every test suffix is looked up in
-it by binary search, which gives all places where its window stands. Windows that overlap add up to
-the longest verbatim passages.
+it by binary search, which gives all places where its window stands. Windows that follow each other in
+a document as they do in one item add up to that item's longest verbatim passages.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from filmfold.llm.words import BY_LETTER, Words
 #: Bytes of test items that tasks hold at once; a larger test set is searched for in several passes.
 BLOCK_BYTES = 32_000_000
 
-_FIELDS = "n_words bigint, passages array<struct<start:bigint,stop:bigint>>, item_ids array<string>"
+_FIELDS = "n_words bigint, passages array<struct<start:bigint,stop:bigint,item_id:string>>, item_ids array<string>"
 
 
 class TestSuffixes:
@@ -46,9 +46,10 @@ class TestSuffixes:
         # The largest suffix that still begins with the window: every further word is past the vocabulary's last.
         last = np.uint64(2**self.bits - 1)
         self.high = self.pack([np.where(k < self.lengths, windows[:, k], last) for k in range(width)])
-        held = np.unique(np.stack([which.ravel(), owner[starts]], 1), axis=0)
-        self.items = held[:, 1]
-        self.items_at = np.searchsorted(held[:, 0], np.arange(len(windows) + 1))
+        # Where each window stands in the items: window k at places_at[k] to places_at[k + 1].
+        order = np.argsort(which.ravel(), kind="stable")
+        self.starts, self.items = starts[order], owner[starts[order]]
+        self.places_at = np.searchsorted(which.ravel()[order], np.arange(len(windows) + 1))
 
     def known(self, hashes: np.ndarray) -> np.ndarray:
         """Number words by the test vocabulary, from 1; other words are 0 and end every match."""
@@ -102,24 +103,26 @@ def _bisect(keys: list[np.ndarray], wanted: list[np.ndarray], after: bool) -> np
 
 
 def passages(texts: pa.Array, tests: TestSuffixes) -> tuple[pa.Array, pa.Array, pa.Array]:
-    """Return each text's number of words, its passages (first word, word after the last) and their items."""
+    """Return each text's number of words, its passages (first word, word after the last, item) and their items."""
     owner, places, found, words = tests.search(texts)
-    n = len(words.hashes)
-    steps = np.bincount(places, minlength=n + 1) - np.bincount(places + tests.lengths[found], minlength=n + 1)
-    covered = np.concatenate([[False], np.cumsum(steps[:n]) > 0, [False]])
-    edge = np.zeros(n + 1, bool)
-    edge[words.offsets] = True  # a passage ends with its text
-    starts = np.flatnonzero(covered[1:] & (~covered[:-1] | edge))
-    stops = np.flatnonzero(covered[:-1] & (~covered[1:] | edge))
-    text_of = np.searchsorted(words.offsets, starts, "right") - 1
-    base = words.offsets[text_of]
-    at = np.searchsorted(text_of, np.arange(len(texts) + 1)).astype(np.int32)
-    spans = pa.StructArray.from_arrays([pa.array(starts - base), pa.array(stops - base)], ["start", "stop"])
-    pairs = np.unique(np.stack([owner, found], 1), axis=0) if len(owner) else np.zeros((0, 2), np.int64)
-    names: list[set[str]] = [set() for _ in range(len(texts))]
-    for text, window in pairs.tolist():
-        names[text].update(tests.names[tests.items[tests.items_at[window]:tests.items_at[window + 1]]])
-    return pa.array(words.counts()), pa.ListArray.from_arrays(pa.array(at), spans), pa.array([sorted(x) for x in names], pa.list_(pa.string()))
+    n = tests.places_at[found + 1] - tests.places_at[found]
+    match = np.repeat(np.arange(len(found)), n)
+    at = np.arange(len(match)) - np.repeat(np.cumsum(n) - n - tests.places_at[found], n)
+    text, start, item = owner[match], places[match], tests.items[at]
+    shift, stop = start - tests.starts[at], start + tests.lengths[found[match]]
+    order = np.lexsort((start, shift, item, text))
+    text, start, item, shift, stop = (x[order] for x in (text, start, item, shift, stop))
+    # A passage goes on while the next window stands one word further in both the text and the item.
+    goes_on = (np.diff(text) == 0) & (np.diff(item) == 0) & (np.diff(shift) == 0) & (np.diff(start) == 1)
+    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(text)), bool), ~goes_on]))
+    last = np.append(first[1:], len(text))[:len(first)] - 1
+    text, start, stop, names = text[first], start[first], stop[last], tests.names[item[first]]
+    base = words.offsets[text]
+    at = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
+    spans = pa.StructArray.from_arrays([pa.array(start - base), pa.array(stop - base), pa.array(names, pa.string())],
+                                       ["start", "stop", "item_id"])
+    held = [sorted(set(names[a:b])) for a, b in zip(at[:-1], at[1:], strict=True)]
+    return pa.array(words.counts()), pa.ListArray.from_arrays(pa.array(at), spans), pa.array(held, pa.list_(pa.string()))
 
 
 def _blocks(items: DataFrame, key: str, text: str, most: int) -> Iterator[list[tuple[str, str]]]:
@@ -139,8 +142,8 @@ def find_passages(df: DataFrame, items: DataFrame, keep: Sequence[str], text: st
     """Search whole texts for passages of the test items.
 
     Returns the ``keep`` columns with one struct column for each block of items (``n_words``,
-    ``passages``, ``item_ids``), and those columns' names. A passage is a run of words that
-    windows of ``width`` successive item words cover; an item of fewer words is one window. Words are
+    ``passages``, ``item_ids``), and those columns' names. A passage is a longest run of words, ``width``
+    at least, that stands word for word in the item it names; an item of fewer words counts as a whole. Words are
     runs of letters and digits, A-Z as a-z. Null texts have no words; a null item id is ''.
     """
     found: list[str] = []

@@ -130,7 +130,32 @@ def test_passages_match_brute_force(spark, monkeypatch, block_bytes):
     items = [(i, text(n)) for i, n in enumerate([12, 3, 10, 25, 2])] + [(7, None), (8, "")]
     docs = [(i, rnd.choice([text(rnd.randint(0, 50)), items[i % 5][1] + "! B"])) for i in range(60)] + [(60, None), (61, "")]
     got = decontaminate.contamination(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id int, text string"))
-    assert {r.doc_id: (r.n_words, r.n_hit, list(r.item_ids)) for r in got.collect()} == _passages(docs, items)
+    rows = got.collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, list(r.item_ids)) for r in rows} == _passages(docs, items)
+    texts, tests = dict(docs), {str(i): _words(t) for i, t in items}
+    within = lambda part, item: any(item[k:k + len(part)] == part for k in range(len(item)))
+    for r in rows:
+        words = _words(texts[r.doc_id])
+        assert {p.item_id for p in r.passages} == set(r.item_ids)
+        for p in r.passages:
+            assert within(words[p.start:p.stop], tests[p.item_id]) and p.stop - p.start >= min(10, len(tests[p.item_id]))
+
+
+def test_passages_of_two_items_stay_apart(spark):
+    w = [f"w{i}" for i in range(18)]
+    items = spark.createDataFrame([("a", " ".join(w[:12])), ("b", " ".join(w[6:]))], "item_id string, text string")
+    docs = spark.createDataFrame([(1, " ".join(["x", *w])), (1, " ".join(["x", *w]))], DOCS)
+    for r in decontaminate.contamination(docs, items).collect():
+        assert [tuple(p) for p in r.passages] == [(1, 13, "a"), (7, 19, "b")] and r.n_hit == 18
+    assert decontaminate.contamination(docs.limit(0), items).collect() == []
+
+
+def test_contamination_of_all_documents(spark, sf001):
+    read = lambda table, key: [tuple(r) for r in spark.read.parquet(f"{sf001}/{table}.parquet").select(key, "text").collect()]
+    want = _passages(read("documents", "doc_id"), read("benchmark", "item_id"))
+    got = {r.doc_id: tuple(r)[1:] for r in decontaminate.document_contamination(spark, sf001).collect()}
+    assert got == {doc: (n, hit, len(held), hashlib.sha256(",".join(held).encode()).hexdigest(), hit > 0)
+                   for doc, (n, hit, held) in want.items()}
 
 
 def test_contaminated_documents_go_and_columns_stay(spark):
