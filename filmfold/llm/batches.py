@@ -27,6 +27,8 @@ def by_bytes(batches: Iterator[pa.RecordBatch], text: str, most: int = BATCH_BYT
             stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # The process lives on after its task; what Arrow holds in reserve would be missing elsewhere.
+    pa.default_memory_pool().release_unused()
 
 
 def free_name(taken: Sequence[str], wanted: str) -> str:

@@ -70,10 +70,17 @@ def piece(name: str) -> str:
     return name[1:] if name[:1] == " " else f" {name}"
 
 
+#: Pieces that are encoded at once. The tokenizer's own results take about 2 KB a piece, far more than the ids.
+AT_ONCE = 4_000
+
+
 class Pieces:
-    """What the encoder gives for each distinct piece, kept up to a bound of entries."""
+    """What the encoder gives for each distinct piece, kept up to a bound of entries.
+
+    Most pieces are rare, so a larger bound would cost memory and save few calls.
+    """
 
-    def __init__(self, encode_new, most: int = 1_000_000, longest: int = 100):
+    def __init__(self, encode_new, most: int = 200_000, longest: int = 100):
         self._encode_new, self._most, self._longest, self._known = encode_new, most, longest, {}
 
     def of(self, texts: Iterable[str]) -> list[list]:
@@ -83,7 +90,9 @@ class Pieces:
             self._known.clear()
         new = list(set().union(*cuts) - self._known.keys())
         known = self._known
-        known.update(zip(new, self._encode_new([piece(x) for x in new]), strict=True))
+        for i in range(0, len(new), AT_ONCE):
+            some = new[i:i + AT_ONCE]
+            known.update(zip(some, self._encode_new([piece(x) for x in some]), strict=True))
         found = [[*map(known.__getitem__, names)] for names in cuts]
         for name in new:
             if len(name) > self._longest:

@@ -10,7 +10,7 @@ from functools import reduce
 import numpy as np
 import pytest
 
-from filmfold.llm import alignment, neighbours, structure
+from filmfold.llm import alignment, neighbours, structure, tokens
 from filmfold.llm.tokens import default_tokenizer, token_bytes
 
 # --- nearest neighbours
@@ -167,3 +167,10 @@ def test_packed_bitmaps_keep_every_number():
         row = np.repeat(np.arange(5), [*map(len, numbers)])
         got = alignment.unpack(alignment.pack(row, np.concatenate(numbers), 5, n_docs), n_docs)
         assert sorted(zip(*map(np.ndarray.tolist, got), strict=True)) == sorted(zip(row.tolist(), np.concatenate(numbers).tolist(), strict=True))
+
+
+def test_pieces_of_a_large_batch_are_encoded_few_at_a_time():
+    sizes = []
+    known = tokens.Pieces(lambda new: sizes.append(len(new)) or [len(x) for x in new])
+    assert [len(x) for x in known.of([" ".join(f"w{i}" for i in range(10_000))])] == [10_000]
+    assert sum(sizes) == 10_000 and max(sizes) <= 4_000
