@@ -34,13 +34,15 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from filmfold.llm.batches import BATCH_BYTES, by_bytes, free_name, runs
-from filmfold.llm.tokens import default_tokenizer, token_bytes
+from filmfold.llm.tokens import AT_ONCE, default_tokenizer, token_bytes
 from filmfold.session import fresh_dir
 
 #: Documents of a block, at most; a document's number in its block takes 16 bits.
 BLOCK_DOCS = 1 << 16
 #: Postings after which a block is closed.
 BLOCK_POSTINGS = 1_000_000
+#: Postings of a block that are packed at once; a pair's stay together.
+PACKED_AT_ONCE = 100_000
 
 _LOOSE_SPACE = re.compile(r"\A | (?:\s|\Z)")
 #: White space, a word, and whatever follows without a space; white space at the text's end stays with its word.
@@ -81,9 +83,10 @@ class Aligner:
         # A model that merges across a word's end needs whole texts.
         self._whole = any("▁" in self._b.id_to_piece(i).lstrip("▁") for i in range(self.size_b))
         self._most = most
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all pieces."""
         self._known: dict[str, int] = {}
         self._groups: list[str | None] = []
         self._sizes = np.zeros((0, 3), np.int64)
@@ -92,8 +95,8 @@ class Aligner:
     def _encode(self, new: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
         """Encode pieces with both tokenizers, and tell which ones both give back byte by byte."""
         # The library's own results take far more memory than the ids, so few are held at once.
-        a = [x.ids for i in range(0, len(new), 5000)
-             for x in self._a.encode_batch_fast([f" {w}" for w in new[i:i + 5000]], add_special_tokens=False)]
+        a = [x.ids for i in range(0, len(new), AT_ONCE)
+             for x in self._a.encode_batch_fast([f" {w}" for w in new[i:i + AT_ONCE]], add_special_tokens=False)]
         b = self._b.encode(new, num_threads=1)
         given = [f" {w}".encode() for w in new]
         return a, b, np.array([b"".join([self._bytes_a[i] for i in x]) == g == b"".join([self._bytes_b[i] for i in y])
@@ -134,7 +137,7 @@ class Aligner:
         A text that is empty or that a tokenizer does not give back has no tokens.
         """
         if len(self._known) > self._most:
-            self._forget()
+            self.forget()
         cuts = [([t] if self._whole else cut(t)) if t else [] for t in texts]
         self._learn([*(set().union(*cuts) - self._known.keys())])
         found, written = [], []
@@ -225,6 +228,15 @@ def build_index(df: DataFrame, path_a: str, path_b: str, key: str = "doc_id", te
         entries, times = np.concatenate(held), np.concatenate(times)
         order = np.argsort(entries, kind="stable")
         entries, times = entries[order], times[order]
+        start = 0
+        while start < len(entries):
+            last = entries[min(start + PACKED_AT_ONCE, len(entries)) - 1] // BLOCK_DOCS
+            stop = int(np.searchsorted(entries, (last + 1) * BLOCK_DOCS))
+            yield from packed(entries[start:stop], times[start:stop], block, n_docs)
+            start = stop
+
+    def packed(entries: np.ndarray, times: np.ndarray, block: int, n_docs: int) -> Iterator[pa.RecordBatch]:
+        """Yield the bitmaps of some of a block's pairs, from their sorted entries."""
         pairs, numbers = entries // BLOCK_DOCS, entries % BLOCK_DOCS
         for plane in range(-1, int(times.max(initial=1) - 1).bit_length()):
             own = slice(None) if plane < 0 else ((times - 1) >> plane & 1).astype(bool)
@@ -235,10 +247,8 @@ def build_index(df: DataFrame, path_a: str, path_b: str, key: str = "doc_id", te
             row = np.cumsum(np.diff(own_pairs, prepend=-1) != 0) - 1
             many = np.diff(first, append=len(own_pairs))
             n = len(first)
-            rows = table(n, block=np.full(n, block), n_docs=np.full(n, n_docs), pair=own_pairs[first], plane=np.full(n, plane),
-                         documents=many if plane < 0 else np.zeros(n), links=many << max(plane, 0), bitmap=pack(row, numbers[own], n, n_docs))
-            for at in range(0, n, 50_000):
-                yield rows.slice(at, 50_000)
+            yield table(n, block=np.full(n, block), n_docs=np.full(n, n_docs), pair=own_pairs[first], plane=np.full(n, plane),
+                        documents=many if plane < 0 else np.zeros(n), links=many << max(plane, 0), bitmap=pack(row, numbers[own], n, n_docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, block, n_docs, postings = _aligner(path_a, path_b), TaskContext.get().partitionId() << 32, 0, 0
@@ -258,6 +268,9 @@ def build_index(df: DataFrame, path_a: str, path_b: str, key: str = "doc_id", te
             n_docs += n
         if n_docs:
             yield from planes(held, times, block, n_docs)
+        # The process lives on beside later stages.
+        aligner.forget()
+        pa.default_memory_pool().release_unused()
 
     spark, folder = df.sparkSession, f"{fresh_dir(df.sparkSession, 'alignment')}/index"
     df.select(*dict.fromkeys([key, text])).mapInArrow(run, schema).write.parquet(folder)
