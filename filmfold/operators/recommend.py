@@ -54,19 +54,22 @@ def _explained(part: str) -> Column:
 def learn_tastes(ratings: DataFrame) -> Tastes | None:
     """Learn from one row per user and movie; without ratings there is no model."""
     spark = ratings.sparkSession
-    mean = ratings.agg(F.avg("rating")).first()[0]
-    if mean is None:
-        return None
     work = fresh_dir(spark, "tastes")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
+    ratings = stored(ratings.select("userId", "movieId", "rating"), "ratings")  # every step reads them
+    mean = ratings.agg(F.avg("rating")).first()[0]
+    if mean is None:
+        return None
     movies = stored(ratings.groupBy("movieId").agg(_pulled(F.col("rating") - mean, APPEAL_WEIGHT).alias("appeal")), "movies")
     held_out = F.pmod(F.xxhash64("userId", "movieId"), F.lit(5)) == 0
-    rest = ratings.join(movies, "movieId").select(
+    # Stored with each user's rows together: sums by user, far wider than a rating, then shrink before they are shuffled.
+    rest = stored(ratings.join(movies, "movieId").select(
         "userId", "movieId", (F.col("rating") - mean - F.col("appeal")).alias("rest"), held_out.alias("held_out"))
+        .repartition("userId"), "rest")
 
     bits, learned = F.xxhash64("movieId"), F.when(~F.col("held_out"), F.col("rest"))
     signs = [F.when(F.col("held_out"), 0).when(bits.bitwiseAND(1 << i) == 0, 1).otherwise(-1) for i in range(DIRECTIONS)]

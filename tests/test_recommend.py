@@ -69,3 +69,15 @@ def test_too_few_ratings_to_test(spark, scratch_dir, rows):
 def test_single_user_trains_without_test_rows(spark, scratch_dir):
     _ratings(spark, [(1, 1, 3.0, 5)]).write.parquet(f"{scratch_dir}/ratings.parquet")
     assert tuple(T.rating_prediction_test(spark, scratch_dir).first()) == (0, None, None)
+
+
+def test_learning_reads_the_ratings_once(spark, two_tastes):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    learn_tastes(two_tastes.mapInArrow(count, two_tastes.schema))
+    assert reads.value == two_tastes.count()
