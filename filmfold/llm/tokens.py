@@ -9,8 +9,8 @@ The tokenizer's own library does the encoding. Two facts keep it affordable and
   encoded again, begins and ends with the tokens that stood there before: every pair of neighbours is
   then one that the encoder itself would leave unmerged.
 
-Counting uses the first alone. Encoding halves each text until its parts are short, encodes the parts of
-many texts at once, and joins them again in a tree.
+Counting uses the first alone. Encoding halves each text until its parts are short, encodes the distinct
+pieces of all parts at once, and joins the parts again in a tree.
 """
 
 from __future__ import annotations
@@ -31,6 +31,15 @@ from filmfold.llm.batches import attach
 #: A space that white space or the end follows; without one, every space is a safe boundary.
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 _PIECE = re.compile(r"\s*\S+|\s+")
+#: Stands at safe boundaries while a text is cut.
+_MARK = "\x1f"
+_WHITE = r"\s\v\x1c-\x1f\x85\pZ"
+#: Texts with a loose space, or with the mark itself, are not cut.
+_UNCUT = rf" (?:[{_WHITE}]|\z)|{_MARK}"
+#: Besides spaces: a line break after other characters, and punctuation after a letter. An apostrophe may belong to the word.
+_BOUNDARIES = (rf"([^{_WHITE}])(\n)", r"(\pL)([!-&(-/:-@\[-`{-~])")
+#: Pieces that start with one white character and end with another character.
+_IN_ROW = rf"(?s)\A[ \n][^{_WHITE}](?:.*[^{_WHITE}])?\z"
 #: Characters that are encoded without being halved.
 LEAF = 2_000
 
@@ -74,6 +83,10 @@ def piece(name: str) -> str:
 AT_ONCE = 4_000
 
 
+#: Pieces that are encoded as one text.
+ROW = 500
+
+
 class Pieces:
     """What the encoder gives for each distinct piece, kept up to a bound of entries.
 
@@ -127,12 +140,6 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts(spark.read.parquet(f"{data_dir}/documents.parquet"), default_tokenizer(), limit=1024)
 
 
-@lru_cache(maxsize=2)
-def _ids(path: str) -> Pieces:
-    tokenizer = load(path)
-    return Pieces(lambda new: [np.array(x.ids, np.int32).tobytes() for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
-
-
 @lru_cache(maxsize=2)
 def token_bytes(path: str) -> list[bytes]:
     """List the bytes of each token. Vocabulary files write bytes as letters: printable ones as themselves, others from U+0100."""
@@ -145,6 +152,55 @@ def token_bytes(path: str) -> list[bytes]:
     return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
 
 
+@lru_cache(maxsize=2)
+def _token_table(path: str) -> pa.Array:
+    return pa.array(token_bytes(path), pa.binary())
+
+
+def _encode_apart(texts: pa.Array, path: str, at_once: int) -> pa.ListArray:
+    """Encode each text by itself, few at once."""
+    ids = [np.array(x.ids, np.int32) for i in range(0, len(texts), at_once)
+           for x in load(path).encode_batch_fast(texts[i:i + at_once].to_pylist(), add_special_tokens=False)]
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+
+
+def encode_pieces(pieces: pa.Array, path: str) -> pa.ListArray:
+    """Return the token ids of pieces of text.
+
+    The encoder spends more on a text than on a word. So pieces with a safe boundary on both sides are
+    encoded in rows, and told apart by the bytes of their tokens. If those are not the bytes of the
+    pieces, as with a tokenizer that normalizes texts, every piece is encoded by itself.
+    """
+    in_row = pc.match_substring_regex(pieces, _IN_ROW)
+    plain, others = pieces.filter(in_row), pieces.filter(pc.invert(in_row))
+    rows = pa.ListArray.from_arrays(pa.array([*range(0, len(plain), ROW), len(plain)], pa.int32()), plain)
+    ids = _encode_apart(pc.binary_join(rows, ""), path, at_once=AT_ONCE // ROW).values
+    reached = np.cumsum([0, *pc.binary_length(_token_table(path).take(ids)).to_numpy()])
+    ends = np.cumsum([0, *pc.binary_length(plain).to_numpy()])
+    cuts = np.searchsorted(reached, ends)
+    if reached[-1] != ends[-1] or (reached[cuts] != ends).any():
+        return _encode_apart(pieces, path, AT_ONCE)
+    found = pa.concat_arrays([pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), ids), _encode_apart(others, path, AT_ONCE)])
+    return found.take(pa.array(np.argsort(np.argsort(~in_row.to_numpy(zero_copy_only=False), kind="stable"))))
+
+
+def encode_parts(parts: list[str], path: str) -> list[np.ndarray]:
+    """Return the token ids of each text, encoding each distinct piece of them once."""
+    texts = pa.array(parts, pa.string())
+    whole = pc.match_substring_regex(texts, _UNCUT)
+    marked = pc.replace_substring(texts.filter(pc.invert(whole)), " ", f"{_MARK} ")
+    for boundary in _BOUNDARIES:
+        marked = pc.replace_substring_regex(marked, boundary, rf"\1{_MARK}\2")
+    uncut = texts.filter(whole)
+    lists = pa.concat_arrays([pc.split_pattern(marked, _MARK), pa.ListArray.from_arrays(pa.array(range(len(uncut) + 1), pa.int32()), uncut)])
+    lists = lists.take(pa.array(np.argsort(np.argsort(whole.to_numpy(zero_copy_only=False), kind="stable"))))
+    pieces = lists.flatten().dictionary_encode()
+    ids = encode_pieces(pieces.dictionary, path).take(pieces.indices)
+    ends = ids.offsets.to_numpy()[np.cumsum([0, *pc.list_value_length(lists).to_numpy()])]
+    flat = ids.values.to_numpy()
+    return [flat[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+
+
 def join_encodings(path: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Return the encoding of two neighbouring texts from the encodings of each.
 
@@ -181,14 +237,14 @@ def encode(texts: pa.Array, path: str, leaf: int = LEAF) -> pa.ListArray:
     Added tokens written in a text are cut out first, as the tokenizer does. What lies between is halved,
     the parts of all texts are encoded together, and neighbours are joined level by level.
     """
-    added = [t.content for t in load(path).get_added_tokens_decoder().values()]
+    added = {t.content: np.array([i], np.int32) for i, t in load(path).get_added_tokens_decoder().items()}
     apart = re.compile(f"({'|'.join(map(re.escape, added))})" if added else r"(?!)")
     trees = [[[x] if x in added else halve(x, leaf) for x in apart.split(t)] for t in pc.fill_null(texts, "").to_pylist()]
-    parts = iter(_ids(path).of([part for text in trees for tree in text for part in tree]))
+    parts = iter(encode_parts([part for text in trees for tree in text for part in tree if part not in added], path))
     joined = []
     for text in trees:
         for tree in text:
-            level = [np.frombuffer(b"".join(next(parts)), np.int32) for _ in tree]
+            level = [added[part] if part in added else next(parts) for part in tree]
             while len(level) > 1:
                 level = [join_encodings(path, a, b) for a, b in zip(level[::2], level[1::2], strict=True)]
             joined.append(level[0])
@@ -199,9 +255,11 @@ def encode(texts: pa.Array, path: str, leaf: int = LEAF) -> pa.ListArray:
 
 def decode(ids: pa.ListArray, path: str) -> pa.Array:
     """Return the text of each list of ids; added tokens are written out, broken characters replaced."""
-    table, flat, ends = token_bytes(path), ids.values.to_numpy().tolist(), ids.offsets.to_numpy()
-    return pa.array([b"".join([table[i] for i in flat[a:b]]).decode("utf-8", "replace")
-                     for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
+    written = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, _token_table(path).take(ids.values)), b"")
+    try:
+        return written.cast(pa.string())
+    except pa.ArrowInvalid:  # some text has broken characters
+        return pa.array([x.decode("utf-8", "replace") for x in written.to_pylist()], pa.string())
 
 
 def encode_texts(df: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import random
 import re
 from collections import Counter, defaultdict
@@ -184,6 +185,34 @@ def test_encoding_equals_the_library(spark):
         assert tokens.encode(pa.array(texts[:1000]), path, leaf).to_pylist() == want[:1000]
 
 
+def test_distinct_words_are_encoded_in_rows(monkeypatch):
+    path, library, given = tokens.default_tokenizer(), tokens.load(tokens.default_tokenizer()), []
+
+    class Counted:
+        def __getattr__(self, name):
+            return getattr(library, name)
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokens, "load", lambda path: Counted())
+    texts = [" ".join(f"w{i}x{i % 7}," for i in range(start, start + 100)) for start in range(0, 5000, 50)]
+    assert tokens.encode(pa.array(texts), path).to_pylist() == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(given) < 200 and sum(map(len, given)) < 0.7 * sum(map(len, texts))
+
+
+def test_a_tokenizer_that_normalizes_texts(tmp_path):
+    with open(tokens.default_tokenizer()) as file:
+        rules = json.load(file)
+    path = str(tmp_path / "normalizing.json")
+    with open(path, "w") as file:
+        json.dump(rules | {"normalizer": {"type": "NFC"}}, file)
+    texts = ["cafe\u0301 au lait, s'il vous plai\u0302t", "plain words.\nAnd more", "\x1f mark", ""]
+    want = [tokens.load(path).encode(t, add_special_tokens=False).ids for t in texts]
+    assert tokens.encode(pa.array(texts), path).to_pylist() == want
+
+
 def test_round_trip_of_all_documents(spark, sf001):
     library = tokens.load(tokens.default_tokenizer())
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
