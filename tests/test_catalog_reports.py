@@ -143,6 +143,16 @@ def test_streamed_current_ratings_with_snapshots(spark, scratch_dir):
     assert _bag(S.current_ratings(spark, folders).collect()) == _bag(C.current_ratings(log).collect())
 
 
+def test_merging_current_ratings_sorts_rows_once(spark, scratch_dir):
+    log = S.current_ratings_log(S.StreamFolders(f"{scratch_dir}/merge"))
+    for batch_id, rows in enumerate(([(1, 1, 2.0, 5), (1, 2, 3.0, None)], [(1, 1, 4.0, 4), (1, 2, 1.0, 7)])):
+        log.write(spark.createDataFrame(rows, RATINGS_SCHEMA), batch_id)
+    merged = log.current(spark)
+    assert _bag(merged.collect()) == [(1, 1, 2.0, 5), (1, 2, 1.0, 7)]
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Exchange") and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_load_progress_covers_all_rows(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(L, "PROGRESS_ROWS", 40)
     rows = spark.range(100).selectExpr("id AS userId", "id AS movieId", "1.5D AS rating", "id AS timestamp")
